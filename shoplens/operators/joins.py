@@ -1,0 +1,23 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A side this small is copied to every executor instead of shuffled.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is proven small, else unchanged.
+
+    Beyond the bound the join falls back to a shuffle join, which adaptive
+    execution may still turn into a broadcast from runtime sizes.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
