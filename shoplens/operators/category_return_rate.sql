@@ -1,0 +1,22 @@
+-- Per category: completed orders holding it and how many of them have a return.
+WITH sl AS (
+  SELECT c.category_name, p.product_id, p.product_name, i.order_id, i.order_item_id, i.quantity,
+         i.quantity * i.unit_price - COALESCE(i.discount_amount, 0) AS revenue_line,
+         i.quantity * p.unit_cost AS cogs_line
+  FROM (SELECT DISTINCT * FROM order_items) i
+  JOIN products p ON p.product_id = i.product_id
+  JOIN categories c ON c.category_id = p.category_id
+  WHERE i.order_id IN (SELECT order_id FROM shop_orders WHERE status = 'completed')
+),
+co AS (SELECT DISTINCT category_name, order_id FROM sl),
+ro AS (SELECT DISTINCT order_id FROM order_returns),
+agg AS (
+  SELECT co.category_name, COUNT(ro.order_id) AS returned_orders, COUNT(*) AS completed_orders
+  FROM co LEFT JOIN ro ON ro.order_id = co.order_id
+  GROUP BY co.category_name
+)
+SELECT category_name, returned_orders, completed_orders,
+       CAST((20000 * CAST(returned_orders AS HUGEINT) + completed_orders) // (2 * completed_orders)
+            AS DECIMAL(38, 0)) * 0.01 AS return_rate_pct
+FROM agg
+ORDER BY return_rate_pct DESC, category_name

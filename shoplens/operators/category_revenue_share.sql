@@ -1,0 +1,27 @@
+-- Each category's share of sales-line revenue, beside its margin.
+WITH sl AS (
+  SELECT c.category_name, p.product_id, p.product_name, i.order_id, i.order_item_id, i.quantity,
+         i.quantity * i.unit_price - COALESCE(i.discount_amount, 0) AS revenue_line,
+         i.quantity * p.unit_cost AS cogs_line
+  FROM (SELECT DISTINCT * FROM order_items) i
+  JOIN products p ON p.product_id = i.product_id
+  JOIN categories c ON c.category_id = p.category_id
+  WHERE i.order_id IN (SELECT order_id FROM shop_orders WHERE status = 'completed')
+),
+agg AS (
+  SELECT category_name, SUM(revenue_line) AS revenue, COALESCE(SUM(cogs_line), 0) AS cogs
+  FROM sl GROUP BY category_name
+),
+x AS (SELECT *, CAST(revenue * 100 AS HUGEINT) AS V,
+             CAST(SUM(revenue) OVER () * 100 AS HUGEINT) AS T,
+             CAST((revenue - cogs) * 100 AS HUGEINT) AS P, CAST(revenue * 100 AS HUGEINT) AS R
+      FROM agg)
+SELECT category_name,
+       CAST(revenue AS DECIMAL(38, 2)) AS revenue,
+       CASE WHEN T = 0 THEN NULL
+            ELSE CAST(sign(V) * sign(T) * ((20000 * abs(V) + abs(T)) // (2 * abs(T)))
+                      AS DECIMAL(38, 0)) * 0.01 END AS revenue_share_pct,
+       CASE WHEN R = 0 THEN NULL
+            ELSE CAST(sign(P) * sign(R) * ((20000 * abs(P) + abs(R)) // (2 * abs(R)))
+                      AS DECIMAL(38, 0)) * 0.01 END AS gross_margin_pct
+FROM x

@@ -1,0 +1,58 @@
+-- One row of headline figures.
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+p AS (SELECT DISTINCT * FROM payments WHERE status IN ('captured', 'authorized')),
+r AS (SELECT DISTINCT * FROM order_returns),
+v AS (
+  SELECT o.status, COALESCE(p.paid_amount, 0) - COALESCE(r.refund_amount, 0) AS net_revenue
+  FROM o LEFT JOIN p ON p.order_id = o.order_id LEFT JOIN r ON r.order_id = o.order_id
+),
+sl AS (
+  SELECT i.quantity * i.unit_price - COALESCE(i.discount_amount, 0) AS revenue_line,
+         i.quantity * pr.unit_cost AS cogs_line
+  FROM (SELECT DISTINCT * FROM order_items) i
+  JOIN products pr ON pr.product_id = i.product_id
+  JOIN categories c ON c.category_id = pr.category_id
+  WHERE i.order_id IN (SELECT order_id FROM shop_orders WHERE status = 'completed')
+),
+gp AS (SELECT SUM(revenue_line) AS revenue, SUM(revenue_line) - COALESCE(SUM(cogs_line), 0) AS profit FROM sl),
+rr AS (
+  SELECT COUNT(*) FILTER (WHERE order_id IN (SELECT order_id FROM order_returns)) AS returned,
+         COUNT(*) AS completed
+  FROM (SELECT DISTINCT order_id FROM shop_orders WHERE status = 'completed')
+),
+a AS (
+  SELECT DISTINCT customer_id,
+         CAST(date_trunc('month', timezone('UTC', order_date)) AS DATE) AS active_month
+  FROM shop_orders WHERE status = 'completed'
+),
+f AS (SELECT customer_id, MIN(active_month) AS cohort_month FROM a GROUP BY customer_id),
+s AS (SELECT cohort_month, COUNT(*) AS size FROM f GROUP BY cohort_month),
+m1 AS (
+  SELECT f.cohort_month, COUNT(*) AS active
+  FROM a JOIN f ON f.customer_id = a.customer_id
+  WHERE (year(a.active_month) - year(f.cohort_month)) * 12 + month(a.active_month) - month(f.cohort_month) = 1
+  GROUP BY f.cohort_month
+),
+ret AS (
+  SELECT SUM(CAST((20000 * CAST(m1.active AS HUGEINT) + s.size) // (2 * s.size) AS HUGEINT)) AS cents,
+         COUNT(*) AS n
+  FROM m1 JOIN s USING (cohort_month)
+),
+x AS (
+  SELECT (SELECT SUM(net_revenue) FILTER (WHERE status = 'completed') FROM v) AS net,
+         gp.revenue, gp.profit, rr.returned, rr.completed, ret.cents, ret.n
+  FROM gp, rr, ret
+)
+SELECT CAST(COALESCE(net, 0) AS DECIMAL(38, 2)) AS total_net_revenue,
+       CAST(COALESCE(profit, 0) AS DECIMAL(38, 2)) AS total_gross_profit,
+       CASE WHEN COALESCE(revenue, 0) = 0 THEN NULL
+            ELSE CAST(sign(CAST(profit * 100 AS HUGEINT)) * sign(CAST(revenue * 100 AS HUGEINT))
+                      * ((20000 * abs(CAST(profit * 100 AS HUGEINT)) + abs(CAST(revenue * 100 AS HUGEINT)))
+                         // (2 * abs(CAST(revenue * 100 AS HUGEINT)))) AS DECIMAL(38, 0)) * 0.01
+       END AS gross_margin_pct,
+       CASE WHEN completed = 0 THEN NULL
+            ELSE CAST((20000 * CAST(returned AS HUGEINT) + completed) // (2 * completed)
+                      AS DECIMAL(38, 0)) * 0.01 END AS return_rate_pct,
+       CASE WHEN n = 0 THEN NULL
+            ELSE CAST((2 * cents + n) // (2 * n) AS DECIMAL(38, 0)) * 0.01 END AS month1_retention_pct
+FROM x

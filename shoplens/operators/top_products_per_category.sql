@@ -1,0 +1,24 @@
+-- Per category, its five products with the largest gross profit.
+WITH sl AS (
+  SELECT c.category_name, p.product_id, p.product_name, i.order_id, i.order_item_id, i.quantity,
+         i.quantity * i.unit_price - COALESCE(i.discount_amount, 0) AS revenue_line,
+         i.quantity * p.unit_cost AS cogs_line
+  FROM (SELECT DISTINCT * FROM order_items) i
+  JOIN products p ON p.product_id = i.product_id
+  JOIN categories c ON c.category_id = p.category_id
+  WHERE i.order_id IN (SELECT order_id FROM shop_orders WHERE status = 'completed')
+),
+pp AS (
+  SELECT category_name, product_id,
+         CAST(SUM(quantity) AS BIGINT) AS units_sold,
+         CAST(SUM(revenue_line) AS DECIMAL(38, 2)) AS revenue,
+         CAST(SUM(revenue_line) - COALESCE(SUM(cogs_line), 0) AS DECIMAL(38, 2)) AS gross_profit
+  FROM sl GROUP BY category_name, product_id
+),
+ranked AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY category_name
+                                    ORDER BY gross_profit DESC, product_id) AS INTEGER) AS product_rank
+  FROM pp
+)
+SELECT category_name, product_rank, product_id, units_sold, revenue, gross_profit
+FROM ranked WHERE product_rank <= 5
