@@ -22,11 +22,14 @@ from shoplens.operators.ranking import add_global_ranks
 from shoplens.schema import CANCELLED, COMPLETED, MONEY
 from shoplens.sources.tables import ShopTables, distinct_by_key
 
-ZERO = F.lit(Decimal("0.00")).cast(MONEY)
+
+def zero_money() -> Column:
+    """0.00 as money."""
+    return F.lit(Decimal("0.00")).cast(MONEY)
 
 
 def _line_net() -> Column:
-    return F.col("quantity") * F.col("unit_price") - F.coalesce(F.col("discount_amount"), ZERO)
+    return F.col("quantity") * F.col("unit_price") - F.coalesce(F.col("discount_amount"), zero_money())
 
 
 def recomputed_totals(t: ShopTables) -> DataFrame:
@@ -35,7 +38,7 @@ def recomputed_totals(t: ShopTables) -> DataFrame:
     lines = distinct_by_key(t.order_items, "order_item_id", cluster_by="order_id")
     per_order = lines.groupBy("order_id").agg(
         F.sum(F.col("quantity") * F.col("unit_price")).alias("items_subtotal_calc"),
-        F.sum(F.coalesce(F.col("discount_amount"), ZERO)).alias("discount_total_calc"))
+        F.sum(F.coalesce(F.col("discount_amount"), zero_money())).alias("discount_total_calc"))
     zero = F.lit(Decimal("0.00"))
     joined = t.orders_once().join(per_order, "order_id", "left").withColumns({
         "items_subtotal_calc": F.coalesce("items_subtotal_calc", zero).cast("decimal(38,2)"),
@@ -92,7 +95,7 @@ def derive_payments(orders: DataFrame, attempts: DataFrame,
     seconds = int(delay.total_seconds())
     return joined.select(
         "order_id", "status",
-        F.when(failed, ZERO).otherwise(F.col("order_total")).cast(MONEY).alias("paid_amount"),
+        F.when(failed, zero_money()).otherwise(F.col("order_total")).cast(MONEY).alias("paid_amount"),
         F.timestamp_add("SECOND", F.lit(seconds), F.col("order_date")).alias("paid_at"),
         F.when(failed, F.lit(None).cast("string"))
         .otherwise(F.format_string("TXN-%010d", F.col("order_id"))).alias("provider_txn_id"))
@@ -191,7 +194,7 @@ def assign_weighted_labels(t: ShopTables, seed: int = 42) -> DataFrame:
 
 def _return_line_values(t: ShopTables) -> DataFrame:
     lines = t.lines_once().select("order_item_id", "quantity", "unit_price", "discount_amount")
-    return lines.select("order_item_id", F.greatest(ZERO, _line_net()).alias("line_value"))
+    return lines.select("order_item_id", F.greatest(zero_money(), _line_net()).alias("line_value"))
 
 
 def cap_refunds(t: ShopTables) -> DataFrame:
@@ -205,7 +208,7 @@ def cap_refunds(t: ShopTables) -> DataFrame:
     joined = (rets.join(values, "return_id", "left").join(paid, "order_id", "left")
               .withColumns({
                   "lines_net": F.coalesce("lines_net", F.lit(Decimal("0.00"))).cast("decimal(38,2)"),
-                  "paid_amount": F.coalesce("paid_amount", ZERO).cast(MONEY)}))
+                  "paid_amount": F.coalesce("paid_amount", zero_money()).cast(MONEY)}))
     capped = F.when(F.col("lines_net") > 0, F.least("refund_amount", "lines_net")) \
         .otherwise(F.col("refund_amount"))
     held = clamp(capped, F.lit(Decimal("0.00")), F.col("paid_amount"))
@@ -273,7 +276,7 @@ def build_returns(requests: DataFrame, t: ShopTables, seed: int = 42,
              .join(reqs.select("order_id"), "order_id", "left_semi")
              .repartition("order_id").dropDuplicates(["order_id", "order_item_id"]))
     chosen = sample_per_group(lines, "order_id", "order_item_id", max_lines, seed) \
-        .withColumn("line_value", F.greatest(ZERO, _line_net()).cast("decimal(38,2)"))
+        .withColumn("line_value", F.greatest(zero_money(), _line_net()).cast("decimal(38,2)"))
     value = chosen.groupBy("order_id").agg(F.sum("line_value").alias("lines_net"))
     asked = F.round(F.col("paid_amount") * F.col("refund_fraction").cast("decimal(10,6)"), 2)
     capped = F.when(F.col("lines_net") > 0, F.least(asked, F.col("lines_net"))).otherwise(asked)

@@ -24,7 +24,10 @@ from shoplens.functions import exact_quotient, month_start, pct
 from shoplens.schema import CANCELLED, COMPLETED, GOOD_PAYMENT_STATUSES, MONEY
 from shoplens.sources.tables import ShopTables, distinct_by_key
 
-ZERO = F.lit(Decimal("0.00")).cast(MONEY)
+
+def zero_money() -> Column:
+    """0.00 as money."""
+    return F.lit(Decimal("0.00")).cast(MONEY)
 
 
 def good_payments(t: ShopTables) -> DataFrame:
@@ -47,8 +50,8 @@ def order_net_revenue(t: ShopTables) -> DataFrame:
     orders = t.orders_once().select("order_id", "customer_id", "order_date", "channel", "status")
     pays = good_payments(t).select("order_id", "paid_amount")
     rets = returns_by_order(t).select("order_id", "refund_amount")
-    paid = F.coalesce(F.col("paid_amount"), ZERO)
-    refund = F.coalesce(F.col("refund_amount"), ZERO)
+    paid = F.coalesce(F.col("paid_amount"), zero_money())
+    refund = F.coalesce(F.col("refund_amount"), zero_money())
     return (orders.join(pays, "order_id", "left")
             .join(rets, "order_id", "left")
             .select("order_id", "customer_id", "order_date", "channel", "status",
@@ -173,7 +176,7 @@ def revenue_reconciliation_monthly(t: ShopTables) -> DataFrame:
     rollup = order_cash_rollup(t).filter(F.col("status") == COMPLETED)
     lines = distinct_by_key(t.order_items, "order_item_id", cluster_by="order_id")
     line_net = (F.col("quantity") * F.col("unit_price")
-                - F.coalesce(F.col("discount_amount"), ZERO))
+                - F.coalesce(F.col("discount_amount"), zero_money()))
     per_order_lines = lines.groupBy("order_id").agg(F.sum(line_net).alias("line_revenue"))
     joined = rollup.join(per_order_lines, "order_id", "left")
     return (joined.withColumn("month", month_start("order_date"))

@@ -23,11 +23,14 @@ from shoplens.operators.joins import small_side
 from shoplens.schema import COMPLETED, MONEY
 from shoplens.sources.tables import ShopTables, distinct_by_key
 
-ZERO = F.lit(Decimal("0.00")).cast(MONEY)
+
+def zero_money() -> Column:
+    """0.00 as money."""
+    return F.lit(Decimal("0.00")).cast(MONEY)
 
 
 def line_revenue() -> Column:
-    return F.col("quantity") * F.col("unit_price") - F.coalesce(F.col("discount_amount"), ZERO)
+    return F.col("quantity") * F.col("unit_price") - F.coalesce(F.col("discount_amount"), zero_money())
 
 
 def distinct_lines(t: ShopTables) -> DataFrame:

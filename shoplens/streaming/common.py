@@ -19,7 +19,6 @@ the stream's checkpoint gives exactly-once results across restarts.
 from __future__ import annotations
 
 import os
-from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -135,5 +134,3 @@ def unpack(df: DataFrame, kind: str, table: str) -> DataFrame:
 def packed_columns(*tables: str) -> list[str]:
     return [f"{t}.{c}" for t in tables for c in SCHEMAS[t].fieldNames()]
 
-
-ZERO = F.lit(Decimal("0.00"))
