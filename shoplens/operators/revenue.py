@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import exact_quotient, month_start, pct
@@ -193,3 +193,28 @@ def revenue_reconciliation_monthly(t: ShopTables) -> DataFrame:
                     F.col("refunds").cast("decimal(38,2)").alias("refunds"),
                     (F.col("paid") - F.col("refunds")).cast("decimal(38,2)").alias("cash_net"),
                     F.col("unpaid_orders").cast("bigint").alias("unpaid_orders")))
+
+
+def payment_method_mix(t: ShopTables) -> DataFrame:
+    """Per UTC month of ``paid_at`` and payment method as stored: distinct
+    payments, good payments and their value, the method's share of the
+    month's good value, and its failure rate.
+
+    The share divides by a per-month total taken over the aggregated rows
+    (a handful of methods per month), not over the payments themselves.
+    """
+    pays = t.payments_once().withColumn("month", month_start("paid_at"))
+    good = F.col("status").isin(*GOOD_PAYMENT_STATUSES)
+    agg = pays.groupBy("month", "method").agg(
+        F.count("*").alias("payments"),
+        F.count_if(good).alias("good_payments"),
+        F.sum(F.when(good, F.col("paid_amount")).otherwise(zero_money())).alias("good_paid"),
+        F.count_if(F.col("status") == "failed").alias("failed"))
+    month_total = F.sum("good_paid").over(Window.partitionBy("month"))
+    return agg.select(
+        "month", "method",
+        F.col("payments").cast("bigint").alias("payments"),
+        F.col("good_payments").cast("bigint").alias("good_payments"),
+        F.col("good_paid").cast("decimal(38,2)").alias("good_paid"),
+        pct(F.col("good_paid"), month_total, num_scale=2, den_scale=2).alias("paid_share_pct"),
+        pct("failed", "payments").alias("failure_rate_pct"))

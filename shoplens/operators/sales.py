@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import month_start, pct
+from shoplens.functions import exact_quotient, month_start, pct
 from shoplens.operators.joins import small_side
 from shoplens.schema import COMPLETED, MONEY
 from shoplens.sources.tables import ShopTables, distinct_by_key
@@ -256,3 +256,21 @@ def return_reasons_by_category(t: ShopTables) -> DataFrame:
             .select("category_name", "reason_label",
                     F.col("return_count").cast("bigint").alias("return_count"),
                     F.col("refund_total").cast("decimal(38,2)").alias("refund_total")))
+
+
+def return_latency_by_reason(t: ShopTables) -> DataFrame:
+    """Per normalized return reason: returns of known orders and the whole
+    UTC days from order to return (exact mean to one place, minimum and
+    maximum), to spot reasons that surface late."""
+    orders = t.orders_once().select("order_id", "order_date")
+    rets = t.returns_once().select("return_id", "order_id", "return_date",
+                                   reason_label(F.col("reason")).alias("reason_label"))
+    days = F.datediff(F.to_date("return_date"), F.to_date("order_date"))
+    joined = rets.join(orders, "order_id", "inner").withColumn("days", days)
+    return (joined.groupBy("reason_label")
+            .agg(F.count("*").alias("returns"), F.sum("days").alias("total_days"),
+                 F.min("days").alias("min_days"), F.max("days").alias("max_days"))
+            .select("reason_label", F.col("returns").cast("bigint").alias("returns"),
+                    exact_quotient("total_days", "returns", 1).alias("avg_days"),
+                    F.col("min_days").cast("int").alias("min_days"),
+                    F.col("max_days").cast("int").alias("max_days")))

@@ -248,3 +248,11 @@ def allocate_refund_pro_rata(spark: SparkSession, root: str) -> DataFrame:
 
 def seasonal_cancel_rate(spark: SparkSession, root: str) -> DataFrame:
     return _ledger.seasonal_cancel_rate(_shop(spark, root))
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return _revenue.payment_method_mix(_shop(spark, root))
+
+
+def return_latency_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.return_latency_by_reason(_shop(spark, root))
