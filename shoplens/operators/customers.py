@@ -141,13 +141,12 @@ CUSTOMER_COLUMNS = ["customer_id", "full_name", "email", "city", "created_at", "
 
 
 def customer_versions(customers: DataFrame) -> DataFrame:
-    """Distinct customer versions, hash-partitioned by customer.
+    """Distinct customer versions.
 
     Two rows of one customer with the same ``updated_at`` are copies, so
-    copies are removed by that pair inside the customer's partition.
+    copies are removed by that pair.
     """
-    return (customers.select(*CUSTOMER_COLUMNS).repartition("customer_id")
-            .dropDuplicates(["customer_id", "updated_at"]))
+    return customers.select(*CUSTOMER_COLUMNS).dropDuplicates(["customer_id", "updated_at"])
 
 
 def current_customers(customers: DataFrame) -> DataFrame:

@@ -221,26 +221,28 @@ def allocate_pro_rata(lines: DataFrame, group: str, amount: str, weight: str,
     """Split ``amount`` (equal on every row of a group) over the group's rows
     in proportion to ``weight``, to the cent.
 
-    Every row but the last in ``order_by`` gets amount x weight / total,
-    rounded half away from zero (equal shares when all weights are 0); the
-    last row takes the remainder, so the parts sum exactly to the amount.
+    Every row but the last in ``order_by`` (unique within a group) gets
+    amount x weight / total, rounded half away from zero (equal shares when
+    all weights are 0); the last row takes the remainder, so the parts sum
+    exactly to the amount.  Group totals come from partial aggregates joined
+    back by group, so no group's rows need to meet in one sorted window.
     """
-    w_all = Window.partitionBy(group)
-    w_ord = Window.partitionBy(group).orderBy(order_by)
-    staged = lines.withColumns({
-        "__pos": F.row_number().over(w_ord),
-        "__n": F.count("*").over(w_all),
-        "__total": F.sum(weight).over(w_all)})
+    stats = lines.groupBy(group).agg(
+        F.count("*").alias("__n"), F.sum(weight).alias("__total"),
+        F.max(order_by).alias("__last"))
+    staged = lines.join(stats, group, "inner")
     share = F.when(F.col("__total") > 0,
                    exact_quotient(F.col(amount) * F.col(weight), F.col("__total"), 2,
                                   num_scale=4, den_scale=2)) \
         .otherwise(exact_quotient(F.col(amount), F.col("__n"), 2, num_scale=2))
-    staged = staged.withColumn("__share", F.when(F.col("__pos") < F.col("__n"), share))
-    others = F.sum("__share").over(w_all)
-    last = F.col(amount) - F.coalesce(others, F.lit(Decimal("0.00")))
-    allocated = F.when(F.col("__pos") < F.col("__n"), F.col("__share")).otherwise(last)
-    return staged.withColumn("allocated", allocated.cast("decimal(38,2)")) \
-        .drop("__pos", "__n", "__total", "__share")
+    is_last = F.col(order_by) == F.col("__last")
+    staged = staged.withColumn("__share", F.when(~is_last, share))
+    others = staged.groupBy(group).agg(F.sum("__share").alias("__others"))
+    last = F.col(amount) - F.coalesce(F.col("__others"), F.lit(Decimal("0.00")))
+    allocated = F.when(~is_last, F.col("__share")).otherwise(last)
+    return (staged.join(others, group, "inner")
+            .withColumn("allocated", allocated.cast("decimal(38,2)"))
+            .drop("__n", "__total", "__last", "__share", "__others"))
 
 
 def allocate_refund_pro_rata(t: ShopTables) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.customers import current_customers
@@ -294,9 +294,17 @@ def duplicate_deliveries(t: ShopTables) -> DataFrame:
 
 # --- validate: every rule, per table ----------------------------------------
 
-def _shared(col: str) -> Column:
-    """True when another row of the frame holds the same non-null value."""
-    return F.col(col).isNotNull() & (F.count("*").over(Window.partitionBy(col)) > 1)
+def with_shared_flag(df: DataFrame, col: str, flag: str) -> DataFrame:
+    """``df`` plus a boolean ``flag``: another row holds the same non-null
+    ``col`` value.
+
+    Values held more than once are found by an aggregate, which merges a
+    busy value's rows inside each task, and are joined back; adaptive
+    execution broadcasts that (usually tiny) set when its size allows.
+    """
+    shared = (df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("__n"))
+              .filter(F.col("__n") > 1).select(col).withColumn(flag, F.lit(True)))
+    return df.join(shared, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def _rule_flags(t: ShopTables) -> dict[str, tuple[DataFrame, list[tuple[str, Column]]]]:
@@ -308,8 +316,8 @@ def _rule_flags(t: ShopTables) -> dict[str, tuple[DataFrame, list[tuple[str, Col
         key = PRIMARY_KEYS[name]
         rules: list[tuple[str, Column]] = [
             (f"not_null:{c}", F.col(c).isNull()) for c in required_columns(name)]
-        df = df.withColumn("__pk_rows", F.count("*").over(Window.partitionBy(key)))
-        rules.append(("primary_key", F.col(key).isNull() | (F.col("__pk_rows") > 1)))
+        df = with_shared_flag(df, key, "__pk_shared")
+        rules.append(("primary_key", F.col(key).isNull() | F.col("__pk_shared")))
         for table, col in UNIQUE_COLUMNS:
             if table != name:
                 continue
@@ -326,7 +334,7 @@ def _rule_flags(t: ShopTables) -> dict[str, tuple[DataFrame, list[tuple[str, Col
                 rules.append((f"unique:{col}", (F.col("updated_at") == F.col("__latest"))
                               & F.col("__email_shared").isNotNull()))
             else:
-                df = df.withColumn(f"__shared_{col}", _shared(col))
+                df = with_shared_flag(df, col, f"__shared_{col}")
                 rules.append((f"unique:{col}", F.col(f"__shared_{col}")))
         for child, col, parent, pkey in FOREIGN_KEYS:
             if child != name:
@@ -379,7 +387,7 @@ def classify_lines(t: ShopTables) -> DataFrame:
     lines = distinct_rows(t.order_items)
     orders = t.shop_orders.select("order_id").distinct().withColumn("__order", F.lit(True))
     products = t.products.select("product_id").distinct().withColumn("__product", F.lit(True))
-    enriched = (lines.withColumn("__key_rows", F.count("*").over(Window.partitionBy("order_item_id")))
+    enriched = (with_shared_flag(lines, "order_item_id", "__key_shared")
                 .join(orders, "order_id", "left").join(products, "product_id", "left"))
     any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
     rule = (F.when(any_null, "not_null")
@@ -388,5 +396,5 @@ def classify_lines(t: ShopTables) -> DataFrame:
             .when(F.col("discount_amount") > F.col("quantity") * F.col("unit_price"), "discount")
             .when(F.col("__order").isNull(), "order")
             .when(F.col("__product").isNull(), "product")
-            .when(F.col("__key_rows") > 1, "duplicate_key"))
+            .when(F.col("__key_shared"), "duplicate_key"))
     return enriched.select(*cols, rule.alias("rule"))
