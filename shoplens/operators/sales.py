@@ -165,12 +165,13 @@ def category_return_rate(t: ShopTables) -> DataFrame:
     return (any status), and the rate.  A return is charged to every
     category of its order."""
     lines = completed_lines(t)
-    order_products = lines.select("order_id", "product_id").distinct()
-    cats = product_catalogue(t).select("product_id", "category_name")
-    order_cats = order_products.join(cats, "product_id", "inner") \
-        .select("category_name", "order_id").distinct()
+    # Flag returned orders while the lines are still partitioned by order,
+    # then map products to categories.
     returned = _returned_order_ids(t).withColumn("has_return", F.lit(True))
-    flagged = order_cats.join(returned, "order_id", "left")
+    order_products = (lines.select("order_id", "product_id").distinct()
+                      .join(returned, "order_id", "left"))
+    flagged = (order_products.join(category_lookup(t), "product_id", "inner")
+               .select("category_name", "order_id", "has_return").distinct())
     return (flagged.groupBy("category_name")
             .agg(F.count_if(F.col("has_return").isNotNull()).alias("returned_orders"),
                  F.count("*").alias("completed_orders"))
@@ -205,11 +206,20 @@ def product_return_rate(t: ShopTables) -> DataFrame:
                     pct("returned_orders", "completed_orders").alias("return_rate_pct")))
 
 
+def category_lookup(t: ShopTables) -> DataFrame:
+    """product_id -> category_name, broadcast when the catalogue is proven small.
+
+    Joined at line level, so a hot product never meets its lines in one
+    shuffle partition while the lookup fits in memory; beyond that bound the
+    join shuffles and adaptive execution splits a skewed product's partition.
+    """
+    return small_side(product_catalogue(t).select("product_id", "category_name"))
+
+
 def sales_line_categories(t: ShopTables) -> DataFrame:
     """order_item_id -> category_name for every sales line."""
-    cats = product_catalogue(t).select("product_id", "category_name")
     return completed_lines(t).select("order_item_id", "product_id") \
-        .join(cats, "product_id", "inner").select("order_item_id", "category_name")
+        .join(category_lookup(t), "product_id", "inner").select("order_item_id", "category_name")
 
 
 def margin_after_refunds(t: ShopTables) -> DataFrame:
@@ -242,11 +252,10 @@ def reason_label(reason: Column) -> Column:
 
 def return_reasons_by_category(t: ShopTables) -> DataFrame:
     """Per (category of a returned line, reason label): returns and their refunds."""
-    cats = product_catalogue(t).select("product_id", "category_name")
     lines = distinct_lines(t).select("order_item_id", "product_id")
     ret_cats = (t.return_items.select("return_id", "order_item_id")
                 .join(lines, "order_item_id", "inner")
-                .join(cats, "product_id", "inner")
+                .join(category_lookup(t), "product_id", "inner")
                 .select("return_id", "category_name").distinct())
     headers = t.order_returns.dropDuplicates(["return_id"]).select(
         "return_id", reason_label(F.col("reason")).alias("reason_label"), "refund_amount")
