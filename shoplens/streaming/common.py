@@ -1,18 +1,19 @@
 """Building blocks of the streaming jobs.
 
 Sources are folders of Parquet files that land over time; a stream reads
-them in arrival order with the declared schema.  State lives in stored
-tables on the shared file system, not in executor memory:
+them in arrival order with the declared schema.  Besides Spark's own state
+store (used by the stateful operators), two kinds of stored tables on the
+shared file system hold results:
 
 * a *log* holds each arriving row once.  Copies of a row share its key and
   its arrival time, so the log is partitioned by arrival day and a batch is
   checked only against the days it touches before it is appended;
-* a *versioned table* (a small result such as daily totals or monthly KPIs)
-  is rewritten as a new version folder per micro-batch, named by batch id,
-  and readers take the newest complete version.
+* a *versioned table* (a small result such as daily totals or per-month
+  sums) is written as a new version folder per micro-batch, named by batch
+  id, and readers take the newest complete version.
 
 Every micro-batch is idempotent: replaying it after a failure re-derives the
-same rows, finds them already stored and appends nothing twice, which with
+same rows, finds them already stored and writes nothing twice, which with
 the stream's checkpoint gives exactly-once results across restarts.
 """
 
@@ -26,8 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.joins import small_side
-from shoplens.schema import SCHEMAS, TABLE_ORDER
-from shoplens.sources.tables import ShopTables
+from shoplens.schema import SCHEMAS
 
 ARRIVAL_DAY = "arrival_day"
 
@@ -95,42 +95,3 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
     path = os.path.join(root, f"batch={batch_id:012d}")
     if try_read(df.sparkSession, path) is None:
         df.write.mode("errorifexists").parquet(path)
-
-
-def empty_shop(spark: SparkSession, **tables: DataFrame) -> ShopTables:
-    """A table bundle with the given tables and empty others."""
-    frames = {name: tables.get(name) for name in TABLE_ORDER}
-    for name, df in frames.items():
-        if df is None:
-            frames[name] = spark.createDataFrame([], SCHEMAS[name])
-    return ShopTables(**frames)
-
-
-def pack(df: DataFrame, kind: str, table: str, columns: list[str]) -> DataFrame:
-    """Project one source stream onto the packed layout shared by a union of
-    several sources: ``kind`` plus every column of ``columns`` (nulls where
-    the source lacks one)."""
-    present = set(SCHEMAS[table].fieldNames())
-    types = {}
-    for name in TABLE_ORDER:
-        for f in SCHEMAS[name]:
-            types.setdefault(f"{name}.{f.name}", f.dataType)
-    out = [F.lit(kind).alias("kind")]
-    for c in columns:
-        src, col = c.split(".", 1)
-        if src == table and col in present:
-            out.append(F.col(col).alias(c.replace(".", "__")))
-        else:
-            out.append(F.lit(None).cast(types[c]).alias(c.replace(".", "__")))
-    return df.select(*out)
-
-
-def unpack(df: DataFrame, kind: str, table: str) -> DataFrame:
-    """The rows of one source out of a packed micro-batch."""
-    return df.filter(F.col("kind") == kind).select(
-        *[F.col(f"{table}__{f.name}").alias(f.name) for f in SCHEMAS[table]])
-
-
-def packed_columns(*tables: str) -> list[str]:
-    return [f"{t}.{c}" for t in tables for c in SCHEMAS[t].fieldNames()]
-

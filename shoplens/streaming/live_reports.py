@@ -4,27 +4,32 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions import month_start
+from shoplens.functions import exact_quotient, month_start, pct
 from shoplens.operators.joins import small_side
-from shoplens.operators.revenue import monthly_kpis_from_rollup, order_cash_rollup
-from shoplens.operators.sales import category_margin_monthly
 from shoplens.schema import GOOD_PAYMENT_STATUSES
 from shoplens.streaming.common import (
-    append_to_log,
-    empty_shop,
     latest_version,
-    new_log_rows,
-    pack,
-    packed_columns,
-    read_log,
     read_stream,
     try_read,
-    unpack,
     write_version,
 )
+from shoplens.streaming import order_state
+from shoplens.streaming.order_state import (
+    DELTA_SCHEMA,
+    LINE,
+    LINE_DELTA_SCHEMA,
+    LINE_STATE_SCHEMA,
+    ORDER,
+    PAYMENT,
+    RETURN,
+    STATE_SCHEMA,
+    update_order,
+    update_order_lines,
+)
 
 # How long after a payment's arrival a redelivered copy may still come and be
 # recognised by the streaming de-duplication.  Rows are never late for the
@@ -72,152 +77,178 @@ def daily_payments(spark: SparkSession, source_dir: str, target: str, checkpoint
     return stored.filter(F.col("good_payments") > 0)
 
 
-def _order_months(orders: DataFrame) -> DataFrame:
-    return orders.select(month_start("order_date").alias("month")).distinct()
+def _cents(col: str) -> Column:
+    return (F.col(col) * F.lit(100)).cast("bigint")
+
+
+def _events(spark: SparkSession, sources: dict[str, str],
+            max_files_per_trigger: int | None) -> DataFrame:
+    """Orders, good payments and returns as one stream of per-order events."""
+    orders = read_stream(spark, sources["shop_orders"], "shop_orders", max_files_per_trigger).select(
+        F.lit(ORDER).alias("kind"), "order_id", F.lit(None).cast("bigint").alias("item_id"),
+        "status", month_start("order_date").alias("month"), F.lit(None).cast("bigint").alias("cents"))
+    pays = (read_stream(spark, sources["payments"], "payments", max_files_per_trigger)
+            .filter(F.col("status").isin(*GOOD_PAYMENT_STATUSES))
+            .select(F.lit(PAYMENT).alias("kind"), "order_id", F.col("payment_id").alias("item_id"),
+                    F.lit(None).cast("string").alias("status"), F.lit(None).cast("date").alias("month"),
+                    _cents("paid_amount").alias("cents")))
+    rets = (read_stream(spark, sources["order_returns"], "order_returns", max_files_per_trigger)
+            .select(F.lit(RETURN).alias("kind"), "order_id", F.col("return_id").alias("item_id"),
+                    F.lit(None).cast("string").alias("status"), F.lit(None).cast("date").alias("month"),
+                    _cents("refund_amount").alias("cents")))
+    return orders.unionByName(pays).unionByName(rets)
+
+
+def kpis_from_month_sums(sums: DataFrame) -> DataFrame:
+    """Monthly KPI rows from per-month sums of view rows and net cents."""
+    net = (F.col("net_cents").cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
+    return sums.filter(F.col("rows") > 0).select(
+        "month", F.col("completed").alias("completed_orders"),
+        F.col("cancelled").alias("cancelled_orders"),
+        pct("cancelled", "rows").alias("cancel_rate_pct"),
+        F.when(F.col("completed") > 0, net).alias("net_revenue"),
+        exact_quotient(net, F.col("completed"), 2, num_scale=2).alias("aov_net"))
 
 
 def monthly_kpis_stream(spark: SparkSession, sources: dict[str, str], target: str,
-                        logs: dict[str, str], checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the monthly KPI table current as orders, payments and returns
     stream in, in any order relative to each other.
 
-    One query reads the three sources as a packed union.  Each micro-batch
-    appends its new rows to the three logs, finds the months it touches (new
-    orders' months, and the months of the orders that new payments and
-    returns belong to), recomputes only those months from the logs and
-    replaces them in the stored KPI table.  Returns the stored table.
+    Events are grouped by order and folded into per-order state
+    (:mod:`shoplens.streaming.order_state`), which emits only the change of
+    each touched order's contribution to its month.  Each micro-batch adds
+    those changes to the stored per-month sums (one row per month), so the
+    work per batch follows the batch, not the history.  Returns the KPIs.
     """
-    cols = packed_columns("shop_orders", "payments", "order_returns")
-    keys = {"shop_orders": "order_id", "payments": "payment_id", "order_returns": "return_id"}
-    stream = None
-    for table in ("shop_orders", "payments", "order_returns"):
-        part = pack(read_stream(spark, sources[table], table, max_files_per_trigger),
-                    table, table, cols)
-        stream = part if stream is None else stream.unionByName(part)
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        for table, key in keys.items():
-            rows = new_log_rows(spark, unpack(batch, table, table), logs[table], key)
-            append_to_log(rows, logs[table])
-        orders = read_log(spark, logs["shop_orders"], "shop_orders")
-        touched_ids = (unpack(batch, "payments", "payments").select("order_id")
-                       .unionByName(unpack(batch, "order_returns", "order_returns").select("order_id")))
-        touched = (_order_months(unpack(batch, "shop_orders", "shop_orders"))
-                   .unionByName(_order_months(orders.join(touched_ids, "order_id", "left_semi")))
-                   .distinct())
-        months = small_side(touched)
-        in_months = (orders.withColumn("month", month_start("order_date"))
-                     .join(months, "month", "left_semi").drop("month"))
-        t = empty_shop(spark, shop_orders=in_months,
-                       payments=read_log(spark, logs["payments"], "payments"),
-                       order_returns=read_log(spark, logs["order_returns"], "order_returns"))
-        fresh = monthly_kpis_from_rollup(order_cash_rollup(t))
+    # Ship the state function by value, so executors need no installed copy
+    # of this package to run it.
+    cloudpickle.register_pickle_by_value(order_state)
+    deltas = (_events(spark, sources, max_files_per_trigger)
+              .groupBy("order_id")
+              .applyInPandasWithState(update_order, DELTA_SCHEMA, STATE_SCHEMA, "append",
+                                      "NoTimeout"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        change = batch.groupBy("month").agg(
+            F.sum("d_rows").alias("rows"), F.sum("d_completed").alias("completed"),
+            F.sum("d_cancelled").alias("cancelled"), F.sum("d_net_cents").alias("net_cents"))
         stored = latest_version(spark, target)
-        merged = fresh if stored is None else \
-            stored.join(months, "month", "left_anti").unionByName(fresh)
-        write_version(merged, target, batch_id)
-
-    query = (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+        if stored is not None:
+            cols = ["rows", "completed", "cancelled", "net_cents"]
+            change = (stored.unionByName(change).groupBy("month")
+                      .agg(*[F.sum(c).alias(c) for c in cols]))
+        write_version(change.select("month", *[F.col(c).cast("bigint") for c in
+                                               ("rows", "completed", "cancelled", "net_cents")]),
+                      target, batch_id)
+
+    query = (deltas.writeStream.outputMode("append").foreachBatch(merge)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_version(spark, target)
+    sums = latest_version(spark, target)
+    if sums is None:
+        sums = spark.createDataFrame([], "month date, rows bigint, completed bigint, "
+                                         "cancelled bigint, net_cents bigint")
+    return kpis_from_month_sums(sums)
+
+
+# How long after its arrival a redelivered return or payment may still come
+# and be recognised as a copy; a copy that comes later is already late and
+# is dropped by the watermark, which is right for a copy.
+ALERT_COPY_WINDOW = "30 days"
 
 
 def refund_overpaid_alerts(spark: SparkSession, sources: dict[str, str], target: str,
-                           logs: dict[str, str], checkpoint: str,
-                           tolerance: Decimal = Decimal("0.01"),
+                           checkpoint: str, tolerance: Decimal = Decimal("0.01"),
+                           copy_window: str = ALERT_COPY_WINDOW,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert once per (return, payment) of one order whose refund exceeds the
     payment by more than ``tolerance``, as returns and payments stream in.
 
-    A pair is found when the later of its two rows arrives: each batch's
-    returns meet every stored and arriving payment of their orders, and its
-    payments every stored and arriving return.  Alerts already stored are
-    dropped, so replays and redeliveries emit nothing twice.
+    A stream-stream join on order id holds both sides in state, so a pair is
+    emitted when the later of its two rows arrives, whichever side that is.
+    The Parquet sink with its checkpoint commits each batch exactly once,
+    also across restarts.  Returns the stored alerts.
     """
-    cols = packed_columns("order_returns", "payments")
-    stream = (pack(read_stream(spark, sources["order_returns"], "order_returns",
-                               max_files_per_trigger), "order_returns", "order_returns", cols)
-              .unionByName(pack(read_stream(spark, sources["payments"], "payments",
-                                            max_files_per_trigger), "payments", "payments", cols)))
-    alert_cols = ["return_id", "payment_id", "order_id", "refund_amount", "paid_amount"]
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        rets = unpack(batch, "order_returns", "order_returns").dropDuplicates(["return_id"])
-        pays = unpack(batch, "payments", "payments").dropDuplicates(["payment_id"])
-        all_rets = read_log(spark, logs["order_returns"], "order_returns").unionByName(rets)
-        all_pays = read_log(spark, logs["payments"], "payments").unionByName(pays)
-        pairs = (_refund_side(rets).join(_paid_side(all_pays), "order_id")
-                 .unionByName(_refund_side(all_rets).join(_paid_side(pays), "order_id"))
-                 .filter(F.col("refund_amount") > F.col("paid_amount") + F.lit(tolerance))
-                 .dropDuplicates(["return_id", "payment_id"]).select(*alert_cols))
-        stored = try_read(spark, target)
-        if stored is not None:
-            pairs = pairs.join(stored.select("return_id", "payment_id"),
-                               ["return_id", "payment_id"], "left_anti")
-        pairs.write.mode("append").parquet(target)
-        for table, key, rows in (("order_returns", "return_id", rets), ("payments", "payment_id", pays)):
-            append_to_log(new_log_rows(spark, rows, logs[table], key), logs[table])
-
-    query = (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
+    rets = (read_stream(spark, sources["order_returns"], "order_returns", max_files_per_trigger)
+            .withWatermark("created_at", copy_window).dropDuplicatesWithinWatermark(["return_id"])
+            .select("return_id", F.col("order_id").alias("r_order"), "refund_amount"))
+    pays = (read_stream(spark, sources["payments"], "payments", max_files_per_trigger)
+            .withWatermark("created_at", copy_window).dropDuplicatesWithinWatermark(["payment_id"])
+            .select("payment_id", F.col("order_id").alias("p_order"), "paid_amount"))
+    pairs = rets.join(pays, (F.col("r_order") == F.col("p_order"))
+                      & (F.col("refund_amount") > F.col("paid_amount") + F.lit(tolerance)))
+    query = (pairs.select("return_id", "payment_id", F.col("r_order").alias("order_id"),
+                          "refund_amount", "paid_amount")
+             .writeStream.format("parquet").option("path", target)
+             .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     stored = try_read(spark, target)
     if stored is None:
         return spark.createDataFrame([], "return_id bigint, payment_id bigint, order_id bigint, "
                                          "refund_amount decimal(14,2), paid_amount decimal(14,2)")
-    return stored.select(*alert_cols)
-
-
-def _refund_side(df: DataFrame) -> DataFrame:
-    return df.select("return_id", "order_id", "refund_amount")
-
-
-def _paid_side(df: DataFrame) -> DataFrame:
-    return df.select("payment_id", "order_id", "paid_amount")
+    return stored
 
 
 def category_margin_alerts(spark: SparkSession, sources: dict[str, str], products: DataFrame,
-                           categories: DataFrame, target: str, logs: dict[str, str],
-                           checkpoint: str, target_pct: int = 20,
+                           categories: DataFrame, target: str, checkpoint: str,
+                           target_pct: int = 20,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Category-months whose margin is below ``target_pct`` percent, kept
     current as order lines and orders stream in (products and categories are
-    tables).  Each micro-batch recomputes only the months it touches and
-    replaces them in the stored monthly margin table; the alerts are its rows
-    below target."""
-    cols = packed_columns("order_items", "shop_orders")
-    stream = (pack(read_stream(spark, sources["order_items"], "order_items",
-                               max_files_per_trigger), "order_items", "order_items", cols)
-              .unionByName(pack(read_stream(spark, sources["shop_orders"], "shop_orders",
-                                            max_files_per_trigger), "shop_orders", "shop_orders", cols)))
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        for table, key in (("order_items", "order_item_id"), ("shop_orders", "order_id")):
-            rows = new_log_rows(spark, unpack(batch, table, table), logs[table], key)
-            append_to_log(rows, logs[table])
-        orders = read_log(spark, logs["shop_orders"], "shop_orders")
-        line_orders = unpack(batch, "order_items", "order_items").select("order_id")
-        touched = (_order_months(unpack(batch, "shop_orders", "shop_orders"))
-                   .unionByName(_order_months(orders.join(line_orders, "order_id", "left_semi")))
-                   .distinct())
-        months = small_side(touched)
-        in_months = (orders.withColumn("month", month_start("order_date"))
-                     .join(months, "month", "left_semi").drop("month"))
-        lines = read_log(spark, logs["order_items"], "order_items") \
-            .join(in_months.select("order_id"), "order_id", "left_semi")
-        t = empty_shop(spark, shop_orders=in_months, order_items=lines,
-                       products=products, categories=categories)
-        fresh = category_margin_monthly(t, target=target_pct)
+    tables).
+
+    Lines and orders are grouped by order and folded into per-order state
+    (:func:`shoplens.streaming.order_state.update_order_lines`), which emits
+    each completed order's product sales once, whichever arrives first.  Each
+    micro-batch prices those sales with the catalogue and adds them to the
+    stored per-(month, category) sums.  Returns the months below target.
+    """
+    cloudpickle.register_pickle_by_value(order_state)
+    lines = (read_stream(spark, sources["order_items"], "order_items", max_files_per_trigger)
+             .select(F.lit(LINE).alias("kind"), "order_id", F.col("order_item_id").alias("item_id"),
+                     F.lit(None).cast("string").alias("status"), F.lit(None).cast("date").alias("month"),
+                     "product_id", F.col("quantity").cast("bigint").alias("units"),
+                     ((F.col("quantity") * F.col("unit_price")
+                       - F.coalesce(F.col("discount_amount"), F.lit(Decimal("0.00")))) * F.lit(100))
+                     .cast("bigint").alias("cents")))
+    orders = (read_stream(spark, sources["shop_orders"], "shop_orders", max_files_per_trigger)
+              .select(F.lit(ORDER).alias("kind"), "order_id", F.lit(None).cast("bigint").alias("item_id"),
+                      "status", month_start("order_date").alias("month"),
+                      F.lit(None).cast("bigint").alias("product_id"),
+                      F.lit(None).cast("bigint").alias("units"), F.lit(None).cast("bigint").alias("cents")))
+    sales = (lines.unionByName(orders).groupBy("order_id")
+             .applyInPandasWithState(update_order_lines, LINE_DELTA_SCHEMA, LINE_STATE_SCHEMA,
+                                     "append", "NoTimeout"))
+    cats = small_side(categories.select("category_id", "category_name"))
+    catalogue = small_side(products.select("product_id", "category_id", "unit_cost")
+                           .join(cats, "category_id", "inner").drop("category_id"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        revenue = (F.col("d_revenue_cents").cast("decimal(38,0)") * F.lit(Decimal("0.01")))
+        cost = F.coalesce(F.col("d_units") * F.col("unit_cost"), F.lit(Decimal("0.00")))
+        change = (batch.join(catalogue, "product_id", "inner")
+                  .groupBy("month", "category_name")
+                  .agg(F.sum(revenue).cast("decimal(38,2)").alias("revenue"),
+                       F.sum(cost).cast("decimal(38,2)").alias("cogs")))
         stored = latest_version(spark, target)
-        merged = fresh if stored is None else \
-            stored.join(months, "month", "left_anti").unionByName(fresh)
-        write_version(merged, target, batch_id)
+        if stored is not None:
+            change = (stored.unionByName(change).groupBy("month", "category_name")
+                      .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+                           F.sum("cogs").cast("decimal(38,2)").alias("cogs")))
+        write_version(change, target, batch_id)
 
-    query = (stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    query = (sales.writeStream.outputMode("append").foreachBatch(merge)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = latest_version(spark, target)
-    return stored.filter(F.col("below_target")).drop("below_target")
-
+    sums = latest_version(spark, target)
+    if sums is None:
+        sums = spark.createDataFrame([], "month date, category_name string, revenue decimal(38,2), "
+                                         "cogs decimal(38,2)")
+    margins = sums.select(
+        "month", "category_name", "revenue", "cogs",
+        (F.col("revenue") - F.col("cogs")).cast("decimal(38,2)").alias("gross_profit"))
+    margins = margins.withColumn("gross_margin_pct", pct("gross_profit", "revenue",
+                                                         num_scale=2, den_scale=2))
+    return margins.filter(F.col("gross_margin_pct") < F.lit(Decimal(target_pct)))

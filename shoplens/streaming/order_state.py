@@ -1,0 +1,139 @@
+"""Per-order streaming state for the monthly KPIs.
+
+Orders, good payments and returns arrive as one stream keyed by order id,
+in any order relative to each other.  ``applyInPandasWithState`` keeps, per
+order, its status and month, the ids of the payments and returns already
+counted (so redelivered copies count once) and their counts and sums.  When
+a batch changes an order, the operator emits the change of the order's
+contribution to its month: view rows, completed and cancelled rows, and the
+net revenue of completed rows.  Contributions add up per month, so the KPI
+table only ever needs the months a batch touched.
+
+Amounts travel as whole cents in 64-bit integers, so no rounding happens in
+Python.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+ORDER, PAYMENT, RETURN = "order", "payment", "return"
+
+EVENT_SCHEMA = ("kind string, order_id bigint, item_id bigint, status string, "
+                "month date, cents bigint")
+STATE_SCHEMA = ("known boolean, status string, month date, payment_ids string, "
+                "return_ids string, payments bigint, paid_cents bigint, returns bigint, "
+                "refund_cents bigint")
+DELTA_SCHEMA = ("month date, d_rows bigint, d_completed bigint, d_cancelled bigint, "
+                "d_net_cents bigint")
+
+
+def _ids(text: str | None) -> set[int]:
+    return {int(x) for x in text.split(",")} if text else set()
+
+
+def _contribution(known: bool, status: str | None, payments: int, paid: int, returns: int,
+                  refunds: int) -> tuple[int, int, int, int]:
+    """(rows, completed rows, cancelled rows, completed net cents) of one order."""
+    if not known:
+        return 0, 0, 0, 0
+    p_rows, r_rows = max(1, payments), max(1, returns)
+    rows = p_rows * r_rows
+    net = r_rows * paid - p_rows * refunds
+    completed = status == "completed"
+    return rows, rows if completed else 0, rows if status == "cancelled" else 0, net if completed else 0
+
+
+def update_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold one order's new events into its state and emit its contribution change."""
+    if state.exists:
+        known, status, month, pay_text, ret_text, payments, paid, returns, refunds = state.get
+    else:
+        known, status, month, pay_text, ret_text, payments, paid, returns, refunds = \
+            False, None, None, "", "", 0, 0, 0, 0
+    before = (month, _contribution(known, status, payments, paid, returns, refunds))
+    pay_ids, ret_ids = _ids(pay_text), _ids(ret_text)
+    for pdf in batches:
+        orders = pdf[pdf["kind"] == ORDER]
+        if not known and len(orders):
+            first = orders.iloc[0]
+            known, status = True, (None if pd.isna(first["status"]) else first["status"])
+            month = first["month"]
+        for kind, seen in ((PAYMENT, pay_ids), (RETURN, ret_ids)):
+            rows = pdf[pdf["kind"] == kind].drop_duplicates("item_id")
+            fresh = rows[~rows["item_id"].isin(seen)]
+            if len(fresh):
+                seen.update(int(i) for i in fresh["item_id"])
+                total = int(fresh["cents"].sum())
+                if kind == PAYMENT:
+                    payments, paid = payments + len(fresh), paid + total
+                else:
+                    returns, refunds = returns + len(fresh), refunds + total
+    after = (month, _contribution(known, status, payments, paid, returns, refunds))
+    state.update((known, status, month, ",".join(map(str, sorted(pay_ids))),
+                  ",".join(map(str, sorted(ret_ids))), payments, paid, returns, refunds))
+    out = []
+    if before != after:
+        if before[0] is not None and any(before[1]):
+            out.append((before[0], *[-v for v in before[1]]))
+        if after[0] is not None:
+            out.append((after[0], *after[1]))
+    if out:
+        yield pd.DataFrame(out, columns=["month", "d_rows", "d_completed", "d_cancelled",
+                                         "d_net_cents"])
+
+
+
+LINE = "line"
+
+LINE_EVENT_SCHEMA = ("kind string, order_id bigint, item_id bigint, status string, month date, "
+                     "product_id bigint, units bigint, cents bigint")
+LINE_STATE_SCHEMA = "known boolean, status string, month date, line_ids string, pending string"
+LINE_DELTA_SCHEMA = "month date, product_id bigint, d_units bigint, d_revenue_cents bigint"
+
+
+def _pending(text: str | None) -> list[tuple[int, int, int]]:
+    """Lines held until their order arrives, as (product, units, cents)."""
+    if not text:
+        return []
+    return [tuple(int(v) for v in part.split(":")) for part in text.split(";")]
+
+
+def update_order_lines(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold one order's new lines (and the order itself) into its state and
+    emit the sales each product gains in the order's month.
+
+    A line counts once, and only when its order is known and completed;
+    lines that arrive before their order wait in the state.
+    """
+    if state.exists:
+        known, status, month, line_text, pending_text = state.get
+    else:
+        known, status, month, line_text, pending_text = False, None, None, "", ""
+    seen = _ids(line_text)
+    pending = _pending(pending_text)
+    out: list[tuple] = []
+    for pdf in batches:
+        orders = pdf[pdf["kind"] == ORDER]
+        if not known and len(orders):
+            first = orders.iloc[0]
+            known, month = True, first["month"]
+            status = None if pd.isna(first["status"]) else first["status"]
+            if status == "completed":
+                out.extend((month, p, u, c) for p, u, c in pending)
+            pending = []
+        lines = pdf[pdf["kind"] == LINE].drop_duplicates("item_id")
+        fresh = lines[~lines["item_id"].isin(seen)]
+        for row in fresh[["item_id", "product_id", "units", "cents"]].itertuples(index=False):
+            seen.add(int(row.item_id))
+            sale = (int(row.product_id), int(row.units), int(row.cents))
+            if not known:
+                pending.append(sale)
+            elif status == "completed":
+                out.append((month, *sale))
+    state.update((known, status, month, ",".join(map(str, sorted(seen))),
+                  ";".join(f"{p}:{u}:{c}" for p, u, c in pending)))
+    if out:
+        yield pd.DataFrame(out, columns=["month", "product_id", "d_units", "d_revenue_cents"])

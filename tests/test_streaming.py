@@ -59,14 +59,13 @@ def test_monthly_kpis_stream_matches_batch(spark, scratch):
     rows = golden_rows()
     tables = ("shop_orders", "payments", "order_returns")
     landing = {t: os.path.join(scratch, "landing", t) for t in tables}
-    logs = {t: os.path.join(scratch, "logs", t) for t in tables}
     # payments land before their orders, returns last
     _land(spark, rows["payments"], "payments", landing["payments"], "w1")
     _land(spark, rows["shop_orders"][:2], "shop_orders", landing["shop_orders"], "w1")
     def run():
         return live_reports.monthly_kpis_stream(
             spark, {t: os.path.join(p, "*") for t, p in landing.items()},
-            os.path.join(scratch, "kpis"), logs, os.path.join(scratch, "ckpt"))
+            os.path.join(scratch, "kpis"), os.path.join(scratch, "ckpt"))
 
     run()
     _land(spark, rows["shop_orders"][2:] + rows["shop_orders"][:1], "shop_orders",
@@ -83,11 +82,10 @@ def test_refund_alerts_match_batch_pairs(spark, scratch):
     returns = [(*head[:5], d("200.00"), head[6])]
     tables = ("order_returns", "payments")
     landing = {t: os.path.join(scratch, "landing", t) for t in tables}
-    logs = {t: os.path.join(scratch, "logs", t) for t in tables}
     _land(spark, returns, "order_returns", landing["order_returns"], "w1")
     _land(spark, rows["payments"][:1], "payments", landing["payments"], "w1")
     args = ({t: os.path.join(p, "*") for t, p in landing.items()}, os.path.join(scratch, "alerts"),
-            logs, os.path.join(scratch, "ckpt"))
+            os.path.join(scratch, "ckpt"))
     live_reports.refund_overpaid_alerts(spark, *args)
     extra = (20, 1, "card", "failed", d("0.00"), ts("2024-11-10 12:30:00"), None, ts("2024-11-10 12:30:00"))
     _land(spark, rows["payments"][:1] + [extra], "payments", landing["payments"], "w2")
@@ -103,13 +101,14 @@ def test_category_margin_alerts_match_batch(spark, scratch):
     shop = golden(spark)
     tables = ("order_items", "shop_orders")
     landing = {t: os.path.join(scratch, "landing", t) for t in tables}
-    logs = {t: os.path.join(scratch, "logs", t) for t in tables}
+    # lines of orders 1-3 land with every order; the rest come later, with a copy
     _land(spark, rows["order_items"][:4], "order_items", landing["order_items"], "w1")
     _land(spark, rows["shop_orders"], "shop_orders", landing["shop_orders"], "w1")
     args = ({t: os.path.join(p, "*") for t, p in landing.items()}, shop.products, shop.categories,
-            os.path.join(scratch, "margins"), logs, os.path.join(scratch, "ckpt"))
+            os.path.join(scratch, "margins"), os.path.join(scratch, "ckpt"))
     live_reports.category_margin_alerts(spark, *args, target_pct=40)
-    _land(spark, rows["order_items"][4:], "order_items", landing["order_items"], "w2")
+    _land(spark, rows["order_items"][4:] + rows["order_items"][:1], "order_items",
+          landing["order_items"], "w2")
     out = live_reports.category_margin_alerts(spark, *args, target_pct=40)
     batch = sales.category_margin_monthly(shop, target=40)
     expected = batch.filter("below_target").drop("below_target")
