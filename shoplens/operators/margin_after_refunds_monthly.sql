@@ -1,0 +1,47 @@
+-- Per (order month, category): margin before and after refunds paid on the
+-- month's returned sales lines, flagged under a 20% margin after refunds.
+WITH sl AS (
+  SELECT c.category_name, i.order_item_id,
+         CAST(date_trunc('month', timezone('UTC', o.order_date)) AS DATE) AS month,
+         i.quantity * i.unit_price - COALESCE(i.discount_amount, 0) AS revenue_line,
+         i.quantity * p.unit_cost AS cogs_line
+  FROM (SELECT DISTINCT * FROM order_items) i
+  JOIN (SELECT DISTINCT order_id, order_date FROM shop_orders WHERE status = 'completed') o
+    ON o.order_id = i.order_id
+  JOIN products p ON p.product_id = i.product_id
+  JOIN categories c ON c.category_id = p.category_id
+),
+agg AS (
+  SELECT month, category_name, SUM(revenue_line) AS revenue, COALESCE(SUM(cogs_line), 0) AS cogs
+  FROM sl GROUP BY month, category_name
+),
+rf AS (
+  SELECT sl.month, sl.category_name, SUM(ri.refund_amount) AS refunds
+  FROM (SELECT DISTINCT * FROM return_items) ri
+  JOIN order_returns r ON r.return_id = ri.return_id AND r.status = 'refunded'
+  JOIN sl ON sl.order_item_id = ri.order_item_id
+  GROUP BY sl.month, sl.category_name
+),
+x AS (
+  SELECT a.month, a.category_name, a.revenue, a.revenue - a.cogs AS gross_profit,
+         COALESCE(rf.refunds, 0) AS refunds
+  FROM agg a LEFT JOIN rf ON rf.month = a.month AND rf.category_name = a.category_name
+),
+y AS (SELECT *, CAST(revenue * 100 AS HUGEINT) AS R,
+             CAST(gross_profit * 100 AS HUGEINT) AS P,
+             CAST((gross_profit - refunds) * 100 AS HUGEINT) AS N FROM x),
+z AS (
+  SELECT month, category_name,
+         CAST(revenue AS DECIMAL(38, 2)) AS revenue,
+         CAST(gross_profit AS DECIMAL(38, 2)) AS gross_profit,
+         CAST(refunds AS DECIMAL(38, 2)) AS refunds,
+         CAST(gross_profit - refunds AS DECIMAL(38, 2)) AS net_profit,
+         CASE WHEN R = 0 THEN NULL
+              ELSE CAST(sign(P) * sign(R) * ((20000 * abs(P) + abs(R)) // (2 * abs(R)))
+                        AS DECIMAL(38, 0)) * 0.01 END AS gross_margin_pct,
+         CASE WHEN R = 0 THEN NULL
+              ELSE CAST(sign(N) * sign(R) * ((20000 * abs(N) + abs(R)) // (2 * abs(R)))
+                        AS DECIMAL(38, 0)) * 0.01 END AS net_margin_pct
+  FROM y
+)
+SELECT *, net_margin_pct < 20 AS below_target FROM z

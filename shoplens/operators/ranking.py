@@ -134,7 +134,9 @@ def add_global_ranks(df: DataFrame, orders: dict[str, OrderSpec], *,
         range_cols[f"__range_{name}"] = _range_id(spec, bounds, 0, len(bounds))
     with_ranges = staged.withColumns(range_cols)
     counts: dict[str, dict[int, int]] = {name: {} for name in orders}
-    if n > 0:
+    if n > 0 and ranges == 1:
+        counts = {name: {0: n} for name in orders}
+    elif n > 0:
         tagged = with_ranges.select(F.explode(F.array(*[
             F.struct(F.lit(name).alias("spec"), F.col(f"__range_{name}").alias("range_id"))
             for name in orders])).alias("t")).select("t.spec", "t.range_id")

@@ -283,3 +283,28 @@ def return_latency_by_reason(t: ShopTables) -> DataFrame:
                     exact_quotient("total_days", "returns", 1).alias("avg_days"),
                     F.col("min_days").cast("int").alias("min_days"),
                     F.col("max_days").cast("int").alias("max_days")))
+
+
+def margin_after_refunds_monthly(t: ShopTables, target: int = 20) -> DataFrame:
+    """Per (order month, category): gross profit and margin before and after
+    the refunds paid on the month's returned sales lines, flagging months
+    whose margin after refunds falls under ``target`` percent."""
+    base = category_margin_monthly(t, target=target).drop("below_target")
+    refunded = t.order_returns.filter(F.col("status") == "refunded").select("return_id")
+    ret_lines = (t.return_items.dropDuplicates(["return_item_id"])
+                 .join(refunded, "return_id", "left_semi")
+                 .select("order_item_id", "refund_amount"))
+    line_keys = (completed_lines(t, with_order_date=True)
+                 .select("order_item_id", "product_id", month_start("order_date").alias("month"))
+                 .join(category_lookup(t), "product_id", "inner")
+                 .select("order_item_id", "month", "category_name"))
+    refunds = (ret_lines.join(line_keys, "order_item_id", "inner")
+               .groupBy("month", "category_name").agg(F.sum("refund_amount").alias("refunds")))
+    joined = base.join(refunds, ["month", "category_name"], "left").withColumn(
+        "refunds", F.coalesce(F.col("refunds"), F.lit(Decimal("0.00"))).cast("decimal(38,2)"))
+    out = joined.select(
+        "month", "category_name", "revenue", "gross_profit", "refunds",
+        (F.col("gross_profit") - F.col("refunds")).cast("decimal(38,2)").alias("net_profit"),
+        "gross_margin_pct").withColumn("net_margin_pct", _margin("net_profit", "revenue"))
+    return out.withColumn("below_target",
+                          F.col("net_margin_pct") < F.lit(Decimal(target)).cast("decimal(38,2)"))

@@ -256,3 +256,7 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def return_latency_by_reason(spark: SparkSession, root: str) -> DataFrame:
     return _sales.return_latency_by_reason(_shop(spark, root))
+
+
+def margin_after_refunds_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return _sales.margin_after_refunds_monthly(_shop(spark, root))
