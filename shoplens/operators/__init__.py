@@ -5,7 +5,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating what the query ``name`` returns, kept beside its code.
 
     The text reads the shop tables as views under their own names.

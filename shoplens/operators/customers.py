@@ -51,18 +51,18 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
             .otherwise("Potential"))
 
 
-def rfm_scores(t: ShopTables, as_of: dt.date = DEFAULT_AS_OF, scoring: str = "reference",
+def rfm_scores(t: ShopTables, as_of: dt.date = DEFAULT_AS_OF, scoring: str = "inverted",
                **rank_options) -> DataFrame:
     """Recency, frequency and monetary quintile scores with a segment.
 
-    ``scoring="reference"`` sorts recency ascending and frequency and
+    ``scoring="inverted"`` (the default) sorts recency ascending and frequency and
     monetary descending, so bucket 1 holds the most recent, most frequent
     and highest-spending customers while the segment rules treat 4 and 5 as
     best: "VIP" then marks the stalest, rarest, lowest-spending customers.
     ``scoring="conventional"`` uses 6 - score, so 5 is best.  Ties go to
     the smaller customer id.
     """
-    if scoring not in ("reference", "conventional"):
+    if scoring not in ("inverted", "conventional"):
         raise ValueError(f"unknown scoring {scoring!r}")
     base = rfm_base(t, as_of)
     ranked, n = add_global_ranks(base, {

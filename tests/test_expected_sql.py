@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, run by
+"""Every job with expected SQL returns exactly what the SQL returns, run by
 DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from importlib import resources
 import duckdb
 import pytest
 
-from shoplens.operators import reference_sql
+from shoplens.operators import expected_sql
 from shoplens.plans import jobs
 
 from conftest import TABLES
@@ -50,10 +50,10 @@ def test_every_sql_file_has_a_job():
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, dataset, name):
+def test_job_matches_expected_sql(spark, dataset, name):
     folder, con = dataset
     df = getattr(jobs, name)(spark, folder)
-    expected = con.execute(reference_sql(name)).fetchall()
+    expected = con.execute(expected_sql(name)).fetchall()
     columns = [d[0] for d in con.description]
     assert df.columns == columns
     got = _rows(df.collect())

@@ -75,12 +75,12 @@ def test_rfm_scores_and_summary(shop):
     assert summary_rows == [("Lost", 2, D("19.5"), D("1.50"), D("187.50"))]
 
 
-def test_rfm_conventional_mirrors_reference(shop):
-    ref = {r["customer_id"]: r for r in rfm_scores(shop, as_of=dt.date(2025, 2, 1)).collect()}
+def test_rfm_conventional_mirrors_inverted(shop):
+    inv = {r["customer_id"]: r for r in rfm_scores(shop, as_of=dt.date(2025, 2, 1)).collect()}
     conv = rfm_scores(shop, as_of=dt.date(2025, 2, 1), scoring="conventional").collect()
     for r in conv:
         for s in ("r_score", "f_score", "m_score"):
-            assert r[s] + ref[r["customer_id"]][s] == 6
+            assert r[s] + inv[r["customer_id"]][s] == 6
 
 
 def test_cohort_retention(shop):
