@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,12 +59,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def stage(df: DataFrame) -> DataFrame:
     """Materialize a frame that several later passes read.
 
-    With a shared checkpoint folder configured, the frame is checkpointed
-    there, which cuts its lineage so a lost executor costs only a re-read.
-    Without one the frame is persisted to memory and disk; a lost block is
-    then recomputed from lineage, which stays correct because every staged
-    frame here is a deterministic function of its inputs.
+    With a shared checkpoint folder configured, the frame is written there
+    once as Parquet and read back, which cuts its lineage (a lost executor
+    costs only a re-read) and lets later passes prune columns.  Without one
+    the frame is persisted to memory and disk; a lost block is then
+    recomputed from lineage, which stays correct because every staged frame
+    here is a deterministic function of its inputs.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base:
+        path = os.path.join(base, "shoplens-stage", uuid.uuid4().hex)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
