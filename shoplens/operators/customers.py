@@ -19,18 +19,22 @@ RFM_COLUMNS = ["customer_id", "last_order_date", "frequency", "monetary", "recen
                "r_score", "f_score", "m_score", "segment"]
 
 
-def rfm_base(t: ShopTables, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def rfm_base(t: ShopTables, as_of: dt.date = DEFAULT_AS_OF,
+             collapse_payments: bool = False) -> DataFrame:
     """Per customer with a completed, well-paid order: last order, distinct
     orders and monetary value.
 
     Monetary value sums paid - refund over every (good payment, return)
     pair of the customer's completed orders; per order that is
-    max(1, returns) x paid total - good payments x refund total.
+    max(1, returns) x paid total - good payments x refund total.  With
+    ``collapse_payments`` an order adds its paid total less its refunds once.
     """
     paid = (order_cash_rollup(t)
             .filter((F.col("status") == COMPLETED) & (F.col("good_payments") > 0)))
     r_rows = F.greatest(F.col("returns"), F.lit(1))
     per_order = r_rows * F.col("paid_total") - F.col("good_payments") * F.col("refund_total")
+    if collapse_payments:
+        per_order = F.col("paid_total") - F.col("refund_total")
     return (paid.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count("*").alias("frequency"),
@@ -52,7 +56,7 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
 
 
 def rfm_scores(t: ShopTables, as_of: dt.date = DEFAULT_AS_OF, scoring: str = "inverted",
-               **rank_options) -> DataFrame:
+               collapse_payments: bool = False, **rank_options) -> DataFrame:
     """Recency, frequency and monetary quintile scores with a segment.
 
     ``scoring="inverted"`` (the default) sorts recency ascending and frequency and
@@ -64,7 +68,7 @@ def rfm_scores(t: ShopTables, as_of: dt.date = DEFAULT_AS_OF, scoring: str = "in
     """
     if scoring not in ("inverted", "conventional"):
         raise ValueError(f"unknown scoring {scoring!r}")
-    base = rfm_base(t, as_of)
+    base = rfm_base(t, as_of, collapse_payments)
     ranked, n = add_global_ranks(base, {
         "r_rank": [("recency_days", True), ("customer_id", True)],
         "f_rank": [("frequency", False), ("customer_id", True)],

@@ -67,8 +67,8 @@ def bad_returns(t: ShopTables) -> DataFrame:
     return _count_row("bad_returns", hits)
 
 
-def overpaid_pairs(t: ShopTables) -> DataFrame:
-    """(return, payment) pairs of one order where refund > paid + 0.01.
+def overpaid_pairs(t: ShopTables, tolerance: Decimal = OVERPAY_TOLERANCE) -> DataFrame:
+    """(return, payment) pairs of one order where refund > paid + tolerance.
 
     Payments of every status count.  The join is on order id; an order has a
     handful of payments and returns, so the pairs stay per order.
@@ -76,12 +76,13 @@ def overpaid_pairs(t: ShopTables) -> DataFrame:
     rets = t.returns_once().select("return_id", "order_id", "refund_amount")
     pays = t.payments_once().select("payment_id", "order_id", "paid_amount")
     return (rets.join(pays, "order_id", "inner")
-            .filter(F.col("refund_amount") > F.col("paid_amount") + F.lit(OVERPAY_TOLERANCE))
+            .filter(F.col("refund_amount") > F.col("paid_amount") + F.lit(tolerance))
             .select("return_id", "payment_id", "order_id", "refund_amount", "paid_amount"))
 
 
-def refund_overpaid(t: ShopTables) -> DataFrame:
-    return _count_row("refund_overpaid", overpaid_pairs(t))
+def refund_overpaid(t: ShopTables, tolerance: Decimal = OVERPAY_TOLERANCE) -> DataFrame:
+    """Number of (return, payment) pairs whose refund exceeds paid + tolerance."""
+    return _count_row("refund_overpaid", overpaid_pairs(t, tolerance))
 
 
 def one_row(parts: list[DataFrame]) -> DataFrame:

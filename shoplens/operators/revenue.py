@@ -59,13 +59,15 @@ def order_net_revenue(t: ShopTables) -> DataFrame:
                     (paid - refund).cast("decimal(15,2)").alias("net_revenue")))
 
 
-def order_cash_rollup(t: ShopTables) -> DataFrame:
+def order_cash_rollup(t: ShopTables, collapse_payments: bool = False) -> DataFrame:
     """One row per distinct order with its good payments and returns summed.
 
     Columns: the order's own columns, ``good_payments`` and ``paid_total``,
     ``returns`` and ``refund_total`` (0 when absent), ``view_rows`` (its row
     count in the revenue view) and ``view_net`` (the sum of its view rows'
-    net revenue).
+    net revenue).  With ``collapse_payments`` every order counts as one row
+    whose net revenue is all good payments less all refunds, instead of one
+    row per (good payment, return) pair.
     """
     orders = t.orders_once()
     pays = (good_payments(t).groupBy("order_id")
@@ -80,6 +82,11 @@ def order_cash_rollup(t: ShopTables) -> DataFrame:
                   "returns": F.coalesce("returns", F.lit(0).cast("bigint")),
                   "refund_total": F.coalesce("refund_total", zero_sum),
               }))
+    if collapse_payments:
+        return rolled.withColumns({
+            "view_rows": F.lit(1).cast("bigint"),
+            "view_net": (F.col("paid_total") - F.col("refund_total")).cast("decimal(38,2)"),
+        })
     p_rows = F.greatest(F.col("good_payments"), F.lit(1))
     r_rows = F.greatest(F.col("returns"), F.lit(1))
     return rolled.withColumns({
@@ -128,22 +135,23 @@ def monthly_kpis_from_rollup(rollup: DataFrame) -> DataFrame:
             .select(*_kpi_columns(["month"])))
 
 
-def monthly_kpis(t: ShopTables) -> DataFrame:
+def monthly_kpis(t: ShopTables, collapse_payments: bool = False) -> DataFrame:
     """Per UTC month of order date: completed and cancelled view rows, cancel
-    rate, completed net revenue and net revenue per completed row."""
-    return monthly_kpis_from_rollup(order_cash_rollup(t))
+    rate, completed net revenue and net revenue per completed row (per
+    completed order with ``collapse_payments``)."""
+    return monthly_kpis_from_rollup(order_cash_rollup(t, collapse_payments))
 
 
-def monthly_kpis_by_channel(t: ShopTables) -> DataFrame:
+def monthly_kpis_by_channel(t: ShopTables, collapse_payments: bool = False) -> DataFrame:
     """Monthly KPIs per (month, channel as stored; null is its own channel)."""
-    return (order_cash_rollup(t).withColumn("month", month_start("order_date"))
+    return (order_cash_rollup(t, collapse_payments).withColumn("month", month_start("order_date"))
             .groupBy("month", "channel").agg(*_kpi_aggregates())
             .select(*_kpi_columns(["month", "channel"])))
 
 
-def channel_performance(t: ShopTables) -> DataFrame:
+def channel_performance(t: ShopTables, collapse_payments: bool = False) -> DataFrame:
     """Per channel: completed rows, mean net revenue of completed rows, cancel rate."""
-    kpis = (order_cash_rollup(t).groupBy("channel").agg(*_kpi_aggregates()))
+    kpis = (order_cash_rollup(t, collapse_payments).groupBy("channel").agg(*_kpi_aggregates()))
     return kpis.select(
         "channel",
         F.col("completed_orders").cast("bigint").alias("completed_orders"),

@@ -17,11 +17,11 @@ from shoplens.schema import CANCELLED, COMPLETED, TABLE_ORDER
 from shoplens.sources.tables import ShopTables
 
 
-def headline_kpis(t: ShopTables) -> DataFrame:
+def headline_kpis(t: ShopTables, collapse_payments: bool = False) -> DataFrame:
     """Total cash net revenue of completed orders, total gross profit and
     margin over sales lines, the share of completed orders with a return,
     and the unweighted mean month-1 retention over cohorts."""
-    rollup = order_cash_rollup(t)
+    rollup = order_cash_rollup(t, collapse_payments)
     completed = F.col("status") == COMPLETED
     net = rollup.agg(F.sum(F.when(completed, F.col("view_net"))).alias("net"))
     profit = category_profit(t).agg(F.sum("gross_profit").alias("profit"),

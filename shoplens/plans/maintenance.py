@@ -53,6 +53,17 @@ def apply_defaults(df: DataFrame, table: str, now: dt.datetime = DEFAULT_NOW) ->
     return filled.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]])
 
 
+def key_high_water(t: ShopTables) -> DataFrame:
+    """Per table, its largest first-column id (null when empty): new rows
+    continue after it."""
+    from shoplens.schema import PRIMARY_KEYS
+
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.max(PRIMARY_KEYS[name]).cast("bigint").alias("max_id"))
+        .select(F.lit(name).alias("table_name"), "max_id")
+        for name, df in t.as_dict().items()])
+
+
 def assign_ids(new_rows: DataFrame, existing: DataFrame, key: str, order: OrderSpec,
                **rank_options) -> DataFrame:
     """Number ``new_rows`` from one past the largest ``key`` of ``existing``

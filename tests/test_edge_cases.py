@@ -138,3 +138,26 @@ def test_empty_tables(spark):
     assert sales.category_profit(shop).count() == 0
     r = quality.data_quality_report(shop).collect()
     assert [tuple(x) for x in r] == [(0, 0, 0, 0)]
+
+
+def test_collapsed_payments_count_each_order_once(spark):
+    rows = golden_rows()
+    when = ts("2024-11-10 13:00:00")
+    payments = [p for p in rows["payments"] if p[1] != 1] + [
+        (10, 1, "card", "captured", d("100.00"), when, "TXN-A", when),
+        (11, 1, "wallet", "captured", d("23.00"), when, "TXN-B", when)]
+    shop = golden(spark, payments=payments)
+    kpis = {r["month"]: r for r in revenue.monthly_kpis(shop, collapse_payments=True).collect()}
+    nov = kpis[dt.date(2024, 11, 1)]
+    assert nov["completed_orders"] == 2 and nov["net_revenue"] == D("105.00")
+    scores = {r["customer_id"]: r["monetary"]
+              for r in rfm_scores(shop, collapse_payments=True).collect()}
+    assert scores[1] == D("170.00")
+    assert {r["customer_id"]: r["monetary"] for r in rfm_scores(shop).collect()}[1] == D("152.00")
+
+
+def test_key_high_water(spark):
+    from shoplens.plans.maintenance import key_high_water
+
+    got = {r["table_name"]: r["max_id"] for r in key_high_water(golden(spark)).collect()}
+    assert got["shop_orders"] == 5 and got["order_items"] == 7 and got["payments"] == 5
