@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import exact_quotient, month_offset, month_start, utc_date
+from shoplens.functions import exact_quotient, month_offset, month_start, pct, utc_date
 from shoplens.operators.ranking import add_global_ranks, ntile_of_rank
 from shoplens.operators.revenue import order_cash_rollup
 from shoplens.schema import COMPLETED
@@ -196,3 +196,33 @@ def customer_email_conflicts(customers: DataFrame) -> DataFrame:
             .filter(F.col("customers") >= 2)
             .select("email_normalized", F.col("customers").cast("bigint").alias("customers"),
                     "min_customer_id"))
+
+
+def repeat_purchase_interval(t: ShopTables) -> DataFrame:
+    """Per first-purchase month cohort: customers, how many came back for a
+    second completed order, the exact mean whole UTC days between first and
+    second order (one place), and the shares returning within 30 and 90 days.
+
+    The first and the second order of a customer (by time, ties to the
+    smaller order id) are two per-customer minimums: a busy customer's orders
+    merge in partial aggregation instead of meeting in one window.
+    """
+    orders = (t.orders_once().filter(F.col("status") == COMPLETED)
+              .select("customer_id", F.struct("order_date", "order_id").alias("o")))
+    first = orders.groupBy("customer_id").agg(F.min("o").alias("first"))
+    second = (orders.join(first, "customer_id", "inner").filter(F.col("o") > F.col("first"))
+              .groupBy("customer_id").agg(F.min("o").alias("second")))
+    both = first.join(second, "customer_id", "left").select(
+        month_start("first.order_date").alias("cohort_month"),
+        F.datediff(F.to_date("second.order_date"), F.to_date("first.order_date")).alias("days"))
+    agg = both.groupBy("cohort_month").agg(
+        F.count("*").alias("customers"), F.count("days").alias("repeat_customers"),
+        F.sum("days").alias("total_days"),
+        F.count_if(F.col("days") <= 30).alias("within_30"),
+        F.count_if(F.col("days") <= 90).alias("within_90"))
+    return agg.select(
+        "cohort_month", F.col("customers").cast("bigint").alias("customers"),
+        F.col("repeat_customers").cast("bigint").alias("repeat_customers"),
+        exact_quotient("total_days", "repeat_customers", 1).alias("avg_days_to_second"),
+        pct("within_30", "customers").alias("repeat_within_30d_pct"),
+        pct("within_90", "customers").alias("repeat_within_90d_pct"))

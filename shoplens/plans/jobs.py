@@ -260,3 +260,7 @@ def return_latency_by_reason(spark: SparkSession, root: str) -> DataFrame:
 
 def margin_after_refunds_monthly(spark: SparkSession, root: str) -> DataFrame:
     return _sales.margin_after_refunds_monthly(_shop(spark, root))
+
+
+def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
+    return _customers.repeat_purchase_interval(_shop(spark, root))
