@@ -1,0 +1 @@
+"""Jobs that read a dataset folder: reports, loading, maintenance, batch runs."""

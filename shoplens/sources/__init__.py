@@ -1,0 +1 @@
+"""Reading, writing and publishing the shop tables: Parquet, CSV, snapshots."""

@@ -1,0 +1 @@
+"""Streaming ingest and live reports over files landing in folders."""
