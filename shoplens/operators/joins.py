@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 # A side this small is copied to every executor instead of shuffled.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
+# Size checks already made in this process, by plan and by the exact files
+# it reads, so one job asks once per lookup table; new or changed files make
+# a new key and a fresh check.
+_CHECKED: dict[tuple, bool] = {}
+
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _CHECKED[key]
 
 
 def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
