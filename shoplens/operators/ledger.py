@@ -161,7 +161,7 @@ def sample_lines_per_order(t: ShopTables, k: int = 3, seed: int = 42) -> DataFra
     returned = t.order_returns.select("order_id")
     lines = (t.order_items.select("order_id", "order_item_id")
              .join(returned, "order_id", "left_semi")
-             .repartition("order_id").dropDuplicates(["order_id", "order_item_id"]))
+             .dropDuplicates(["order_id", "order_item_id"]))
     return sample_per_group(lines, "order_id", "order_item_id", k, seed) \
         .select("order_id", "order_item_id")
 
@@ -276,7 +276,7 @@ def build_returns(requests: DataFrame, t: ShopTables, seed: int = 42,
     lines = (t.order_items.select("order_id", "order_item_id", "quantity", "unit_price",
                                   "discount_amount")
              .join(reqs.select("order_id"), "order_id", "left_semi")
-             .repartition("order_id").dropDuplicates(["order_id", "order_item_id"]))
+             .dropDuplicates(["order_id", "order_item_id"]))
     chosen = sample_per_group(lines, "order_id", "order_item_id", max_lines, seed) \
         .withColumn("line_value", F.greatest(zero_money(), _line_net()).cast("decimal(38,2)"))
     value = chosen.groupBy("order_id").agg(F.sum("line_value").alias("lines_net"))

@@ -31,13 +31,13 @@ def zero_money() -> Column:
 
 
 def good_payments(t: ShopTables) -> DataFrame:
-    """Distinct good payments, hash-partitioned by order."""
+    """Distinct good payments (copies merged by payment id)."""
     good = t.payments.filter(F.col("status").isin(*GOOD_PAYMENT_STATUSES))
     return distinct_by_key(good, "payment_id", cluster_by="order_id")
 
 
 def returns_by_order(t: ShopTables) -> DataFrame:
-    """Distinct returns, hash-partitioned by order."""
+    """Distinct returns (copies merged by return id)."""
     return distinct_by_key(t.order_returns, "return_id", cluster_by="order_id")
 
 

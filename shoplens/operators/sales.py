@@ -34,7 +34,7 @@ def line_revenue() -> Column:
 
 
 def distinct_lines(t: ShopTables) -> DataFrame:
-    """Distinct order lines, hash-partitioned by order."""
+    """Distinct order lines (copies merged by line id)."""
     return distinct_by_key(t.order_items, "order_item_id", cluster_by="order_id")
 
 

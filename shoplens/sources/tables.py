@@ -3,9 +3,9 @@
 Extracts may repeat rows.  For the tables whose rows sharing a key are
 always identical copies (orders, order lines, payments), a report that
 counts a repeated row once removes copies by key rather than by whole row:
-the result is the same, and the de-duplication shuffles on the key that the
-next join or aggregate needs anyway, so Spark reuses that partitioning
-instead of shuffling the table twice.
+the result is the same and only the key is hashed.  De-duplication is an
+aggregate, so copies merge inside each task before the shuffle; a row
+delivered a million times costs one row of shuffle per task.
 """
 
 from __future__ import annotations
@@ -69,14 +69,16 @@ class ShopTables:
 def distinct_by_key(df: DataFrame, key: str, cluster_by: str | None = None) -> DataFrame:
     """Distinct rows of a table whose rows sharing ``key`` are copies.
 
-    With ``cluster_by`` (a column that copies also share, such as the order
-    of a payment) the rows are hash-partitioned on that column first and the
-    copies removed inside each partition, so a following join or aggregate
-    on ``cluster_by`` needs no second shuffle.
+    ``cluster_by`` names a column that copies also share (such as the order
+    of a payment); it is added to the de-duplication key so the rows keep
+    it.  Copies merge in map-side partial aggregation before any shuffle, so
+    neither a burst of copies nor a busy order lands whole in one task; the
+    following join or aggregate on ``cluster_by`` shuffles the de-duplicated
+    rows.
     """
     if cluster_by is None or cluster_by == key:
         return df.dropDuplicates([key])
-    return df.repartition(cluster_by).dropDuplicates([cluster_by, key])
+    return df.dropDuplicates([cluster_by, key])
 
 
 def read_shop(spark: SparkSession, root: str) -> ShopTables:
