@@ -53,3 +53,14 @@ def test_global_ranks_spread_over_ranges(spark, data_dir):
                ranking.order_value_quintiles(t, rows_per_range=1000)):
         plan = _plan(df)
         assert not _funnels_rows(plan) and "PythonUDF" not in plan
+
+
+def test_top_k_per_category_limits_before_the_shuffle(spark, data_dir):
+    plan = _plan(jobs.top_products_per_category(spark, f"{data_dir}/sf0.01"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_dedupe_merges_copies_before_the_shuffle(spark, data_dir):
+    # copies of a line merge in a partial aggregate ahead of the first exchange
+    plan = _plan(jobs.category_profit(spark, f"{data_dir}/sf0.01"))
+    assert "REPARTITION_BY_COL" not in plan
