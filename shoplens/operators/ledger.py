@@ -313,6 +313,7 @@ SEASON_FACTORS = ((11, 1.25), (12, 1.25), (9, 1.10), (10, 1.10), (1, 0.95), (2,
 
 
 def season_factor(ts: Column) -> Column:
+    """Demand factor of an order month: 1.25 in Nov-Dec, 1.10 in Sep-Oct, 0.95 in Jan-Feb, else 1."""
     m = F.month(ts)
     expr = None
     for month, factor in SEASON_FACTORS:

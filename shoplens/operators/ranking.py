@@ -99,6 +99,7 @@ def _bounds(staged: DataFrame, order: OrderSpec, n: int, ranges: int, seed: int,
 
 
 def range_count(n: int, rows_per_range: int, max_ranges: int) -> int:
+    """Number of key ranges for n rows: about n / rows_per_range, at least 1, at most max_ranges."""
     return max(1, min(max_ranges, math.ceil(n / max(1, rows_per_range))))
 
 

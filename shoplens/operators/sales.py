@@ -30,6 +30,7 @@ def zero_money() -> Column:
 
 
 def line_revenue() -> Column:
+    """Quantity x unit price less the discount, a null discount counting 0."""
     return F.col("quantity") * F.col("unit_price") - F.coalesce(F.col("discount_amount"), zero_money())
 
 
@@ -39,6 +40,7 @@ def distinct_lines(t: ShopTables) -> DataFrame:
 
 
 def completed_order_ids(t: ShopTables) -> DataFrame:
+    """Ids of orders whose status is exactly 'completed' (copies included)."""
     return t.shop_orders.filter(F.col("status") == COMPLETED).select("order_id")
 
 

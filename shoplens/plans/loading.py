@@ -53,6 +53,7 @@ def load_shop_dataset(spark: SparkSession, source: str, target: str) -> tuple[Da
 
 
 def load_shop_dataset_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load report of the dataset under ``root``, published under the shared work folder when clean."""
     report, _ = load_shop_dataset(spark, root, work_folder(spark, "load"))
     return report
 
@@ -73,6 +74,7 @@ def write_tables_full_refresh(spark: SparkSession, source: str, target: str,
 
 
 def write_tables_full_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a fresh target twice from ``root`` and report the rows stored."""
     return write_tables_full_refresh(spark, root, work_folder(spark, "refresh"))
 
 
@@ -93,6 +95,7 @@ def export_csv(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def export_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export the tables under ``root`` as CSV into a fresh work folder."""
     return export_csv(spark, root, work_folder(spark, "export"))
 
 
@@ -125,4 +128,5 @@ def write_clustered_layout(spark: SparkSession, source: str, target: str) -> Dat
 
 
 def write_clustered_layout_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store the tables under ``root`` in the clustered layout in a fresh work folder."""
     return write_clustered_layout(spark, root, work_folder(spark, "layout"))

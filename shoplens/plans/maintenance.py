@@ -138,6 +138,7 @@ def delete_orders_cascade(spark: SparkSession, source: str, target: str,
 
 
 def delete_orders_cascade_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delete the default orders from the dataset under ``root`` into a fresh snapshot."""
     return delete_orders_cascade(spark, root, work_folder(spark, "delete"))
 
 
@@ -158,6 +159,7 @@ def upsert_monthly_kpis(stored: DataFrame, t: ShopTables, batch_orders: DataFram
 
 
 def write_kpi_table(df: DataFrame, path: str) -> None:
+    """Write a monthly KPI table as a new folder (never over an existing one)."""
     df.write.mode("errorifexists").parquet(path)
 
 
@@ -174,6 +176,7 @@ def quarantine_invalid_rows(spark: SparkSession, source: str, target: str) -> Da
 
 
 def quarantine_invalid_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Split the lines under ``root`` into clean and quarantined tables in a fresh work folder."""
     return quarantine_invalid_rows(spark, root, work_folder(spark, "quarantine"))
 
 
@@ -187,6 +190,7 @@ def publish_current_customers(spark: SparkSession, customers: DataFrame, target:
 
 
 def current_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current customers of the dataset under ``root`` and return them."""
     t = read_shop(spark, root)
     return publish_current_customers(spark, t.customers, work_folder(spark, "customers"))
 

@@ -49,6 +49,7 @@ def run_all_reports(spark: SparkSession, source: str, target: str) -> DataFrame:
 
 
 def run_all_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write every standing report of ``root`` into a fresh work folder and count rows."""
     return run_all_reports(spark, root, work_folder(spark, "reports"))
 
 

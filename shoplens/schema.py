@@ -116,6 +116,7 @@ OPTIONAL_COLUMNS: dict[str, frozenset[str]] = {"payments": frozenset({"provider_
 
 
 def required_columns(table: str) -> list[str]:
+    """Columns of ``table`` that must not be null."""
     optional = OPTIONAL_COLUMNS.get(table, frozenset())
     return [c for c in SCHEMAS[table].fieldNames() if c not in optional]
 

@@ -29,6 +29,7 @@ SNAPSHOT_PREFIX = "snapshot-"
 
 
 def new_snapshot_path(root: str) -> str:
+    """A new, sortable snapshot folder name under ``root``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return os.path.join(root, f"{SNAPSHOT_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")
 
@@ -77,6 +78,7 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
 
 
 def read_snapshot_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table of the newest published snapshot under ``root``."""
     folder = current_snapshot(spark, root)
     if folder is None:
         raise FileNotFoundError(f"no published snapshot under {root}")

@@ -20,6 +20,7 @@ from shoplens.session import use_shop_calendar
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` is stored under ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 

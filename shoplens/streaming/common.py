@@ -44,6 +44,7 @@ def read_stream(spark: SparkSession, source_dir: str, table: str,
 
 
 def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing has been written there yet."""
     try:
         reader = spark.read
         if schema is not None:
@@ -54,6 +55,7 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def log_schema(table: str) -> T.StructType:
+    """A table's declared schema plus the arrival day that partitions its log."""
     return T.StructType([*SCHEMAS[table].fields, T.StructField(ARRIVAL_DAY, T.DateType(), True)])
 
 
@@ -78,6 +80,7 @@ def new_log_rows(spark: SparkSession, batch: DataFrame, log_path: str, key: str)
 
 
 def append_to_log(rows: DataFrame, log_path: str) -> None:
+    """Append rows to a log, partitioned by arrival day."""
     rows.write.mode("append").partitionBy(ARRIVAL_DAY).parquet(log_path)
 
 
