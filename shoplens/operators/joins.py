@@ -29,3 +29,52 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFra
     execution may still turn into a broadcast from runtime sizes.
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+# A key holding more than this share of a sample counts as hot.
+DEFAULT_HOT_SHARE = 0.01
+_HOT_SAMPLE_ROWS = 200_000
+
+
+def hot_keys(df: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE,
+             sample_rows: int = _HOT_SAMPLE_ROWS, seed: int = 29) -> list:
+    """Values of ``key`` that hold more than ``share`` of a sample of ``df``.
+
+    At most 1 / share values can qualify, so the list is bounded whatever the
+    data size; the sample is a fixed fraction chosen from the row count.
+    """
+    n = df.select(key).count()
+    if n == 0:
+        return []
+    fraction = min(1.0, sample_rows / n)
+    sample = df.select(key).filter(F.col(key).isNotNull()).sample(False, fraction, seed)
+    size = max(1, int(n * fraction))
+    rows = (sample.groupBy(key).count().filter(F.col("count") > share * size)
+            .orderBy(F.col("count").desc()).limit(int(1 / share)).collect())
+    return [r[key] for r in rows]
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, key: str, how: str = "inner",
+                max_rows: int = DEFAULT_BROADCAST_ROWS,
+                hot_share: float = DEFAULT_HOT_SHARE,
+                hot_source: DataFrame | None = None) -> DataFrame:
+    """Join a large frame to a lookup table (one row per ``key``).
+
+    A lookup proven small is broadcast.  Otherwise the rows of hot keys (see
+    :func:`hot_keys`) join a broadcast of just those keys' lookup rows, and
+    only the remaining rows shuffle against the rest of the lookup, so no
+    single key's rows land in one shuffle partition.  ``hot_source`` is a
+    cheaper frame to find hot keys in (such as the stored table ``big`` was
+    derived from); which keys are split affects speed only, never results.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join {how!r}")
+    if has_at_most(lookup, max_rows):
+        return big.join(F.broadcast(lookup), key, how)
+    hot = hot_keys(big if hot_source is None else hot_source, key, hot_share)
+    if not hot:
+        return big.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.filter(is_hot).join(F.broadcast(lookup.filter(is_hot)), key, how)
+    rest = big.filter(~is_hot | F.col(key).isNull()).join(lookup.filter(~is_hot), key, how)
+    return hot_part.unionByName(rest)

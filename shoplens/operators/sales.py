@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import exact_quotient, month_start, pct
-from shoplens.operators.joins import small_side
+from shoplens.operators.joins import join_lookup, small_side
 from shoplens.schema import COMPLETED, MONEY
 from shoplens.sources.tables import ShopTables, distinct_by_key
 
@@ -172,7 +172,7 @@ def category_return_rate(t: ShopTables) -> DataFrame:
     returned = _returned_order_ids(t).withColumn("has_return", F.lit(True))
     order_products = (lines.select("order_id", "product_id").distinct()
                       .join(returned, "order_id", "left"))
-    flagged = (order_products.join(category_lookup(t), "product_id", "inner")
+    flagged = (with_category(t, order_products)
                .select("category_name", "order_id", "has_return").distinct())
     return (flagged.groupBy("category_name")
             .agg(F.count_if(F.col("has_return").isNotNull()).alias("returned_orders"),
@@ -209,19 +209,26 @@ def product_return_rate(t: ShopTables) -> DataFrame:
 
 
 def category_lookup(t: ShopTables) -> DataFrame:
-    """product_id -> category_name, broadcast when the catalogue is proven small.
+    """product_id -> category_name for products whose category exists."""
+    return product_catalogue(t).select("product_id", "category_name")
 
-    Joined at line level, so a hot product never meets its lines in one
-    shuffle partition while the lookup fits in memory; beyond that bound the
-    join shuffles and adaptive execution splits a skewed product's partition.
+
+def with_category(t: ShopTables, df: DataFrame, **options) -> DataFrame:
+    """Rows of ``df`` (with a ``product_id``) whose product and category
+    exist, with the category name.
+
+    The join is at line level, so the lookup is broadcast when proven small
+    and otherwise hot products are split off (:func:`join_lookup`): a product
+    on a third of all lines never lands in one shuffle partition.
     """
-    return small_side(product_catalogue(t).select("product_id", "category_name"))
+    options.setdefault("hot_source", t.order_items.select("product_id"))
+    return join_lookup(df, category_lookup(t), "product_id", "inner", **options)
 
 
 def sales_line_categories(t: ShopTables) -> DataFrame:
     """order_item_id -> category_name for every sales line."""
-    return completed_lines(t).select("order_item_id", "product_id") \
-        .join(category_lookup(t), "product_id", "inner").select("order_item_id", "category_name")
+    return with_category(t, completed_lines(t).select("order_item_id", "product_id")) \
+        .select("order_item_id", "category_name")
 
 
 def margin_after_refunds(t: ShopTables) -> DataFrame:
@@ -256,8 +263,8 @@ def return_reasons_by_category(t: ShopTables) -> DataFrame:
     """Per (category of a returned line, reason label): returns and their refunds."""
     lines = distinct_lines(t).select("order_item_id", "product_id")
     ret_cats = (t.return_items.select("return_id", "order_item_id")
-                .join(lines, "order_item_id", "inner")
-                .join(category_lookup(t), "product_id", "inner")
+                .join(lines, "order_item_id", "inner"))
+    ret_cats = (with_category(t, ret_cats)
                 .select("return_id", "category_name").distinct())
     headers = t.order_returns.dropDuplicates(["return_id"]).select(
         "return_id", reason_label(F.col("reason")).alias("reason_label"), "refund_amount")
@@ -296,10 +303,9 @@ def margin_after_refunds_monthly(t: ShopTables, target: int = 20) -> DataFrame:
     ret_lines = (t.return_items.dropDuplicates(["return_item_id"])
                  .join(refunded, "return_id", "left_semi")
                  .select("order_item_id", "refund_amount"))
-    line_keys = (completed_lines(t, with_order_date=True)
-                 .select("order_item_id", "product_id", month_start("order_date").alias("month"))
-                 .join(category_lookup(t), "product_id", "inner")
-                 .select("order_item_id", "month", "category_name"))
+    lines = (completed_lines(t, with_order_date=True)
+             .select("order_item_id", "product_id", month_start("order_date").alias("month")))
+    line_keys = with_category(t, lines).select("order_item_id", "month", "category_name")
     refunds = (ret_lines.join(line_keys, "order_item_id", "inner")
                .groupBy("month", "category_name").agg(F.sum("refund_amount").alias("refunds")))
     joined = base.join(refunds, ["month", "category_name"], "left").withColumn(

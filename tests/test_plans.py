@@ -64,3 +64,34 @@ def test_dedupe_merges_copies_before_the_shuffle(spark, data_dir):
     # copies of a line merge in a partial aggregate ahead of the first exchange
     plan = _plan(jobs.category_profit(spark, f"{data_dir}/sf0.01"))
     assert "REPARTITION_BY_COL" not in plan
+
+
+def test_hot_keys_are_split_off_when_the_lookup_is_large(spark):
+    from pyspark.sql import functions as F
+
+    from shoplens.operators.joins import hot_keys, join_lookup
+
+    # a third of the rows carry key 3
+    big = spark.range(0, 30000).select((F.when(F.col("id") % 3 == 0, F.lit(3))
+                                        .otherwise(F.col("id") % 1000 + 10)).alias("k"),
+                                       F.col("id").alias("row"))
+    lookup = spark.range(0, 2000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    assert hot_keys(big, "k") == [3]
+    split = join_lookup(big, lookup, "k", max_rows=100)
+    plain = big.join(lookup, "k")
+    assert split.count() == plain.count() == 30000
+    assert split.exceptAll(plain).count() == 0
+    left = join_lookup(big.union(spark.createDataFrame([(None, -1)], "k long, row long")),
+                       lookup, "k", how="left", max_rows=100)
+    assert left.count() == 30001
+
+
+def test_category_join_split_path_matches_broadcast(spark, data_dir):
+    from shoplens.operators.sales import completed_lines, with_category
+
+    t = read_shop(spark, f"{data_dir}/sf0.01")
+    lines = completed_lines(t).select("order_item_id", "product_id")
+    split = with_category(t, lines, max_rows=10)
+    broadcast = with_category(t, lines)
+    assert "Union" in _plan(split)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, broadcast.collect()))
