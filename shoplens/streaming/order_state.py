@@ -85,7 +85,6 @@ def update_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator
                                          "d_net_cents"])
 
 
-
 LINE = "line"
 
 LINE_EVENT_SCHEMA = ("kind string, order_id bigint, item_id bigint, status string, month date, "

@@ -62,6 +62,7 @@ def test_monthly_kpis_stream_matches_batch(spark, scratch):
     # payments land before their orders, returns last
     _land(spark, rows["payments"], "payments", landing["payments"], "w1")
     _land(spark, rows["shop_orders"][:2], "shop_orders", landing["shop_orders"], "w1")
+
     def run():
         return live_reports.monthly_kpis_stream(
             spark, {t: os.path.join(p, "*") for t, p in landing.items()},
