@@ -323,15 +323,15 @@ def _rule_flags(t: ShopTables) -> dict[str, tuple[DataFrame, list[tuple[str, Col
             if table != name:
                 continue
             if name == "customers":
-                current = (current_customers(tables["customers"])
-                           .filter(F.col("email").isNotNull())
-                           .groupBy("email").agg(F.count("*").alias("__holders"))
-                           .filter(F.col("__holders") > 1).select("email")
-                           .withColumn("__email_shared", F.lit(True)))
-                latest = current_customers(tables["customers"]).select(
-                    "customer_id", F.col("updated_at").alias("__latest"))
+                # only current versions compete for an email
+                current = current_customers(tables["customers"])
+                shared = (current.filter(F.col("email").isNotNull())
+                          .groupBy("email").agg(F.count("*").alias("__holders"))
+                          .filter(F.col("__holders") > 1).select("email")
+                          .withColumn("__email_shared", F.lit(True)))
+                latest = current.select("customer_id", F.col("updated_at").alias("__latest"))
                 df = (df.join(latest, "customer_id", "left")
-                      .join(current, "email", "left"))
+                      .join(shared, "email", "left"))
                 rules.append((f"unique:{col}", (F.col("updated_at") == F.col("__latest"))
                               & F.col("__email_shared").isNotNull()))
             else:
