@@ -42,6 +42,7 @@ def test_csv_round_trip_keeps_odd_text(spark, scratch):
 
 
 def test_csv_malformed_row_fails_the_table(spark, scratch):
+    # a CSV made up for the test, deliberately broken: the second row's id is not a number
     path = os.path.join(scratch, "bad")
     os.makedirs(path)
     with open(os.path.join(path, "part.csv"), "w", encoding="utf-8") as fh:
@@ -53,6 +54,7 @@ def test_csv_malformed_row_fails_the_table(spark, scratch):
 
 
 def test_csv_header_is_checked(spark, scratch):
+    # a CSV made up for the test whose header renames order_id
     path = os.path.join(scratch, "renamed")
     os.makedirs(path)
     with open(os.path.join(path, "part.csv"), "w", encoding="utf-8") as fh:
