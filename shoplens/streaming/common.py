@@ -54,11 +54,6 @@ def try_read(spark: SparkSession, path: str, schema: T.StructType | None = None)
         return None
 
 
-def log_schema(table: str) -> T.StructType:
-    """A table's declared schema plus the arrival day that partitions its log."""
-    return T.StructType([*SCHEMAS[table].fields, T.StructField(ARRIVAL_DAY, T.DateType(), True)])
-
-
 def read_log(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A stored log's rows in the table's declared columns (empty if none yet)."""
     found = try_read(spark, path)
