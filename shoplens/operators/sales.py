@@ -68,15 +68,17 @@ def _product_sales(lines: DataFrame, extra_keys: list[str]) -> DataFrame:
         F.sum(line_revenue()).alias("revenue"))
 
 
-def product_profit(t: ShopTables, by_month: bool = False) -> DataFrame:
-    """Per product of a sales line (and per order month with ``by_month``):
-    units sold, revenue, cost, gross profit, with product and category names."""
+def product_sales(t: ShopTables, by_month: bool = False) -> DataFrame:
+    """Units sold and revenue per product of completed lines (and per order
+    month with ``by_month``), whether or not the product is listed."""
     lines = completed_lines(t, with_order_date=by_month)
-    extra = []
     if by_month:
         lines = lines.withColumn("month", month_start("order_date"))
-        extra = ["month"]
-    sales = _product_sales(lines, extra)
+    return _product_sales(lines, ["month"] if by_month else [])
+
+
+def price_sales(sales: DataFrame, t: ShopTables, extra: list[str]) -> DataFrame:
+    """``product_sales`` of listed products with names and the current cost."""
     joined = sales.join(product_catalogue(t), "product_id", "inner")
     cogs = F.coalesce(F.col("units_sold") * F.col("unit_cost"), F.lit(Decimal("0.00")))
     return joined.select(
@@ -86,6 +88,12 @@ def product_profit(t: ShopTables, by_month: bool = False) -> DataFrame:
         cogs.cast("decimal(38,2)").alias("cogs"))
 
 
+def product_profit(t: ShopTables, by_month: bool = False) -> DataFrame:
+    """Per product of a sales line (and per order month with ``by_month``):
+    units sold, revenue, cost, gross profit, with product and category names."""
+    return price_sales(product_sales(t, by_month), t, ["month"] if by_month else [])
+
+
 def _margin(profit: str, revenue: str) -> Column:
     return pct(profit, revenue, num_scale=2, den_scale=2)
 
@@ -105,7 +113,11 @@ def category_profit(t: ShopTables) -> DataFrame:
 def category_margin_monthly(t: ShopTables, target: int = 20) -> DataFrame:
     """Per (order month, category): revenue, cost, profit, margin and whether
     the margin is below ``target`` percent."""
-    per_product = product_profit(t, by_month=True)
+    return category_margins(product_profit(t, by_month=True), target)
+
+
+def category_margins(per_product: DataFrame, target: int) -> DataFrame:
+    """The rows of ``category_margin_monthly`` from monthly sales per product."""
     out = (per_product.groupBy("month", "category_name")
            .agg(F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"))
            .select("month", "category_name",

@@ -18,6 +18,7 @@ from shoplens.operators.ranking import OrderSpec, add_global_ranks
 from shoplens.operators.revenue import monthly_kpis_from_rollup, order_cash_rollup
 from shoplens.schema import CANCELLED, SCHEMAS, TABLE_ORDER
 from shoplens.sources.store import publish_snapshot, read_current_shop, work_folder
+from shoplens.streaming.common import latest_version, write_version
 from shoplens.sources.tables import ShopTables, read_shop
 
 DEFAULT_NOW = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -208,5 +209,15 @@ def merge_customer_history(history: DataFrame, new_versions: DataFrame) -> DataF
         "customer_id", "full_name", "email", "city", "created_at",
         F.col("valid_from").alias("updated_at"))
     cols = ["customer_id", "full_name", "email", "city", "created_at", "updated_at"]
-    redone = customer_history(old_versions.unionByName(new_versions.select(*cols)))
+    redone = customer_history(old_versions.unionByName(new_versions.select(*cols)).distinct())
     return untouched.unionByName(redone)
+
+
+def update_customer_history(spark: SparkSession, target: str, new_versions: DataFrame) -> DataFrame:
+    """Merge new customer versions into the history stored under ``target``
+    (none yet: start one) and return the stored table.  A replay of the same
+    versions changes nothing."""
+    stored = latest_version(spark, target)
+    write_version(customer_history(new_versions) if stored is None
+                  else merge_customer_history(stored, new_versions), target)
+    return latest_version(spark, target)

@@ -1,16 +1,16 @@
 """Building blocks of the streaming jobs.
 
 Sources are folders of Parquet files that land over time; a stream reads
-them in arrival order with the declared schema.  Besides Spark's own state
-store (used by the stateful operators), two kinds of stored tables on the
-shared file system hold results:
+them in arrival order with the declared schema.  Two kinds of
+stored tables on the shared file system hold results:
 
 * a *log* holds each arriving row once.  Copies of a row share its key and
   its arrival time, so the log is partitioned by arrival day and a batch is
   checked only against the days it touches before it is appended;
 * a *versioned table* (a small result such as daily totals or per-month
   sums) is written as a new version folder per micro-batch, named by batch
-  id, and readers take the newest complete version.
+  id, and a marker row written last publishes it; readers take the newest
+  published version, so a half-written one is never seen.
 
 Every micro-batch is idempotent: replaying it after a failure re-derives the
 same rows, finds them already stored and writes nothing twice, which with
@@ -20,6 +20,8 @@ the stream's checkpoint gives exactly-once results across restarts.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -80,18 +82,15 @@ def append_to_log(rows: DataFrame, log_path: str) -> None:
 
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete version of a versioned table under ``root``."""
-    found = try_read(spark, os.path.join(root, "batch=*"))
-    if found is None:
-        return None
-    newest = found.select(F.col("_metadata.file_path").alias("p")).agg(F.max("p")).first()[0]
-    folder = newest.rsplit("/", 1)[0]
-    return spark.read.parquet(folder)
-
-
-def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write version ``batch_id`` unless a replay already wrote it.  Batch
-    ids are zero-padded so the newest sorts last."""
-    path = os.path.join(root, f"batch={batch_id:012d}")
-    if try_read(df.sparkSession, path) is None:
-        df.write.mode("errorifexists").parquet(path)
+    """The newest published version of a versioned table under ``root``."""
+    markers = try_read(spark, os.path.join(root, "published"))
+    newest = markers.agg(F.max_by("folder", "written_at")).first()[0] if markers else None
+    return spark.read.parquet(os.path.join(root, newest)) if newest else None
+
+
+def write_version(df: DataFrame, root: str) -> None:
+    """Write a new version to a folder of its own, then publish it."""
+    folder = f"version-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(os.path.join(root, folder))
+    marker = df.sparkSession.createDataFrame([(folder, time.time_ns())], "folder string, written_at long")
+    marker.coalesce(1).write.mode("append").parquet(os.path.join(root, "published"))

@@ -1,75 +1,78 @@
-"""Reports kept current while orders, lines, payments and returns stream in."""
+"""Reports kept current while orders, lines, payments and returns stream in.
+
+Each source lands in a stored log that holds every row once, however late it
+comes.  After each micro-batch the days, months or orders it touches are
+computed anew from the logs by the batch reports' own functions, so sources
+may arrive in any order and a repeated batch changes nothing.
+"""
 
 from __future__ import annotations
 
+import os
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions import exact_quotient, month_start, pct
-from shoplens.operators.joins import small_side
-from shoplens.schema import GOOD_PAYMENT_STATUSES
-from shoplens.streaming.common import (
-    latest_version,
-    read_stream,
-    try_read,
-    write_version,
-)
-from shoplens.streaming import order_state
-from shoplens.streaming.order_state import (
-    DELTA_SCHEMA,
-    LINE,
-    LINE_DELTA_SCHEMA,
-    LINE_STATE_SCHEMA,
-    ORDER,
-    PAYMENT,
-    RETURN,
-    STATE_SCHEMA,
-    update_order,
-    update_order_lines,
-)
-
-# How long after a payment's arrival a redelivered copy may still come and be
-# recognised by the streaming de-duplication.  Rows are never late for the
-# day totals: arrival time only bounds the de-duplication state.
-DEFAULT_COPY_WINDOW = "7 days"
+from shoplens.functions import month_start
+from shoplens.operators.quality import OVERPAY_TOLERANCE, overpaid_pairs
+from shoplens.operators.sales import category_margins, price_sales, product_sales
+from shoplens.plans.maintenance import upsert_monthly_kpis
+from shoplens.schema import GOOD_PAYMENT_STATUSES, SCHEMAS, TABLE_ORDER
+from shoplens.sources.tables import ShopTables, shop_from_frames
+from shoplens.streaming.common import latest_version, read_log, try_read, write_version
+from shoplens.streaming.ingest import ingest_stream
+
+KPI_SCHEMA = ("month date, completed_orders bigint, cancelled_orders bigint, cancel_rate_pct decimal(38,2), "
+              "net_revenue decimal(38,2), aov_net decimal(38,2)")
+
+
+def _log(target: str, table: str) -> str:
+    return os.path.join(target, "logs", table)
+
+
+def _logged_shop(spark: SparkSession, target: str, **tables: DataFrame) -> ShopTables:
+    """The rows stored so far as shop tables; tables without a log are empty."""
+    return shop_from_frames({name: tables.get(name) or read_log(spark, _log(target, name), name)
+                             for name in TABLE_ORDER})
+
+
+def _follow(spark: SparkSession, sources: dict[str, str], target: str, checkpoint: str,
+            refresh: Callable[[str, DataFrame], None], max_files_per_trigger: int | None) -> None:
+    """Land every source in its log and refresh the report after each micro-batch."""
+    for table, source in sources.items():
+        ingest_stream(spark, source, table, SCHEMAS[table].fieldNames()[0], _log(target, table),
+                      os.path.join(checkpoint, table), max_files_per_trigger,
+                      after_batch=lambda batch, table=table: refresh(table, batch))
+
+
+def _orders_of(shop: ShopTables, table: str, batch: DataFrame) -> DataFrame:
+    """The stored orders that a batch of any table belongs to."""
+    if table == "shop_orders":
+        return batch
+    return shop.shop_orders.join(batch.select("order_id").distinct(), "order_id", "left_semi")
 
 
 def daily_payments(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                   copy_window: str = DEFAULT_COPY_WINDOW,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running totals of good payments per UTC day of ``paid_at``.
-
-    Copies are dropped by a streaming de-duplication on ``payment_id``
-    whose state expires ``copy_window`` after arrival; the per-day totals
-    are a stateful aggregate (one state row per calendar day) emitted in
-    update mode, and each micro-batch replaces the updated days in the stored
-    daily table.  Returns the stored table's rows.
-    """
+    """Totals of good payments per UTC day of ``paid_at``, late payments
+    included, with the number of failed ones.  Returns the stored table."""
     good = F.col("status").isin(*GOOD_PAYMENT_STATUSES)
-    totals = (read_stream(spark, source_dir, "payments", max_files_per_trigger)
-              .withWatermark("created_at", copy_window)
-              .dropDuplicatesWithinWatermark(["payment_id"])
-              .groupBy(F.to_date("paid_at").alias("paid_day"))
-              .agg(F.count_if(good).alias("good_payments"),
-                   F.sum(F.when(good, F.col("paid_amount"))).alias("paid_total"),
-                   F.count_if(F.col("status") == "failed").alias("failed_payments")))
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
+
+    def refresh(_: str, batch: DataFrame) -> None:
+        days = batch.select(F.to_date("paid_at").alias("paid_day")).distinct()
+        fresh = (_logged_shop(spark, target).payments.withColumn("paid_day", F.to_date("paid_at"))
+                 .join(days, "paid_day", "left_semi").groupBy("paid_day")
+                 .agg(F.count_if(good).alias("good_payments"),
+                      F.coalesce(F.sum(F.when(good, F.col("paid_amount"))), F.lit(Decimal("0.00")))
+                      .cast("decimal(38,2)").alias("paid_total"),
+                      F.count_if(F.col("status") == "failed").alias("failed_payments")))
         stored = latest_version(spark, target)
-        fresh = updates.select("paid_day", F.col("good_payments").cast("bigint"),
-                               F.coalesce(F.col("paid_total"), F.lit(Decimal("0.00")))
-                               .cast("decimal(38,2)").alias("paid_total"),
-                               F.col("failed_payments").cast("bigint"))
-        merged = fresh if stored is None else \
-            stored.join(fresh.select("paid_day"), "paid_day", "left_anti").unionByName(fresh)
-        write_version(merged, target, batch_id)
-
-    query = (totals.writeStream.outputMode("update").foreachBatch(merge)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+        write_version(fresh if stored is None else
+                      stored.join(days, "paid_day", "left_anti").unionByName(fresh), target)
+
+    _follow(spark, {"payments": source_dir}, target, checkpoint, refresh, max_files_per_trigger)
     stored = latest_version(spark, target)
     if stored is None:
         return spark.createDataFrame([], "paid_day date, good_payments bigint, "
@@ -77,178 +80,67 @@ def daily_payments(spark: SparkSession, source_dir: str, target: str, checkpoint
     return stored.filter(F.col("good_payments") > 0)
 
 
-def _cents(col: str) -> Column:
-    return (F.col(col) * F.lit(100)).cast("bigint")
-
-
-def _events(spark: SparkSession, sources: dict[str, str],
-            max_files_per_trigger: int | None) -> DataFrame:
-    """Orders, good payments and returns as one stream of per-order events."""
-    orders = read_stream(spark, sources["shop_orders"], "shop_orders", max_files_per_trigger).select(
-        F.lit(ORDER).alias("kind"), "order_id", F.lit(None).cast("bigint").alias("item_id"),
-        "status", month_start("order_date").alias("month"), F.lit(None).cast("bigint").alias("cents"))
-    pays = (read_stream(spark, sources["payments"], "payments", max_files_per_trigger)
-            .filter(F.col("status").isin(*GOOD_PAYMENT_STATUSES))
-            .select(F.lit(PAYMENT).alias("kind"), "order_id", F.col("payment_id").alias("item_id"),
-                    F.lit(None).cast("string").alias("status"), F.lit(None).cast("date").alias("month"),
-                    _cents("paid_amount").alias("cents")))
-    rets = (read_stream(spark, sources["order_returns"], "order_returns", max_files_per_trigger)
-            .select(F.lit(RETURN).alias("kind"), "order_id", F.col("return_id").alias("item_id"),
-                    F.lit(None).cast("string").alias("status"), F.lit(None).cast("date").alias("month"),
-                    _cents("refund_amount").alias("cents")))
-    return orders.unionByName(pays).unionByName(rets)
-
-
-def kpis_from_month_sums(sums: DataFrame) -> DataFrame:
-    """Monthly KPI rows from per-month sums of view rows and net cents."""
-    net = (F.col("net_cents").cast("decimal(38,0)") * F.lit(Decimal("0.01"))).cast("decimal(38,2)")
-    return sums.filter(F.col("rows") > 0).select(
-        "month", F.col("completed").alias("completed_orders"),
-        F.col("cancelled").alias("cancelled_orders"),
-        pct("cancelled", "rows").alias("cancel_rate_pct"),
-        F.when(F.col("completed") > 0, net).alias("net_revenue"),
-        exact_quotient(net, F.col("completed"), 2, num_scale=2).alias("aov_net"))
-
-
 def monthly_kpis_stream(spark: SparkSession, sources: dict[str, str], target: str,
                         checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the monthly KPI table current as orders, payments and returns
-    stream in, in any order relative to each other.
-
-    Events are grouped by order and folded into per-order state
-    (:mod:`shoplens.streaming.order_state`), which emits only the change of
-    each touched order's contribution to its month.  Each micro-batch adds
-    those changes to the stored per-month sums (one row per month), so the
-    work per batch follows the batch, not the history.  Returns the KPIs.
-    """
-    # Ship the state function by value, so executors need no installed copy
-    # of this package to run it.
-    cloudpickle.register_pickle_by_value(order_state)
-    deltas = (_events(spark, sources, max_files_per_trigger)
-              .groupBy("order_id")
-              .applyInPandasWithState(update_order, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      "NoTimeout"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        change = batch.groupBy("month").agg(
-            F.sum("d_rows").alias("rows"), F.sum("d_completed").alias("completed"),
-            F.sum("d_cancelled").alias("cancelled"), F.sum("d_net_cents").alias("net_cents"))
-        stored = latest_version(spark, target)
-        if stored is not None:
-            cols = ["rows", "completed", "cancelled", "net_cents"]
-            change = (stored.unionByName(change).groupBy("month")
-                      .agg(*[F.sum(c).alias(c) for c in cols]))
-        write_version(change.select("month", *[F.col(c).cast("bigint") for c in
-                                               ("rows", "completed", "cancelled", "net_cents")]),
-                      target, batch_id)
-
-    query = (deltas.writeStream.outputMode("append").foreachBatch(merge)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    sums = latest_version(spark, target)
-    if sums is None:
-        sums = spark.createDataFrame([], "month date, rows bigint, completed bigint, "
-                                         "cancelled bigint, net_cents bigint")
-    return kpis_from_month_sums(sums)
-
-
-# How long after its arrival a redelivered return or payment may still come
-# and be recognised as a copy; a copy that comes later is already late and
-# is dropped by the watermark, which is right for a copy.
-ALERT_COPY_WINDOW = "30 days"
+    """The monthly KPI table over the orders, payments and returns landed so
+    far, in whatever order they came.  Only touched months are recomputed."""
+    def stored() -> DataFrame:
+        found = latest_version(spark, target)
+        return spark.createDataFrame([], KPI_SCHEMA) if found is None else found
+
+    def refresh(table: str, batch: DataFrame) -> None:
+        shop = _logged_shop(spark, target)
+        write_version(upsert_monthly_kpis(stored(), shop, _orders_of(shop, table, batch)), target)
+
+    _follow(spark, sources, target, checkpoint, refresh, max_files_per_trigger)
+    return stored()
 
 
 def refund_overpaid_alerts(spark: SparkSession, sources: dict[str, str], target: str,
-                           checkpoint: str, tolerance: Decimal = Decimal("0.01"),
-                           copy_window: str = ALERT_COPY_WINDOW,
+                           checkpoint: str, tolerance: Decimal = OVERPAY_TOLERANCE,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Alert once per (return, payment) of one order whose refund exceeds the
-    payment by more than ``tolerance``, as returns and payments stream in.
-
-    A stream-stream join on order id holds both sides in state, so a pair is
-    emitted when the later of its two rows arrives, whichever side that is.
-    The Parquet sink with its checkpoint commits each batch exactly once,
-    also across restarts.  Returns the stored alerts.
-    """
-    rets = (read_stream(spark, sources["order_returns"], "order_returns", max_files_per_trigger)
-            .withWatermark("created_at", copy_window).dropDuplicatesWithinWatermark(["return_id"])
-            .select("return_id", F.col("order_id").alias("r_order"), "refund_amount"))
-    pays = (read_stream(spark, sources["payments"], "payments", max_files_per_trigger)
-            .withWatermark("created_at", copy_window).dropDuplicatesWithinWatermark(["payment_id"])
-            .select("payment_id", F.col("order_id").alias("p_order"), "paid_amount"))
-    pairs = rets.join(pays, (F.col("r_order") == F.col("p_order"))
-                      & (F.col("refund_amount") > F.col("paid_amount") + F.lit(tolerance)))
-    query = (pairs.select("return_id", "payment_id", F.col("r_order").alias("order_id"),
-                          "refund_amount", "paid_amount")
-             .writeStream.format("parquet").option("path", target)
-             .option("checkpointLocation", checkpoint).outputMode("append")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    stored = try_read(spark, target)
-    if stored is None:
-        return spark.createDataFrame([], "return_id bigint, payment_id bigint, order_id bigint, "
-                                         "refund_amount decimal(14,2), paid_amount decimal(14,2)")
-    return stored
+    """One stored alert per (return, payment) of one order whose refund
+    exceeds the payment by more than ``tolerance``, raised when the later of
+    the two arrives.  Returns the stored alerts."""
+    alerts = os.path.join(target, "alerts")
+
+    def refresh(_: str, batch: DataFrame) -> None:
+        shop, orders = _logged_shop(spark, target), batch.select("order_id").distinct()
+        pairs = overpaid_pairs(shop.with_tables(
+            payments=shop.payments.join(orders, "order_id", "left_semi").select(shop.payments.columns),
+            order_returns=shop.order_returns.join(orders, "order_id", "left_semi")
+            .select(shop.order_returns.columns)), tolerance)
+        raised = try_read(spark, alerts)
+        if raised is not None:
+            pairs = pairs.join(raised.select("return_id", "payment_id"), ["return_id", "payment_id"], "left_anti")
+        pairs.write.mode("append").parquet(alerts)
+
+    _follow(spark, sources, target, checkpoint, refresh, max_files_per_trigger)
+    stored = try_read(spark, alerts)
+    return overpaid_pairs(_logged_shop(spark, target)) if stored is None else stored
 
 
 def category_margin_alerts(spark: SparkSession, sources: dict[str, str], products: DataFrame,
                            categories: DataFrame, target: str, checkpoint: str,
-                           target_pct: int = 20,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Category-months whose margin is below ``target_pct`` percent, kept
-    current as order lines and orders stream in (products and categories are
-    tables).
-
-    Lines and orders are grouped by order and folded into per-order state
-    (:func:`shoplens.streaming.order_state.update_order_lines`), which emits
-    each completed order's product sales once, whichever arrives first.  Each
-    micro-batch prices those sales with the catalogue and adds them to the
-    stored per-(month, category) sums.  Returns the months below target.
-    """
-    cloudpickle.register_pickle_by_value(order_state)
-    lines = (read_stream(spark, sources["order_items"], "order_items", max_files_per_trigger)
-             .select(F.lit(LINE).alias("kind"), "order_id", F.col("order_item_id").alias("item_id"),
-                     F.lit(None).cast("string").alias("status"), F.lit(None).cast("date").alias("month"),
-                     "product_id", F.col("quantity").cast("bigint").alias("units"),
-                     ((F.col("quantity") * F.col("unit_price")
-                       - F.coalesce(F.col("discount_amount"), F.lit(Decimal("0.00")))) * F.lit(100))
-                     .cast("bigint").alias("cents")))
-    orders = (read_stream(spark, sources["shop_orders"], "shop_orders", max_files_per_trigger)
-              .select(F.lit(ORDER).alias("kind"), "order_id", F.lit(None).cast("bigint").alias("item_id"),
-                      "status", month_start("order_date").alias("month"),
-                      F.lit(None).cast("bigint").alias("product_id"),
-                      F.lit(None).cast("bigint").alias("units"), F.lit(None).cast("bigint").alias("cents")))
-    sales = (lines.unionByName(orders).groupBy("order_id")
-             .applyInPandasWithState(update_order_lines, LINE_DELTA_SCHEMA, LINE_STATE_SCHEMA,
-                                     "append", "NoTimeout"))
-    cats = small_side(categories.select("category_id", "category_name"))
-    catalogue = small_side(products.select("product_id", "category_id", "unit_cost")
-                           .join(cats, "category_id", "inner").drop("category_id"))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        revenue = (F.col("d_revenue_cents").cast("decimal(38,0)") * F.lit(Decimal("0.01")))
-        cost = F.coalesce(F.col("d_units") * F.col("unit_cost"), F.lit(Decimal("0.00")))
-        change = (batch.join(catalogue, "product_id", "inner")
-                  .groupBy("month", "category_name")
-                  .agg(F.sum(revenue).cast("decimal(38,2)").alias("revenue"),
-                       F.sum(cost).cast("decimal(38,2)").alias("cogs")))
+                           target_pct: int = 20, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Category-months whose margin is below ``target_pct`` percent.
+
+    Units and revenue are stored per month and product, and priced with the
+    given catalogue on reading: a changed cost counts for past sales, as in
+    the batch report, and sales of a product count once it is listed."""
+    def refresh(table: str, batch: DataFrame) -> None:
+        shop = _logged_shop(spark, target)
+        months = _orders_of(shop, table, batch).select(month_start("order_date").alias("month")).distinct()
+        orders = (shop.shop_orders.withColumn("month", month_start("order_date"))
+                  .join(months, "month", "left_semi").drop("month"))
+        fresh = product_sales(shop.with_tables(shop_orders=orders), by_month=True)
         stored = latest_version(spark, target)
-        if stored is not None:
-            change = (stored.unionByName(change).groupBy("month", "category_name")
-                      .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-                           F.sum("cogs").cast("decimal(38,2)").alias("cogs")))
-        write_version(change, target, batch_id)
-
-    query = (sales.writeStream.outputMode("append").foreachBatch(merge)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    sums = latest_version(spark, target)
-    if sums is None:
-        sums = spark.createDataFrame([], "month date, category_name string, revenue decimal(38,2), "
-                                         "cogs decimal(38,2)")
-    margins = sums.select(
-        "month", "category_name", "revenue", "cogs",
-        (F.col("revenue") - F.col("cogs")).cast("decimal(38,2)").alias("gross_profit"))
-    margins = margins.withColumn("gross_margin_pct", pct("gross_profit", "revenue",
-                                                         num_scale=2, den_scale=2))
-    return margins.filter(F.col("gross_margin_pct") < F.lit(Decimal(target_pct)))
+        write_version(fresh if stored is None else
+                      stored.join(months, "month", "left_anti").unionByName(fresh), target)
+
+    _follow(spark, sources, target, checkpoint, refresh, max_files_per_trigger)
+    shop = _logged_shop(spark, target, products=products, categories=categories)
+    stored = latest_version(spark, target)
+    sales = product_sales(shop, by_month=True) if stored is None else stored
+    return (category_margins(price_sales(sales, shop, ["month"]), target_pct)
+            .filter("below_target").drop("below_target"))

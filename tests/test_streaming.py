@@ -9,6 +9,7 @@ from decimal import Decimal as D
 
 from shoplens.operators import quality, revenue, sales
 from shoplens.streaming import ingest, live_reports
+from shoplens.streaming.common import latest_version, write_version
 
 from shop_builder import d, golden, golden_rows, ts
 
@@ -115,3 +116,54 @@ def test_category_margin_alerts_match_batch(spark, scratch):
     expected = batch.filter("below_target").drop("below_target")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
     assert out.count() > 0
+
+
+def test_late_rows_large_ids_and_early_payments(spark, scratch):
+    """Payments land alone first, with ids beyond 2^53; one arrives months late."""
+    rows = golden_rows()
+    big = 2 ** 53
+    pay = lambda i, at, amount: (i, 1, "card", "captured", d(amount), ts("2024-11-10 13:00:00"), f"TXN-{i}", ts(at))
+    early = [pay(big, "2025-06-01 00:00:00", "1.00"), pay(big + 1, "2025-06-01 00:00:00", "1.00")]
+    late = [pay(big + 2, "2024-11-10 13:00:00", "1.00")]
+    tables = ("shop_orders", "payments")
+    landing = {t: os.path.join(scratch, "landing", t) for t in tables}
+    os.makedirs(landing["shop_orders"])
+    _land(spark, early, "payments", landing["payments"], "w1")
+    daily = (os.path.join(landing["payments"], "*"), os.path.join(scratch, "daily"), os.path.join(scratch, "d-ckpt"))
+    kpis = ({"payments": os.path.join(landing["payments"], "*")}, os.path.join(scratch, "kpis"),
+            os.path.join(scratch, "k-ckpt"))
+    live_reports.daily_payments(spark, *daily)
+    assert live_reports.monthly_kpis_stream(spark, *kpis).count() == 0
+    _land(spark, late, "payments", landing["payments"], "w2")
+    _land(spark, rows["shop_orders"], "shop_orders", landing["shop_orders"], "w1")
+    assert live_reports.daily_payments(spark, *daily).first()["good_payments"] == 3
+    kpis[0]["shop_orders"] = os.path.join(landing["shop_orders"], "*")
+    got = live_reports.monthly_kpis_stream(spark, *kpis)
+    expected = revenue.monthly_kpis(golden(spark, payments=early + late, order_returns=[]))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_half_written_version_is_ignored(spark, scratch):
+    first = spark.createDataFrame([(1,)], "n int")
+    write_version(first, scratch)
+    os.makedirs(os.path.join(scratch, "version-half-written"))
+    assert latest_version(spark, scratch).collect() == first.collect()
+    write_version(first.limit(0), scratch)
+    assert latest_version(spark, scratch).count() == 0
+
+
+def test_margin_alerts_follow_the_current_cost(spark, scratch):
+    rows, shop = golden_rows(), golden(spark)
+    tables = ("order_items", "shop_orders")
+    landing = {t: os.path.join(scratch, "landing", t) for t in tables}
+    for t in tables:
+        _land(spark, rows[t], t, landing[t], "w1")
+    run = lambda products: live_reports.category_margin_alerts(
+        spark, {t: os.path.join(p, "*") for t, p in landing.items()}, products, shop.categories,
+        os.path.join(scratch, "margins"), os.path.join(scratch, "ckpt"))
+    run(shop.products.limit(0))
+    dearer = shop.products.withColumn("unit_cost", (shop.products.list_price * 2).cast("decimal(14,2)"))
+    expected = sales.category_margin_monthly(shop.with_tables(products=dearer)).filter("below_target")
+    got = run(dearer)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.drop("below_target").collect()))
+    assert got.count() > 0
