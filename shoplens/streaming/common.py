@@ -5,8 +5,8 @@ them in arrival order with the declared schema.  Two kinds of
 stored tables on the shared file system hold results:
 
 * a *log* holds each arriving row once.  Copies of a row share its key and
-  its arrival time, so the log is partitioned by arrival day and a batch is
-  checked only against the days it touches before it is appended;
+  its arrival time, so the log is partitioned by arrival month and a batch is
+  checked only against the months it touches before it is appended;
 * a *versioned table* (a small result such as daily totals or per-month
   sums) is written as a new version folder per micro-batch, named by batch
   id, and a marker row written last publishes it; readers take the newest
@@ -32,7 +32,7 @@ from shoplens.operators.joins import small_side
 from shoplens.schema import SCHEMAS
 from shoplens.session import use_shop_calendar
 
-ARRIVAL_DAY = "arrival_day"
+ARRIVAL_MONTH = "arrival_month"
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str,
@@ -66,19 +66,19 @@ def read_log(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def new_log_rows(spark: SparkSession, batch: DataFrame, log_path: str, key: str) -> DataFrame:
     """Rows of ``batch`` (one per key) not yet in the log, tagged with their
-    arrival day.  Only the log partitions of the batch's arrival days are read."""
-    rows = batch.dropDuplicates([key]).withColumn(ARRIVAL_DAY, F.to_date("created_at"))
+    arrival month.  Only the log partitions of the batch's arrival months are read."""
+    rows = batch.dropDuplicates([key]).withColumn(ARRIVAL_MONTH, F.trunc("created_at", "month"))
     stored = try_read(spark, log_path)
     if stored is None:
         return rows
-    days = small_side(rows.select(ARRIVAL_DAY).distinct())
-    seen = stored.join(days, ARRIVAL_DAY, "left_semi").select(key)
+    months = small_side(rows.select(ARRIVAL_MONTH).distinct())
+    seen = stored.join(months, ARRIVAL_MONTH, "left_semi").select(key)
     return rows.join(seen, key, "left_anti")
 
 
 def append_to_log(rows: DataFrame, log_path: str) -> None:
-    """Append rows to a log, partitioned by arrival day."""
-    rows.write.mode("append").partitionBy(ARRIVAL_DAY).parquet(log_path)
+    """Append rows to a log, partitioned by arrival month."""
+    rows.hint("rebalance", ARRIVAL_MONTH).write.mode("append").partitionBy(ARRIVAL_MONTH).parquet(log_path)
 
 
 def latest_version(spark: SparkSession, root: str) -> DataFrame | None:
