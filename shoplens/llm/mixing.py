@@ -146,8 +146,7 @@ def mix_sources(docs: DataFrame, weights, total_share: float, size_col: str, ord
 
     def take_blocks(batch: pa.RecordBatch) -> pa.RecordBatch:
         draw, n, source = (batch.column(c).to_numpy() for c in ("draw", "blocks", "number"))
-        epoch = draw // n
-        block = permute(draw % n, n, source * 1_000_003 + epoch * 0 + seed)
+        block = permute(draw % n, n, source * 1_000_003 + seed)
         return pa.RecordBatch.from_arrays(
             [batch.column("shard"), batch.column("_source"), pa.array(block), batch.column("slot")],
             ["shard", "_source", "_block", "slot"])
