@@ -3,9 +3,9 @@
 Parquet and CSV enforce no constraint, so every rule of the data model is a
 job: not-null, primary key, unique, foreign key, range, enumeration, the
 line-discount rule and the completed-orders rule for returns.  Checks count
-distinct rows: an extract's exact copies are one row.  Rules are evaluated
-as flag columns over one pass per table and counted by a single aggregate,
-so adding a rule adds an expression, not a job.
+distinct rows: an extract's exact copies are one row.  Rows that break a rule
+are found first, by a filter or by their key alone, and only those are
+compared whole to remove copies.
 """
 
 from __future__ import annotations
@@ -44,19 +44,27 @@ def _count_row(name: str, df: DataFrame, condition: Column | None = None) -> Dat
 # --- the four counts ---------------------------------------------------------
 
 def orphan_orders(t: ShopTables) -> DataFrame:
-    """Distinct orders whose customer matches no customer (any version)."""
-    known = t.customers.select("customer_id")
-    return _count_row("orphan_orders", t.orders_once().join(known, "customer_id", "left_anti"))
+    """Distinct orders whose customer matches no customer (any version).
+
+    Orders are counted per customer before the join, so a busy customer is one row there."""
+    per_customer = t.orders_once().groupBy("customer_id").agg(F.count("*").alias("orders"))
+    unknown = per_customer.join(t.customers.select("customer_id"), "customer_id", "left_anti")
+    return unknown.agg(F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("orphan_orders"))
 
 
 def orphan_items(t: ShopTables) -> DataFrame:
-    """Distinct lines missing their order, their product, or both (counted once)."""
+    """Distinct lines missing their order, their product, or both (counted once).
+
+    Only distinct products meet the catalogue; lines then meet the few unknown ones."""
     orders = t.shop_orders.select("order_id").distinct().withColumn("has_order", F.lit(True))
-    products = t.products.select("product_id").distinct().withColumn("has_product", F.lit(True))
+    unknown = (t.order_items.select("product_id").distinct()
+               .join(t.products.select("product_id"), "product_id", "left_anti")
+               .select(F.col("product_id").alias("unknown_product"), F.lit(True).alias("no_product")))
     flagged = (t.lines_once().select("order_item_id", "order_id", "product_id")
-               .join(orders, "order_id", "left").join(products, "product_id", "left"))
+               .join(orders, "order_id", "left")
+               .join(unknown, F.col("product_id").eqNullSafe(F.col("unknown_product")), "left"))
     return _count_row("orphan_items", flagged,
-                      F.col("has_order").isNull() | F.col("has_product").isNull())
+                      F.col("has_order").isNull() | F.col("no_product").isNotNull())
 
 
 def bad_returns(t: ShopTables) -> DataFrame:
@@ -86,12 +94,12 @@ def refund_overpaid(t: ShopTables, tolerance: Decimal = OVERPAY_TOLERANCE) -> Da
 
 
 def one_row(parts: list[DataFrame]) -> DataFrame:
-    """Combine one-row frames with distinct columns into one row.
+    """Combine one-row frames, no column in two of them, into one row.
 
     The frames are stacked and folded by a global aggregate, so no join of
     unrelated frames is planned.
     """
-    names = [p.columns[0] for p in parts]
+    names = [c for p in parts for c in p.columns]
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return stacked.agg(*[F.max(c).alias(c) for c in names])
 
@@ -112,12 +120,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _any(conditions: list[Column]) -> Column:
+    return reduce(Column.__or__, conditions)
+
+
 def null_violations(t: ShopTables) -> DataFrame:
     """Per (table, required column) with nulls: distinct rows holding a null."""
     parts = []
     for name, df in _tables(t).items():
         cols = required_columns(name)
-        counts = distinct_rows(df).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+        broken = distinct_rows(df.filter(_any([F.col(c).isNull() for c in cols])))
+        counts = broken.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         stack = ", ".join(f"'{c}', `{c}`" for c in cols)
         parts.append(counts.selectExpr(
             f"'{name}' AS table_name", f"stack({len(cols)}, {stack}) AS (column_name, null_rows)"))
@@ -126,27 +139,28 @@ def null_violations(t: ShopTables) -> DataFrame:
         "table_name", "column_name", F.col("null_rows").cast("bigint").alias("null_rows"))
 
 
+def repeated_values(df: DataFrame, col: str) -> DataFrame:
+    """Per value of ``col`` that is null or held by several rows: row_count
+    and distinct_rows.
+
+    Values are counted on the column alone; only rows of those found are
+    compared whole."""
+    found = (df.groupBy(col).agg(F.count("*").alias("__n"))
+             .filter(F.col(col).isNull() | (F.col("__n") > 1)).select(F.col(col).alias("__value")))
+    rows = df.join(found, F.col(col).eqNullSafe(F.col("__value")), "left_semi")
+    return (rows.groupBy(*df.columns).agg(F.count("*").alias("__copies"))
+            .groupBy(col).agg(F.sum("__copies").cast("bigint").alias("row_count"),
+                              F.count("*").cast("bigint").alias("distinct_rows")))
+
+
 def primary_key_violations(t: ShopTables) -> DataFrame:
     """Per (table, key value) that is null or held by more than one row:
     rows (copies included) and distinct rows among them."""
-    parts = []
-    for name, df in _tables(t).items():
-        key = PRIMARY_KEYS[name]
-        all_cols = SCHEMAS[name].fieldNames()
-        per_key = (df.groupBy(key).agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*all_cols)).alias("distinct_rows")))
-        parts.append(per_key.filter(F.col(key).isNull() | (F.col("row_count") > 1)).select(
-            F.lit(name).alias("table_name"), F.col(key).cast("bigint").alias("key_value"),
-            F.col("row_count").cast("bigint").alias("row_count"),
-            F.col("distinct_rows").cast("bigint").alias("distinct_rows")))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _unique_source(t: ShopTables, table: str) -> DataFrame:
-    if table == "customers":
-        return current_customers(t.customers).drop("versions")
-    return distinct_rows(getattr(t, table))
+    return reduce(DataFrame.unionByName, [
+        repeated_values(df, PRIMARY_KEYS[name]).select(
+            F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).cast("bigint").alias("key_value"),
+            "row_count", "distinct_rows")
+        for name, df in _tables(t).items()])
 
 
 def unique_violations(t: ShopTables) -> DataFrame:
@@ -154,25 +168,28 @@ def unique_violations(t: ShopTables) -> DataFrame:
     customers only current versions count."""
     parts = []
     for table, col in UNIQUE_COLUMNS:
-        src = _unique_source(t, table).filter(F.col(col).isNotNull())
-        shared = src.groupBy(col).agg(F.count("*").alias("row_count")) \
-            .filter(F.col("row_count") > 1)
+        rows = current_customers(t.customers).drop("versions") if table == "customers" else getattr(t, table)
+        shared = (repeated_values(rows.filter(F.col(col).isNotNull()), col)
+                  .filter(F.col("distinct_rows") > 1))
         parts.append(shared.select(
             F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
             F.col(col).cast("string").alias("shared_value"),
-            F.col("row_count").cast("bigint").alias("row_count")))
+            F.col("distinct_rows").alias("row_count")))
     return reduce(DataFrame.unionByName, parts)
 
 
 def foreign_key_violations(t: ShopTables) -> DataFrame:
     """Per (child table, column, missing id): distinct child rows whose
-    non-null reference matches no parent key."""
+    non-null reference matches no parent key.
+
+    Distinct references meet the parents; rows are read again only for the
+    missing ones."""
     tables = _tables(t)
     parts = []
     for child, col, parent, key in FOREIGN_KEYS:
-        parent_keys = tables[parent].select(F.col(key).alias(col)).distinct()
-        orphans = (distinct_rows(tables[child]).filter(F.col(col).isNotNull())
-                   .join(parent_keys, col, "left_anti"))
+        missing = (tables[child].select(col).filter(F.col(col).isNotNull()).distinct()
+                   .join(tables[parent].select(F.col(key).alias(col)), col, "left_anti"))
+        orphans = distinct_rows(tables[child].join(missing, col, "left_semi"))
         parts.append(orphans.groupBy(col).agg(F.count("*").alias("row_count")).select(
             F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
             F.col(col).cast("bigint").alias("missing_id"),
@@ -200,8 +217,8 @@ def range_violations(t: ShopTables) -> DataFrame:
     for table, col, kind in _range_rules():
         by_table.setdefault(table, []).append((col, kind))
     for table, rules in by_table.items():
-        counts = distinct_rows(tables[table]).agg(
-            *[F.count_if(_breaks_range(c, k)).alias(c) for c, k in rules])
+        broken = distinct_rows(tables[table].filter(_any([_breaks_range(c, k) for c, k in rules])))
+        counts = broken.agg(*[F.count_if(_breaks_range(c, k)).alias(c) for c, k in rules])
         stack = ", ".join(f"'{c}', `{c}`" for c, _ in rules)
         parts.append(counts.selectExpr(
             f"'{table}' AS table_name", f"stack({len(rules)}, {stack}) AS (column_name, violations)"))
@@ -308,72 +325,48 @@ def with_shared_flag(df: DataFrame, col: str, flag: str) -> DataFrame:
     return df.join(shared, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _rule_flags(t: ShopTables) -> dict[str, tuple[DataFrame, list[tuple[str, Column]]]]:
-    """Per table: distinct rows enriched with lookups, and (rule, broken) flags."""
-    tables = _tables(t)
-    out: dict[str, tuple[DataFrame, list[tuple[str, Column]]]] = {}
-    for name in TABLE_ORDER:
-        df = distinct_rows(tables[name])
-        key = PRIMARY_KEYS[name]
-        rules: list[tuple[str, Column]] = [
-            (f"not_null:{c}", F.col(c).isNull()) for c in required_columns(name)]
-        df = with_shared_flag(df, key, "__pk_shared")
-        rules.append(("primary_key", F.col(key).isNull() | F.col("__pk_shared")))
-        for table, col in UNIQUE_COLUMNS:
-            if table != name:
-                continue
-            if name == "customers":
-                # only current versions compete for an email
-                current = current_customers(tables["customers"])
-                shared = (current.filter(F.col("email").isNotNull())
-                          .groupBy("email").agg(F.count("*").alias("__holders"))
-                          .filter(F.col("__holders") > 1).select("email")
-                          .withColumn("__email_shared", F.lit(True)))
-                latest = current.select("customer_id", F.col("updated_at").alias("__latest"))
-                df = (df.join(latest, "customer_id", "left")
-                      .join(shared, "email", "left"))
-                rules.append((f"unique:{col}", (F.col("updated_at") == F.col("__latest"))
-                              & F.col("__email_shared").isNotNull()))
-            else:
-                df = with_shared_flag(df, col, f"__shared_{col}")
-                rules.append((f"unique:{col}", F.col(f"__shared_{col}")))
-        for child, col, parent, pkey in FOREIGN_KEYS:
-            if child != name:
-                continue
-            flag = f"__has_{col}"
-            parents = tables[parent].select(F.col(pkey).alias(col)).distinct() \
-                .withColumn(flag, F.lit(True))
-            df = df.join(parents, col, "left")
-            rules.append((f"foreign_key:{col}", F.col(col).isNotNull() & F.col(flag).isNull()))
-        for table, col, kind in _range_rules():
-            if table == name:
-                rules.append((f"range:{col}", F.coalesce(_breaks_range(col, kind), F.lit(False))))
-        for table, col, allowed in ENUMS:
-            if table == name:
-                rules.append((f"enum:{col}", F.col(col).isNotNull() & ~F.col(col).isin(*allowed)))
-        if name == "order_items":
-            rules.append(("line_discount", F.coalesce(
-                F.col("discount_amount") > F.col("quantity") * F.col("unit_price"), F.lit(False))))
-        if name == "order_returns":
-            statuses = tables["shop_orders"].filter(F.col("status") == COMPLETED) \
-                .select("order_id").distinct().withColumn("__completed", F.lit(True))
-            df = df.join(statuses, "order_id", "left")
-            rules.append(("returns_completed", F.col("__completed").isNull()))
-        out[name] = (df, rules)
-    return out
+def _row_rules(table: str) -> list[tuple[str, Column]]:
+    """The rules of a table that one row breaks by itself."""
+    rules = [(f"not_null:{c}", F.col(c).isNull()) for c in required_columns(table)]
+    rules += [(f"range:{col}", _breaks_range(col, kind)) for name, col, kind in _range_rules() if name == table]
+    rules += [(f"enum:{col}", ~F.col(col).isin(*allowed)) for name, col, allowed in ENUMS if name == table]
+    if table == "order_items":
+        rules.append(("line_discount", F.col("discount_amount") > F.col("quantity") * F.col("unit_price")))
+    return rules
+
+
+def _key_rule_names(table: str) -> list[str]:
+    return (["primary_key"] + [f"unique:{col}" for name, col in UNIQUE_COLUMNS if name == table]
+            + [f"foreign_key:{col}" for child, col, _, _ in FOREIGN_KEYS if child == table]
+            + ["returns_completed"] * (table == "order_returns"))
 
 
 def validate_constraints(t: ShopTables) -> DataFrame:
     """Every schema rule over the eight tables: distinct rows breaking each,
-    one row per (table, rule), zeros included."""
+    one row per (table, rule), zeros included.
+
+    Rows that break a rule by themselves are filtered before copies are
+    removed; rules on keys add up the listings above."""
     parts = []
-    for name, (df, rules) in _rule_flags(t).items():
-        counts = df.agg(*[F.count_if(flag).alias(f"r{i}") for i, (_, flag) in enumerate(rules)])
-        stack = ", ".join(f"'{rule}', r{i}" for i, (rule, _) in enumerate(rules))
+    for name, df in _tables(t).items():
+        rules = _row_rules(name)
+        counts = distinct_rows(df.filter(_any([flag for _, flag in rules]))).agg(
+            *[F.count_if(flag).alias(f"r{i}") for i, (_, flag) in enumerate(rules)])
+        pairs = [f"'{rule}', r{i}" for i, (rule, _) in enumerate(rules)]
+        pairs += [f"'{rule}', 0L" for rule in _key_rule_names(name)]
         parts.append(counts.selectExpr(
-            f"'{name}' AS table_name", f"stack({len(rules)}, {stack}) AS (rule, violations)"))
-    return reduce(DataFrame.unionByName, parts).select(
-        "table_name", "rule", F.col("violations").cast("bigint").alias("violations"))
+            f"'{name}' AS table_name", f"stack({len(pairs)}, {', '.join(pairs)}) AS (rule, violations)"))
+    parts.append(primary_key_violations(t).filter(F.col("key_value").isNull() | (F.col("distinct_rows") > 1))
+                 .select("table_name", F.lit("primary_key").alias("rule"), F.col("distinct_rows").alias("violations")))
+    for kind, listing in (("unique:", unique_violations(t)), ("foreign_key:", foreign_key_violations(t))):
+        parts.append(listing.select("table_name", F.concat(F.lit(kind), "column_name").alias("rule"),
+                                    F.col("row_count").alias("violations")))
+    completed = t.shop_orders.filter(F.col("status") == COMPLETED).select("order_id")
+    parts.append(distinct_rows(t.order_returns).join(completed, "order_id", "left_anti").select(
+        F.lit("order_returns").alias("table_name"), F.lit("returns_completed").alias("rule"),
+        F.lit(1).cast("bigint").alias("violations")))
+    return (reduce(DataFrame.unionByName, parts).groupBy("table_name", "rule")
+            .agg(F.sum("violations").cast("bigint").alias("violations")))
 
 
 # --- quarantine -----------------------------------------------------------------

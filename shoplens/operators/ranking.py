@@ -1,28 +1,16 @@
 """Exact global ranks and equal-count buckets without a single partition.
 
 ``row_number()`` or ``ntile()`` over a window with no partitioning moves
-every row into one task.  Here the total order is cut into contiguous key
-ranges instead:
-
-1. the frame is staged once and counted;
-2. range boundaries are taken from a small sample and fixed as literals, so
-   every later pass assigns the same range to a row (boundaries affect only
-   balance, never results; the order must be total, so it ends in a key);
-3. rows are counted per range, and the running offsets (one number per
-   range) are folded into the plan as a literal array;
-4. a row's rank is its range's offset plus its ``row_number`` inside the
-   range, where the window is partitioned by range.
-
-The sample and the per-range counts are the only data that reach the driver,
-and both are bounded by the number of ranges.
+every row into one task.  Here Spark range-partitions the rows in the wanted
+order and sorts each range, which fixes every row's place in its range; one
+count per range then gives the ranks the range starts at.  The number of
+ranges grows with the rows, and no row or boundary reaches the driver.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Callable, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,133 +22,50 @@ from shoplens.session import stage
 OrderSpec = Sequence[tuple[str, bool]]
 
 DEFAULT_ROWS_PER_RANGE = 2_000_000
-DEFAULT_MAX_RANGES = 1024
-_SAMPLES_PER_RANGE = 64
+# monotonically_increasing_id() holds the partition above this bit and the
+# row's place in it below.
+_PLACE_BITS = 33
 
 
 def _sort_exprs(order: OrderSpec) -> list[Column]:
     return [F.col(c).asc_nulls_first() if asc else F.col(c).desc_nulls_last() for c, asc in order]
 
 
-def _before(order: OrderSpec, bound: Sequence[Any]) -> Column:
-    """True when a row sorts strictly before ``bound`` in ``order``."""
-    result: Column | None = None
-    for (name, asc), value in reversed(list(zip(order, bound))):
-        c = F.col(name)
-        if value is None:
-            less = F.lit(False) if asc else c.isNotNull()
-            equal = c.isNull()
-        else:
-            lit = F.lit(value)
-            less = (c.isNull() | (c < lit)) if asc else (c.isNotNull() & (c > lit))
-            equal = c.eqNullSafe(lit)
-        result = less if result is None else (less | (equal & result))
-    return result if result is not None else F.lit(False)
-
-
-def _range_id(order: OrderSpec, bounds: list[Sequence[Any]], lo: int, hi: int) -> Column:
-    """Number of bounds at or before the row, found by binary search over
-    ``bounds[lo:hi]``; evaluates O(log ranges) comparisons per row."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_before(order, bounds[mid]), _range_id(order, bounds, lo, mid)) \
-        .otherwise(_range_id(order, bounds, mid + 1, hi))
-
-
-def _compare(order: OrderSpec, a: Sequence[Any], b: Sequence[Any]) -> int:
-    for (_, asc), x, y in zip(order, a, b):
-        if x == y:
-            continue
-        if x is None:
-            return -1 if asc else 1
-        if y is None:
-            return 1 if asc else -1
-        less = x < y
-        return (-1 if less else 1) if asc else (1 if less else -1)
-    return 0
-
-
-def _bounds(staged: DataFrame, order: OrderSpec, n: int, ranges: int, seed: int,
-            sample: list[tuple] | None) -> list[Sequence[Any]]:
-    if ranges <= 1:
-        return []
-    if sample is None:
-        fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / n)
-        sample = [tuple(r) for r in staged.select(*[c for c, _ in order])
-                  .sample(False, fraction, seed).collect()]
-    keys = sorted(sample, key=functools.cmp_to_key(lambda a, b: _compare(order, a, b)))
-    picks: list[Sequence[Any]] = []
-    for j in range(1, ranges):
-        cand = keys[j * len(keys) // ranges] if keys else None
-        if cand is not None and (not picks or _compare(order, picks[-1], cand) < 0):
-            picks.append(cand)
-    return picks
-
-
-def range_count(n: int, rows_per_range: int, max_ranges: int) -> int:
-    """Number of key ranges for n rows: about n / rows_per_range, at least 1, at most max_ranges."""
-    return max(1, min(max_ranges, math.ceil(n / max(1, rows_per_range))))
+def _with_rank(df: DataFrame, name: str, order: OrderSpec, ranges: int) -> DataFrame:
+    sort = _sort_exprs(order)
+    placed = stage(df.repartitionByRange(ranges, *sort).sortWithinPartitions(*sort)
+                   .withColumn("__id", F.monotonically_increasing_id())
+                   .withColumns({"__range": F.shiftright("__id", _PLACE_BITS),
+                                 "__place": F.col("__id").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))})
+                   .drop("__id"))
+    earlier = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("__range").agg(F.count("*").alias("__rows"))
+              .select("__range", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__start")))
+    # One row per range, so the broadcast holds a few numbers per million rows.
+    return (placed.join(F.broadcast(starts), "__range")
+            .withColumn(name, F.col("__start") + F.col("__place") + 1)
+            .drop("__range", "__place", "__start"))
 
 
 def add_global_ranks(df: DataFrame, orders: dict[str, OrderSpec], *,
                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-                     max_ranges: int = DEFAULT_MAX_RANGES, seed: int = 17,
                      keep_ranks_up_to: int | Callable[[int], int] | None = None,
                      ) -> tuple[DataFrame, int]:
     """Add one 1-based rank column per entry of ``orders``; returns (frame, n).
 
     Each order must be total (end in a unique key) so ranks are exact and
-    repeatable.  With ``keep_ranks_up_to`` (one order only), rows ranked
-    beyond it are dropped before the final sort; it may be a function of the
-    row count n.
+    repeatable.  ``keep_ranks_up_to`` drops rows ranked beyond it; it may be a
+    function of the row count n.
     """
-    staged = stage(df)
-    n = staged.count()
+    ranked = stage(df)
+    n = ranked.count()
     if callable(keep_ranks_up_to):
         keep_ranks_up_to = keep_ranks_up_to(n)
-    ranges = range_count(n, rows_per_range, max_ranges)
-    sample = None
-    if ranges > 1:
-        cols = sorted({c for spec in orders.values() for c, _ in spec})
-        fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / n)
-        sample_rows = staged.select(*cols).sample(False, fraction, seed).collect()
-        sample = {c: [r[c] for r in sample_rows] for c in cols}
-    range_cols: dict[str, Column] = {}
-    for name, spec in orders.items():
-        spec_sample = None
-        if sample is not None:
-            spec_sample = list(zip(*[sample[c] for c, _ in spec]))
-        bounds = _bounds(staged, spec, n, ranges, seed, spec_sample)
-        range_cols[f"__range_{name}"] = _range_id(spec, bounds, 0, len(bounds))
-    with_ranges = staged.withColumns(range_cols)
-    counts: dict[str, dict[int, int]] = {name: {} for name in orders}
-    if n > 0 and ranges == 1:
-        counts = {name: {0: n} for name in orders}
-    elif n > 0:
-        tagged = with_ranges.select(F.explode(F.array(*[
-            F.struct(F.lit(name).alias("spec"), F.col(f"__range_{name}").alias("range_id"))
-            for name in orders])).alias("t")).select("t.spec", "t.range_id")
-        for row in tagged.groupBy("spec", "range_id").count().collect():
-            counts[row["spec"]][row["range_id"]] = row["count"]
-    out = with_ranges
-    for name, spec in orders.items():
-        rc = f"__range_{name}"
-        size = max(counts[name], default=-1) + 1
-        offsets, running = [], 0
-        for rid in range(size):
-            offsets.append(running)
-            running += counts[name].get(rid, 0)
+    for name, order in orders.items():
+        ranked = _with_rank(ranked, name, order, max(1, math.ceil(n / rows_per_range)))
         if keep_ranks_up_to is not None:
-            needed = [rid for rid in range(size) if offsets[rid] < keep_ranks_up_to]
-            out = out.filter(F.col(rc) <= F.lit(max(needed, default=-1)))
-        offset = (F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
-                               F.col(rc) + 1) if offsets else F.lit(0).cast("bigint"))
-        w = Window.partitionBy(rc).orderBy(*_sort_exprs(spec))
-        out = out.withColumn(name, offset + F.row_number().over(w))
-        if keep_ranks_up_to is not None:
-            out = out.filter(F.col(name) <= keep_ranks_up_to)
-    return out.drop(*range_cols.keys()), n
+            ranked = ranked.filter(F.col(name) <= keep_ranks_up_to)
+    return ranked, n
 
 
 def global_rank(df: DataFrame, order: OrderSpec, rank_col: str = "rank", **kwargs) -> DataFrame:

@@ -21,18 +21,15 @@ def headline_kpis(t: ShopTables, collapse_payments: bool = False) -> DataFrame:
     """Total cash net revenue of completed orders, total gross profit and
     margin over sales lines, the share of completed orders with a return,
     and the unweighted mean month-1 retention over cohorts."""
-    rollup = order_cash_rollup(t, collapse_payments)
     completed = F.col("status") == COMPLETED
-    net = rollup.agg(F.sum(F.when(completed, F.col("view_net"))).alias("net"))
+    cash = order_cash_rollup(t, collapse_payments).filter(completed).agg(
+        F.sum("view_net").alias("net"), F.count_if(F.col("returns") > 0).alias("returned"),
+        F.count("*").alias("completed"))
     profit = category_profit(t).agg(F.sum("gross_profit").alias("profit"),
                                     F.sum("revenue").alias("revenue"))
-    returned = rollup.filter(completed).agg(
-        F.count_if(F.col("returns") > 0).alias("returned"), F.count("*").alias("completed"))
     retention = (cohort_retention(t).filter(F.col("month_index") == 1)
                  .agg(F.sum("retention_pct").alias("ret_sum"), F.count("*").alias("ret_n")))
-    row = one_row([net.select("net"), profit.select("profit"), profit.select("revenue"),
-                   returned.select("returned"), returned.select("completed"),
-                   retention.select("ret_sum"), retention.select("ret_n")])
+    row = one_row([cash, profit, retention])
     return row.select(
         F.coalesce(F.col("net"), F.lit(Decimal("0.00"))).cast("decimal(38,2)")
         .alias("total_net_revenue"),
