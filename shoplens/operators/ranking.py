@@ -33,6 +33,9 @@ def _sort_exprs(order: OrderSpec) -> list[Column]:
 
 def _with_rank(df: DataFrame, name: str, order: OrderSpec, ranges: int) -> DataFrame:
     sort = _sort_exprs(order)
+    if ranges == 1:
+        return (df.repartitionByRange(1, *sort).sortWithinPartitions(*sort)
+                .withColumn(name, F.monotonically_increasing_id() + 1))
     placed = stage(df.repartitionByRange(ranges, *sort).sortWithinPartitions(*sort)
                    .withColumn("__id", F.monotonically_increasing_id())
                    .withColumns({"__range": F.shiftright("__id", _PLACE_BITS),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.quality import validate_constraints
 from shoplens.schema import PRIMARY_KEYS, SCHEMAS, TABLE_ORDER
-from shoplens.session import use_shop_calendar
+from shoplens.session import stage, use_shop_calendar
 from shoplens.sources.csv import read_csv, write_csv
 from shoplens.sources.store import publish_snapshot, read_current_shop, work_folder
 from shoplens.sources.tables import ShopTables, read_table, shop_from_frames
@@ -34,7 +34,23 @@ def load_shop_dataset(spark: SparkSession, source: str, target: str) -> tuple[Da
     Returns the per-table load report (rows read, violations, id high-water
     mark, loaded) and the published snapshot folder (None when rejected).
     """
-    t = open_inputs(spark, source)
+    return _publish_when_valid(spark, open_inputs(spark, source), target)
+
+
+def load_csv_dataset(spark: SparkSession, source: str, target: str,
+                     multi_line: bool = False) -> tuple[DataFrame, str | None]:
+    """As :func:`load_shop_dataset`, from headered CSV exports in one folder
+    per table under ``source`` (see :func:`export_csv`).
+
+    All eight must exist before any is read, and every row is parsed before
+    anything is published: one malformed row fails the whole load."""
+    use_shop_calendar(spark)
+    exports = {name: read_csv(spark, name, os.path.join(source, name), multi_line) for name in TABLE_ORDER}
+    parsed = {name: stage(df) for name, df in exports.items()}
+    return _publish_when_valid(spark, shop_from_frames(parsed), target)
+
+
+def _publish_when_valid(spark: SparkSession, t: ShopTables, target: str) -> tuple[DataFrame, str | None]:
     violations = (validate_constraints(t).groupBy("table_name")
                   .agg(F.sum("violations").cast("bigint").alias("violations")))
     stats = reduce(DataFrame.unionByName, [

@@ -10,7 +10,7 @@ import pytest
 from shoplens.operators import customers, quality, revenue, sales, summary
 from shoplens.operators.customers import rfm_scores, rfm_segment_summary
 
-from shop_builder import golden
+from shop_builder import T0, d, golden, golden_rows
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +110,31 @@ def test_quality_counts_are_zero_on_clean_shop(shop):
     bad = [x for x in quality.validate_constraints(shop).collect()
            if x["violations"] and not x["rule"].startswith("not_null:provider")]
     assert bad == []
+
+
+def test_each_rule_counts_its_distinct_rows(spark):
+    rows = golden_rows()
+    no_units = (8, 1, 1, 0, d("-1.00"), d("0.00"), T0)
+    dirty = golden(
+        spark,
+        customers=rows["customers"] + [(5, "Customer 5", "c2@example.test", "Springfield", T0, T0)],
+        products=rows["products"] + [(4, 77, "SKU-1", "Lamp", d("1.00"), d("2.00"), True, T0, T0)],
+        order_items=rows["order_items"] + [no_units, no_units, (7, 999, 3, 1, d("20.00"), d("30.00"), T0)],
+        payments=rows["payments"] + [(6, 1, None, "captured", d("1.00"), T0, "TXN-0000000006", T0)],
+        order_returns=rows["order_returns"] + [(2, 4, "lost", T0, "Late", d("1.00"), T0),
+                                               (3, 1, "refunded", T0, "Late", d("1.00"), T0)])
+    got = {(r["table_name"], r["rule"]): r["violations"] for r in quality.validate_constraints(dirty).collect()}
+    assert {k: n for k, n in got.items() if n and k[1] != "not_null:provider_txn_id"} == {
+        ("customers", "unique:email"): 2,
+        ("products", "unique:sku"): 2,
+        ("products", "foreign_key:category_id"): 1,
+        ("order_items", "range:quantity"): 1,
+        ("order_items", "range:unit_price"): 1,
+        ("order_items", "line_discount"): 1,
+        ("order_items", "primary_key"): 2,
+        ("order_items", "foreign_key:order_id"): 1,
+        ("payments", "not_null:method"): 1,
+        ("order_returns", "enum:status"): 1,
+        ("order_returns", "unique:order_id"): 2,
+        ("order_returns", "returns_completed"): 1,
+    }

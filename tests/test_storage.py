@@ -93,6 +93,24 @@ def test_load_publishes_only_clean_data(spark, scratch):
     assert current_snapshot(spark, os.path.join(scratch, "out2")) is None
 
 
+def test_csv_exports_load_whole_or_not_at_all(spark, scratch):
+    shop, source = golden(spark), os.path.join(scratch, "csv")
+    for name, df in shop.as_dict().items():
+        write_csv(df, name, os.path.join(source, name))
+    target = os.path.join(scratch, "loaded")
+    _, snap = loading.load_csv_dataset(spark, source, target)
+    assert snap is not None
+    stored = read_current_shop(spark, target).as_dict()
+    for name, df in shop.as_dict().items():
+        assert sorted(map(repr, stored[name].collect())) == sorted(map(repr, df.collect()))
+    # a line made up for the test, deliberately broken: its quantity is not a number
+    with open(os.path.join(source, "return_items", "late.csv"), "w", encoding="utf-8") as fh:
+        fh.write("return_item_id,return_id,order_item_id,quantity,refund_amount\n2,1,1,many,1.00\n")
+    with pytest.raises(Exception):
+        loading.load_csv_dataset(spark, source, os.path.join(scratch, "refused"))
+    assert current_snapshot(spark, os.path.join(scratch, "refused")) is None
+
+
 def test_load_fails_before_reading_when_a_table_is_missing(spark, scratch):
     for name, df in golden(spark).as_dict().items():
         if name != "return_items":
