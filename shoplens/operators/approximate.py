@@ -35,7 +35,7 @@ def approx_monthly_active_customers(t: ShopTables, rsd: float = DISTINCT_RSD) ->
 def approx_order_value_quantiles(t: ShopTables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per month: approximate median, 90th and 99th percentile of the order
     total of distinct completed orders, and the exact order count."""
-    orders = (t.orders_once().filter(F.col("status") == COMPLETED)
+    orders = (t.completed_orders("order_date", "order_total")
               .select(month_start("order_date").alias("month"), "order_total"))
     q = F.percentile_approx("order_total", [0.5, 0.9, 0.99], accuracy)
     agg = orders.groupBy("month").agg(F.count("*").alias("orders"), q.alias("q"))

@@ -129,7 +129,7 @@ def customer_first_cohort(t: ShopTables) -> DataFrame:
     """Per customer with a completed order: the first one (earliest, ties to
     the smaller id), its time, month cohort and channel, and the count of
     distinct completed orders."""
-    orders = t.orders_once().filter(F.col("status") == COMPLETED)
+    orders = t.completed_orders("customer_id", "order_date", "channel")
     first = F.min(F.struct("order_date", "order_id", "channel")).alias("first")
     agg = orders.groupBy("customer_id").agg(first, F.count("*").alias("completed_orders"))
     return agg.select(
@@ -203,18 +203,19 @@ def repeat_purchase_interval(t: ShopTables) -> DataFrame:
     second completed order, the exact mean whole UTC days between first and
     second order (one place), and the shares returning within 30 and 90 days.
 
-    The first and the second order of a customer (by time, ties to the
-    smaller order id) are two per-customer minimums: a busy customer's orders
-    merge in partial aggregation instead of meeting in one window.
+    Orders rank by time, ties to the smaller order id.  Every task keeps only
+    its two earliest orders of a customer before the shuffle.  Orders without
+    a customer count as one customer who never returns.
     """
-    orders = (t.orders_once().filter(F.col("status") == COMPLETED)
-              .select("customer_id", F.struct("order_date", "order_id").alias("o")))
-    first = orders.groupBy("customer_id").agg(F.min("o").alias("first"))
-    second = (orders.join(first, "customer_id", "inner").filter(F.col("o") > F.col("first"))
-              .groupBy("customer_id").agg(F.min("o").alias("second")))
-    both = first.join(second, "customer_id", "left").select(
-        month_start("first.order_date").alias("cohort_month"),
-        F.datediff(F.to_date("second.order_date"), F.to_date("first.order_date")).alias("days"))
+    by_time = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
+    earliest = (t.completed_orders("customer_id", "order_date")
+                .withColumn("place", F.row_number().over(by_time)).filter(F.col("place") <= 2))
+    returned = (F.col("place") == 2) & F.col("customer_id").isNotNull()
+    both = earliest.groupBy("customer_id").agg(
+        F.min(F.when(F.col("place") == 1, F.col("order_date"))).alias("first"),
+        F.min(F.when(returned, F.col("order_date"))).alias("second")).select(
+        month_start("first").alias("cohort_month"),
+        F.datediff(F.to_date("second"), F.to_date("first")).alias("days"))
     agg = both.groupBy("cohort_month").agg(
         F.count("*").alias("customers"), F.count("days").alias("repeat_customers"),
         F.sum("days").alias("total_days"),

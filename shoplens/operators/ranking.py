@@ -93,8 +93,7 @@ def ntile_of_rank(rank: Column, n: int, k: int) -> Column:
 def order_value_quintiles(t, k: int = 5, **kwargs) -> DataFrame:
     """Every distinct completed order with its exact rank by order total
     (descending, ties by smaller id) and its quintile of that ranking."""
-    orders = (t.orders_once().filter(F.col("status") == "completed")
-              .select("order_id", "order_total"))
+    orders = t.completed_orders("order_total")
     ranked, n = add_global_ranks(
         orders, {"order_rank": [("order_total", False), ("order_id", True)]}, **kwargs)
     return ranked.select("order_id", "order_total",

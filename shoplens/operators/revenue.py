@@ -47,7 +47,7 @@ def order_net_revenue(t: ShopTables) -> DataFrame:
     Every order appears, whatever its status; a missing payment or return
     counts 0.  Payments and returns of unknown orders are ignored.
     """
-    orders = t.orders_once().select("order_id", "customer_id", "order_date", "channel", "status")
+    orders = t.shop_orders.select("order_id", "customer_id", "order_date", "channel", "status").distinct()
     pays = good_payments(t).select("order_id", "paid_amount")
     rets = returns_by_order(t).select("order_id", "refund_amount")
     paid = F.coalesce(F.col("paid_amount"), zero_money())
@@ -59,17 +59,20 @@ def order_net_revenue(t: ShopTables) -> DataFrame:
                     (paid - refund).cast("decimal(15,2)").alias("net_revenue")))
 
 
+ROLLUP_COLUMNS = ["order_id", "customer_id", "order_date", "status", "channel", "shipping_fee"]
+
+
 def order_cash_rollup(t: ShopTables, collapse_payments: bool = False) -> DataFrame:
     """One row per distinct order with its good payments and returns summed.
 
-    Columns: the order's own columns, ``good_payments`` and ``paid_total``,
+    Columns: ROLLUP_COLUMNS of the order, ``good_payments`` and ``paid_total``,
     ``returns`` and ``refund_total`` (0 when absent), ``view_rows`` (its row
     count in the revenue view) and ``view_net`` (the sum of its view rows'
     net revenue).  With ``collapse_payments`` every order counts as one row
     whose net revenue is all good payments less all refunds, instead of one
     row per (good payment, return) pair.
     """
-    orders = t.orders_once()
+    orders = t.shop_orders.select(*ROLLUP_COLUMNS).distinct()
     pays = (good_payments(t).groupBy("order_id")
             .agg(F.count("*").alias("good_payments"), F.sum("paid_amount").alias("paid_total")))
     rets = (returns_by_order(t).groupBy("order_id")

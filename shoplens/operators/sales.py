@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import exact_quotient, month_start, pct
-from shoplens.operators.joins import join_lookup, small_side
 from shoplens.schema import COMPLETED, MONEY
 from shoplens.sources.tables import ShopTables, distinct_by_key
 
@@ -49,14 +48,12 @@ def completed_lines(t: ShopTables, with_order_date: bool = False) -> DataFrame:
     lines = distinct_lines(t)
     if not with_order_date:
         return lines.join(completed_order_ids(t), "order_id", "left_semi")
-    orders = (t.orders_once().filter(F.col("status") == COMPLETED)
-              .select("order_id", "order_date"))
-    return lines.join(orders, "order_id", "inner")
+    return lines.join(t.completed_orders("order_date"), "order_id", "inner")
 
 
 def product_catalogue(t: ShopTables) -> DataFrame:
     """Products whose category exists, with the category name."""
-    cats = small_side(t.categories.select("category_id", "category_name"))
+    cats = t.categories.select("category_id", "category_name")
     return (t.products.select("product_id", "category_id", "product_name", "unit_cost")
             .join(cats, "category_id", "inner"))
 
@@ -211,7 +208,7 @@ def product_return_rate(t: ShopTables) -> DataFrame:
               .groupBy("product_id")
               .agg(F.count("*").alias("completed_orders"),
                    F.count_if(F.col("was_returned").isNotNull()).alias("returned_orders")))
-    cats = small_side(t.categories.select("category_id", "category_name"))
+    cats = t.categories.select("category_id", "category_name")
     named = t.products.select("product_id", "sku", "category_id").join(cats, "category_id", "left")
     return (counts.join(named, "product_id", "left")
             .select("product_id", "sku", "category_name",
@@ -225,16 +222,14 @@ def category_lookup(t: ShopTables) -> DataFrame:
     return product_catalogue(t).select("product_id", "category_name")
 
 
-def with_category(t: ShopTables, df: DataFrame, **options) -> DataFrame:
+def with_category(t: ShopTables, df: DataFrame) -> DataFrame:
     """Rows of ``df`` (with a ``product_id``) whose product and category
     exist, with the category name.
 
-    The join is at line level, so the lookup is broadcast when proven small
-    and otherwise hot products are split off (:func:`join_lookup`): a product
-    on a third of all lines never lands in one shuffle partition.
+    The join is at line level: adaptive execution broadcasts the lookup when
+    its real size allows, and otherwise splits the partition of a hot product.
     """
-    options.setdefault("hot_source", t.order_items.select("product_id"))
-    return join_lookup(df, category_lookup(t), "product_id", "inner", **options)
+    return df.join(category_lookup(t), "product_id", "inner")
 
 
 def sales_line_categories(t: ShopTables) -> DataFrame:

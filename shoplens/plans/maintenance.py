@@ -154,7 +154,10 @@ def upsert_monthly_kpis(stored: DataFrame, t: ShopTables, batch_orders: DataFram
     touched = (batch_orders.select(month_start("order_date").alias("month")).distinct())
     in_touched = (t.shop_orders.withColumn("month", month_start("order_date"))
                   .join(F.broadcast(touched), "month", "left_semi").drop("month"))
-    fresh = monthly_kpis_from_rollup(order_cash_rollup(t.with_tables(shop_orders=in_touched)))
+    ids = in_touched.select("order_id")
+    part = t.with_tables(shop_orders=in_touched, payments=t.payments.join(ids, "order_id", "left_semi"),
+                         order_returns=t.order_returns.join(ids, "order_id", "left_semi"))
+    fresh = monthly_kpis_from_rollup(order_cash_rollup(part))
     kept = stored.join(F.broadcast(touched), "month", "left_anti")
     return kept.unionByName(fresh)
 

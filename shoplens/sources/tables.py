@@ -14,8 +14,9 @@ import os
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.schema import SCHEMAS, TABLE_ORDER
+from shoplens.schema import COMPLETED, SCHEMAS, TABLE_ORDER
 from shoplens.session import use_shop_calendar
 
 
@@ -54,6 +55,11 @@ class ShopTables:
     def orders_once(self) -> DataFrame:
         return self.shop_orders.dropDuplicates(["order_id"])
 
+    def completed_orders(self, *columns: str) -> DataFrame:
+        """These columns of the distinct completed orders, ``order_id`` first."""
+        return (self.shop_orders.filter(F.col("status") == COMPLETED)
+                .select("order_id", *columns).distinct())
+
     def lines_once(self) -> DataFrame:
         return self.order_items.dropDuplicates(["order_item_id"])
 

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.joins import small_side
 from shoplens.schema import SCHEMAS
 from shoplens.session import use_shop_calendar
 
@@ -71,7 +70,7 @@ def new_log_rows(spark: SparkSession, batch: DataFrame, log_path: str, key: str)
     stored = try_read(spark, log_path)
     if stored is None:
         return rows
-    months = small_side(rows.select(ARRIVAL_MONTH).distinct())
+    months = rows.select(ARRIVAL_MONTH).distinct()
     seen = stored.join(months, ARRIVAL_MONTH, "left_semi").select(key)
     return rows.join(seen, key, "left_anti")
 

@@ -4,8 +4,9 @@ table into one task, and filters and projections reach the Parquet scan."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from shoplens.operators import customers, ranking
+from shoplens.operators import customers, ranking, sales
 from shoplens.plans import jobs
 from shoplens.sources.tables import read_shop
 
@@ -15,13 +16,14 @@ def _plan(df) -> str:
 
 
 def _funnels_rows(plan: str) -> bool:
-    """True when rows (not one partial aggregate per task) move into a
-    single partition."""
+    """True when rows (not one partial aggregate per task, or the count of
+    one range of ranked rows) move into a single partition."""
     lines = plan.splitlines()
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             below = lines[i + 1] if i + 1 < len(lines) else ""
-            if "HashAggregate(keys=[]" not in below or "partial_" not in below:
+            range_count = "HashAggregate(keys=[__range#" in below and "functions=[count(1)]" in below
+            if not range_count and ("HashAggregate(keys=[]" not in below or "partial_" not in below):
                 return True
     return False
 
@@ -66,32 +68,32 @@ def test_dedupe_merges_copies_before_the_shuffle(spark, data_dir):
     assert "REPARTITION_BY_COL" not in plan
 
 
-def test_hot_keys_are_split_off_when_the_lookup_is_large(spark):
-    from pyspark.sql import functions as F
-
-    from shoplens.operators.joins import hot_keys, join_lookup
-
-    # a third of the rows carry key 3
-    big = spark.range(0, 30000).select((F.when(F.col("id") % 3 == 0, F.lit(3))
-                                        .otherwise(F.col("id") % 1000 + 10)).alias("k"),
-                                       F.col("id").alias("row"))
-    lookup = spark.range(0, 2000).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
-    assert hot_keys(big, "k") == [3]
-    split = join_lookup(big, lookup, "k", max_rows=100)
-    plain = big.join(lookup, "k")
-    assert split.count() == plain.count() == 30000
-    assert split.exceptAll(plain).count() == 0
-    left = join_lookup(big.union(spark.createDataFrame([(None, -1)], "k long, row long")),
-                       lookup, "k", how="left", max_rows=100)
-    assert left.count() == 30001
-
-
-def test_category_join_split_path_matches_broadcast(spark, data_dir):
-    from shoplens.operators.sales import completed_lines, with_category
-
+def test_a_hot_product_is_split_in_the_category_join(spark, data_dir):
+    # a third of the lines carry one product; sizes are set so low that its partition counts as skewed
     t = read_shop(spark, f"{data_dir}/sf0.01")
-    lines = completed_lines(t).select("order_item_id", "product_id")
-    split = with_category(t, lines, max_rows=10)
-    broadcast = with_category(t, lines)
-    assert "Union" in _plan(split)
-    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, broadcast.collect()))
+    hot = t.products.join(t.categories, "category_id", "left_semi").agg(F.min("product_id")).first()[0]
+    lines = t.order_items.select("order_item_id", F.when(F.col("order_item_id") % 3 == 0, F.lit(hot))
+                                 .otherwise(F.col("product_id")).alias("product_id"))
+    names = {r["product_id"]: r["category_name"] for r in sales.category_lookup(t).collect()}
+    expected = sorted((r["order_item_id"], r["product_id"], names[r["product_id"]])
+                      for r in lines.collect() if r["product_id"] in names)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = sales.with_category(t, lines.repartition(8))
+        got = sorted((r["order_item_id"], r["product_id"], r["category_name"]) for r in joined.collect())
+        assert "skew=true" in _plan(joined)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert got == expected
+
+
+def test_repeat_purchases_keep_two_orders_before_the_shuffle(spark, data_dir):
+    plan = _plan(jobs.repeat_purchase_interval(spark, f"{data_dir}/sf0.01"))
+    assert "WindowGroupLimit" in plan and "SortMergeJoin" not in plan
