@@ -14,6 +14,9 @@ from shoplens.session import stage
 
 # A candidate is an unbroken run of key characters that holds a digit.
 CANDIDATE = r"(?=[A-Za-z0-9+/_\-]*[0-9])[A-Za-z0-9+/_\-]{12,}"
+SPACE = r"\x20\x09-\x0D"
+# Characters on either side of a candidate that are looked at.
+NEAR = 100
 CREDENTIAL_WORD = r"(?i)(pass(word|wd|phrase)?|pwd|secret|token|api[_\-]?key|access[_\-]?key|credential|auth)"
 TEST_PATH = r"(?i)(test|example|sample|fixture|mock|doc)"
 # Prefixes and lengths of keys that issuers mark as such.
@@ -27,22 +30,37 @@ FEATURES = ("length", "digit_share", "upper_share", "transition_share", "diction
 
 def find_candidates(docs: DataFrame, text_col: str = "text", path_col: str = "source") -> DataFrame:
     """One row per candidate: the columns of ``docs`` except the text and
-    clashing names, then position (index of its word), candidate, before (the
-    two words in front), word and after.  Null and empty texts have none."""
-    # Most texts hold no candidate: they are passed over before words are split.
-    some = docs.filter(F.col(text_col).rlike(CANDIDATE))
-    words = F.split(F.col(text_col), r"[\x20\x09-\x0D]+")
-
-    def around(w: Column, i: Column) -> Column:
-        at = lambda k: F.coalesce(F.get("_words", i + k), F.lit(""))
-        return F.struct(i.cast("long").alias("position"), F.regexp_extract(w, f"({CANDIDATE})", 1).alias("candidate"),
-                        F.concat_ws(" ", at(-2), at(-1)).alias("before"), w.alias("word"), at(1).alias("after"))
+    clashing names, then position (of its first character in the text, from
+    0), candidate, before (up to two words and the front of its own word),
+    word and after (the next word).  Null and empty texts have none.
+
+    Words count as far as they lie within ``NEAR`` characters, so a long line
+    without spaces is not repeated for each of its candidates."""
+    # The text is cut into matches and the gaps around them, each held once.
+    cut = docs.filter(F.col(text_col).rlike(CANDIDATE)).withColumns({
+        "_found": F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)),
+        "_gaps": F.split(text_col, CANDIDATE, -1)})
+    ends = F.aggregate(
+        F.zip_with("_found", F.slice("_gaps", 1, F.size("_found")), lambda c, gap: (F.length(c) + F.length(gap)).cast("long")),
+        F.array(F.lit(0).cast("long")), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+
+    def around(c: Column, i: Column) -> Column:
+        part = lambda name, k: F.coalesce(F.get(name, i + k), F.lit(""))
+        lead = F.concat(part("_gaps", -1), part("_found", -1), part("_gaps", 0))
+        tail = F.concat(part("_gaps", 1), part("_found", 1), part("_gaps", 2))
+        return F.struct((F.get("_ends", i + 1) - F.length(c)).alias("position"), c.alias("candidate"),
+                        F.right(lead, F.lit(NEAR)).alias("lead"), F.left(tail, F.lit(NEAR)).alias("tail"))
 
     names = ("position", "candidate", "before", "word", "after")
     rest = [c for c in docs.columns if c not in (text_col, *names)]
-    found = F.filter(F.transform("_words", around), lambda x: x["candidate"] != "")
-    return (some.withColumn("_words", words).select(*rest, F.explode(found).alias("_found"))
-            .select(*rest, "_found.*").withColumn("_path", F.col(path_col).cast("string")))
+    lead, tail = F.col("_at.lead"), F.col("_at.tail")
+    return (cut.withColumn("_ends", ends).select(*rest, F.explode(F.transform("_found", around)).alias("_at"))
+            .select(*rest, "_at.position", "_at.candidate",
+                    F.regexp_extract(lead, f"(?:[^{SPACE}]+[{SPACE}]+){{0,2}}[^{SPACE}]*$", 0).alias("before"),
+                    F.concat(F.regexp_extract(lead, f"[^{SPACE}]*$", 0), "_at.candidate",
+                             F.regexp_extract(tail, f"^[^{SPACE}]*", 0)).alias("word"),
+                    F.regexp_extract(tail, f"^[^{SPACE}]*[{SPACE}]+([^{SPACE}]+)", 1).alias("after"))
+            .withColumn("_path", F.col(path_col).cast("string")))
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -51,7 +69,8 @@ def with_features(findings: DataFrame) -> DataFrame:
     left = F.length(F.regexp_replace(F.lower(c), "|".join(sorted(
         {w for w in STOP_WORDS if len(w) > 2 and w.isascii()}, key=lambda w: (-len(w), w))), ""))
     steps = F.regexp_count(c, F.lit(r"(?<=[0-9])(?=[^0-9])|(?<=[^0-9])(?=[0-9])|(?<=[a-z])(?=[A-Z])"))
-    lead = F.concat_ws(" ", "before", F.call_function("substring_index", F.col("word"), c, F.lit(1)))
+    # A name in an earlier field of the same line belongs to that field's value.
+    lead = F.regexp_replace("before", r"(?s)^.*[,;&{]", "")
     return findings.withColumns({
         "length": n, "digit_share": F.regexp_count(c, F.lit("[0-9]")) / n,
         "upper_share": F.regexp_count(c, F.lit("[A-Z]")) / n, "transition_share": steps / n,
