@@ -10,7 +10,6 @@ from shoplens.session import stage
 
 BOILERPLATE_RATIO = 0.02
 MIN_PAGES = 5
-MAX_PAGE_SHARE = 0.5
 BROADCAST_LINES = 250_000
 
 
@@ -27,15 +26,15 @@ def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str =
     """Lines found on more than ``ratio`` of a site's pages and on at least
     ``min_pages`` of them: columns site, line (hash), pages, site_pages.
 
-    Equal texts count as one page, so copies of a page do not turn its
-    content into boilerplate.  Lines are compared without outer spaces;
-    lines without a word are never boilerplate.
+    Texts with the same set of lines count as one page, so copies of a page
+    do not turn its content into boilerplate.  Lines are compared without
+    outer spaces; lines without a word are never boilerplate.
     """
-    pages = docs.select(F.col(site_col).cast("string").alias("site"),
-                        F.xxhash64(text_col).alias("page"), F.col(text_col).alias("text"))
-    keys = F.array_distinct(F.transform(F.filter(
-        _lines(F.col("text")), lambda x: x.rlike(WORD_PATTERN)), _line_key))
-    counts = (pages.select("site", "page", F.explode(keys).alias("line"))
+    keys = F.array_sort(F.array_distinct(F.transform(F.filter(
+        _lines(F.col(text_col)), lambda x: x.rlike(WORD_PATTERN)), _line_key)))
+    pages = (docs.select(F.col(site_col).cast("string").alias("site"), keys.alias("lines"))
+             .withColumn("page", F.xxhash64("lines")))
+    counts = (pages.select("site", "page", F.explode("lines").alias("line"))
               .groupBy("site", "line").agg(F.count_distinct("page").alias("pages"))
               .filter(F.col("pages") >= min_pages))
     totals = pages.groupBy("site").agg(F.count_distinct("page").alias("site_pages"))
@@ -44,16 +43,12 @@ def boilerplate_lines(docs: DataFrame, site_col: str = "source", text_col: str =
 
 
 def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str = "text",
-                     ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES,
-                     max_page_share: float = MAX_PAGE_SHARE) -> DataFrame:
+                     ratio: float = BOILERPLATE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Every row of ``docs`` with the boilerplate lines of its site taken out of
     the text, and ``dropped_lines`` (long) saying how many; an input column of
     that name is replaced.
 
-    A page whose lines are boilerplate for more than ``max_page_share`` of
-    its characters is no page around a template but a copy of others: it
-    stays whole for a document-level check to decide about.  Null texts stay
-    null; rows without a site form one site.
+    Null texts stay null; rows without a site form one site.
 
     A site has at most (lines per page / ratio) such lines, so one array per
     site holds them.  The arrays are broadcast while they hold at most
@@ -74,9 +69,7 @@ def drop_boilerplate(docs: DataFrame, site_col: str = "source", text_col: str =
 
     cleaned = F.when(F.col(text_col).isNotNull() & F.col("_boilerplate").isNotNull(),
                      F.transform(F.array("_boilerplate"), clean)[0])
-    page = F.length(text_col)
-    use = (F.col("_clean.dropped") > 0) & (page - F.length("_clean.text") <= max_page_share * page)
     return (joined.withColumn("_clean", cleaned)
-            .withColumn("dropped_lines", F.when(use, F.col("_clean.dropped")).otherwise(F.lit(0).cast("long")))
-            .withColumn(text_col, F.when(use, F.col("_clean.text")).otherwise(F.col(text_col)))
+            .withColumn("dropped_lines", F.coalesce("_clean.dropped", F.lit(0).cast("long")))
+            .withColumn(text_col, F.coalesce("_clean.text", text_col))
             .drop("_site", "_boilerplate", "_clean"))
