@@ -1,8 +1,9 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
 Terms are words and word beginnings, so unseen forms of a known stem still
-match.  Only terms that mark toxic examples enter the vectors: in a long text
-a single insult would otherwise drown in ordinary words.
+match.  Every word of the examples is a dimension.  Terms that mark toxic
+examples hold a fixed share of a vector: in a long text a single insult would
+otherwise drown in ordinary words.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ NEIGHBOURS = 15
 MIN_TEXTS = 3
 MIN_LIFT = 10.0
 PREFIX_BYTES = (4, 5, 6, 7, 8)
-EXAMPLES_PER_BLOCK = 64
+MARKING_SHARE = 0.9
+VOTE_POWER = 2
+COMMON_TERMS = 512
+TEXTS_PER_BLOCK = 128
 
 # Letters: ASCII letters and every byte of a character beyond ASCII.
 _LETTER = np.array([chr(b).isascii() and chr(b).isalpha() or b > 127 for b in range(256)])
@@ -61,55 +65,63 @@ def _term_counts(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class ExampleIndex:
-    """Labelled examples as an inverted index in blocks of examples.
+    """Labelled examples as an inverted index.
 
-    ``terms`` (sorted) and ``idf`` name the dimensions.  Posting lists are
-    ordered by term, then example; ``block_max`` has the largest weight of a
-    term within each block of examples, which bounds every score in it."""
+    ``terms`` (sorted), ``idf`` and ``marking`` describe the dimensions.
+    Posting lists are ordered by term, then example.  Long lists are also
+    kept as rows of ``common``, and ``common_row`` has a term's row or -1."""
 
     terms: np.ndarray
     idf: np.ndarray
+    marking: np.ndarray
     begins: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
-    block_max: np.ndarray
+    common: np.ndarray
+    common_row: np.ndarray
     toxic: np.ndarray
     names: np.ndarray
     base_rate: float
     clean_weight: float
     calibration: np.ndarray
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The exact ``k`` most similar examples, skipping blocks whose bound
-        is below the k-th similarity found; ties go to the earlier example."""
-        bounds = weights @ self.block_max[terms]
-        best, score = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(score) == k and bounds[block] < score[-1]:
-                break
-            low = block * EXAMPLES_PER_BLOCK
-            sums = np.zeros(EXAMPLES_PER_BLOCK)
-            for t, w in zip(terms, weights):
-                a, b = self.begins[t], self.begins[t + 1]
-                a, b = a + np.searchsorted(self.examples[a:b], [low, low + EXAMPLES_PER_BLOCK])
-                sums[self.examples[a:b] - low] += w * self.weights[a:b]
-            if low <= but < low + EXAMPLES_PER_BLOCK:
-                sums[but - low] = 0
-            hit = np.flatnonzero(sums > 0)
-            best, score = np.append(best, hit + low), np.append(score, sums[hit])
-            order = np.lexsort((best, -score))[:k]
-            best, score = best[order], score[order]
-        return best, score
+    def search(self, at: np.ndarray, weight: np.ndarray, begins: np.ndarray, k: int, but: np.ndarray | None = None):
+        """For each text its exact ``k`` most similar examples and their
+        similarities, without example ``but``; ties go to the earlier example."""
+        for low in range(0, len(begins) - 1, TEXTS_PER_BLOCK):
+            bounds = begins[low:low + TEXTS_PER_BLOCK + 1]
+            terms, weights = at[bounds[0]:bounds[-1]], weight[bounds[0]:bounds[-1]]
+            text, row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)), self.common_row[terms]
+            block = np.zeros((len(bounds) - 1, len(self.common)), np.float32)
+            block[text[row >= 0], row[row >= 0]] = weights[row >= 0]
+            for i, sums in enumerate(block @ self.common):
+                rare = np.flatnonzero(row[bounds[i] - bounds[0]:bounds[i + 1] - bounds[0]] < 0) + bounds[i] - bounds[0]
+                first, size = self.begins[terms[rare]], self.begins[terms[rare] + 1] - self.begins[terms[rare]]
+                places = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+                sums = sums + np.bincount(self.examples[places], self.weights[places] * np.repeat(weights[rare], size), len(sums))
+                if but is not None:
+                    sums[but[low + i]] = 0
+                # Rounded, since equal examples may differ in the last digit.
+                order = np.round(sums, 6)
+                least = np.partition(order, -k)[-k] if len(order) > k else 0
+                best = np.flatnonzero((order >= least) & (order > 0))
+                best = best[np.lexsort((best, -order[best]))[:k]]
+                yield best, sums[best]
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` most similar examples of one text."""
+        return next(self.search(terms, weights, np.array([0, len(terms)]), k))
 
     def vote(self, examples: np.ndarray, similarity: np.ndarray) -> float:
-        """Share of toxic votes, each weighted by similarity; the base rate
-        votes too, with the weight of one weak neighbour."""
-        weight = similarity * np.where(self.toxic[examples], 1.0, self.clean_weight)
+        """Share of toxic votes, each weighted by a power of its similarity; the
+        base rate votes too, with the weight of one weak neighbour."""
+        weight = similarity ** VOTE_POWER * np.where(self.toxic[examples], 1.0, self.clean_weight)
         return float((weight @ self.toxic[examples] + 0.1 * self.base_rate) / (weight.sum() + 0.1))
 
 
-def _vectors(data: np.ndarray, offsets: np.ndarray, terms: np.ndarray, idf: np.ndarray):
-    """Per text its term numbers and unit TF-IDF weights, as flat arrays with begins."""
+def _vectors(data: np.ndarray, offsets: np.ndarray, terms: np.ndarray, idf: np.ndarray, marking: np.ndarray):
+    """Per text its term numbers and unit TF-IDF weights, as flat arrays with begins.
+    Marking terms hold ``MARKING_SHARE`` of the squared length where both kinds occur."""
     n = len(offsets) - 1
     if not len(terms):
         return np.empty(0, np.int64), np.empty(0), np.zeros(n + 1, np.int64)
@@ -119,8 +131,22 @@ def _vectors(data: np.ndarray, offsets: np.ndarray, terms: np.ndarray, idf: np.n
     cells, counts = np.unique(text[hit] * len(terms) + at[hit], return_counts=True)
     text, at = cells // len(terms), cells % len(terms)
     weight = (1 + np.log(counts)) * idf[at]
-    norm = np.sqrt(np.bincount(text, weights=weight ** 2, minlength=n))
-    return at, weight / norm[text], np.searchsorted(text, np.arange(n + 1))
+    marks = marking[at]
+    of_marks, of_others = (np.bincount(text, weight ** 2 * kind, n)[text] for kind in (marks, ~marks))
+    share = np.where(marks, MARKING_SHARE, 1 - MARKING_SHARE) ** ((of_marks > 0) & (of_others > 0))
+    return at, weight * np.sqrt(share / np.where(marks, of_marks, of_others)), np.searchsorted(text, np.arange(n + 1))
+
+
+def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words of the texts (sorted hashes) and in how many texts each occurs."""
+    found = []
+    for _, data, offsets in text_slices(texts):
+        start, end = spans(_LETTER[data], offsets)
+        text, word = np.searchsorted(offsets, start, "right") - 1, span_hashes(data, start, end)
+        order = np.lexsort((text, word))
+        text, word = text[order], word[order]
+        found.append(word[np.append(True, (word[1:] != word[:-1]) | (text[1:] != text[:-1]))[:len(word)]])
+    return np.unique(np.concatenate(found), return_counts=True)
 
 
 def build_index(labelled: DataFrame, text_col: str = "text", name_col: str = "doc_id",
@@ -150,29 +176,36 @@ def build_index(labelled: DataFrame, text_col: str = "text", name_col: str = "do
         in_clean[np.searchsorted(known, np.int64(r["term"]).view(np.uint64))] = r["n"]
     # Counts less and plus a margin of chance, so that rare terms need a clear lead.
     chosen = (in_toxic - np.sqrt(in_toxic)) / n_toxic >= MIN_LIFT * (in_clean + 0.5) / n_clean
-    terms = known[chosen]
-    idf = np.log((len(sample) + 1) / (in_toxic + in_clean)[chosen])
+    texts = pa.array([r["t"] for r in sample], pa.string())
+    words, in_texts = _word_counts(texts)
+    terms = np.union1d(words, known[chosen])
+    counts = np.zeros(len(terms))
+    counts[np.searchsorted(terms, words)] = in_texts
+    counts[np.searchsorted(terms, known[chosen])] = (in_toxic + in_clean)[chosen]
+    marking, idf = np.isin(terms, known[chosen]), np.log((len(sample) + 1) / np.maximum(counts, 1))
 
     parts, begin = [], 0
-    for _, data, offsets in text_slices(pa.array([r["t"] for r in sample], pa.string())):
-        at, weight, begins = _vectors(data, offsets, terms, idf)
-        parts.append((at, weight, np.repeat(np.arange(len(begins) - 1), np.diff(begins)) + begin))
+    for _, data, offsets in text_slices(texts):
+        at, weight, begins = _vectors(data, offsets, terms, idf, marking)
+        parts.append((at.astype(np.int32), weight.astype(np.float32),
+                      np.repeat(np.arange(len(begins) - 1, dtype=np.int32), np.diff(begins)) + np.int32(begin)))
         begin += len(begins) - 1
     at, weight, example = (np.concatenate(x) for x in zip(*parts))
-    order = np.lexsort((example, at))
-    blocks = -(-len(sample) // EXAMPLES_PER_BLOCK)
-    block_max = np.zeros((len(terms), blocks))
-    np.maximum.at(block_max, (at, example // EXAMPLES_PER_BLOCK), weight)
+    order = np.argsort(at, kind="stable")
+    begins = np.searchsorted(at[order], np.arange(len(terms) + 1))
+    frequent = np.argsort(-np.diff(begins), kind="stable")[:COMMON_TERMS]
+    common_row = np.full(len(terms), -1, np.int32)
+    common_row[frequent] = np.arange(len(frequent))
+    common, row = np.zeros((len(frequent), len(sample)), np.float32), common_row[at]
+    common[row[row >= 0], example[row >= 0]] = weight[row >= 0]
     clean_weight = (totals[0] / n_clean) / (totals[1] / n_toxic)
     own = np.searchsorted(example, np.arange(len(sample) + 1))
-    bare = np.diff(own) == 0
+    bare = np.bincount(example, marking[at], len(sample)) == 0
     rate = (bare & toxic).sum() / max(1e-9, (bare & toxic).sum() + clean_weight * (bare & ~toxic).sum())
-    index = ExampleIndex(terms, idf, np.searchsorted(at[order], np.arange(len(terms) + 1)), example[order],
-                         weight[order], block_max, toxic, np.array([r["name"] for r in sample]), float(rate),
-                         clean_weight, np.zeros(2))
+    index = ExampleIndex(terms, idf, marking, begins, example[order], weight[order], common, common_row, toxic,
+                         np.array([r["name"] for r in sample]), float(rate), clean_weight, np.zeros(2))
     # Each example, judged by the others, shows what a share of votes is worth.
-    raw = np.array([index.vote(*index.nearest(at[a:b], weight[a:b], NEIGHBOURS, i))
-                    for i, (a, b) in enumerate(zip(own[:-1], own[1:]))])
+    raw = np.array([index.vote(*near) for near in index.search(at, weight, own, NEIGHBOURS, np.arange(len(sample)))])
     calibration = fit_logistic(raw, toxic.astype(float), np.where(toxic, 1.0, clean_weight), ridge=0.01)
     return ExampleIndex(**{**index.__dict__, "calibration": calibration})
 
@@ -184,8 +217,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
     these names are replaced.
 
     ``labelled`` has a text, a name and toxic (1 or 0), see ``build_index``.
-    Texts without a marking term, null and empty ones included, have no
-    neighbours and get the score of such examples.  Without labels of both
+    Texts that share no term with the examples, null and empty ones included,
+    have no neighbours and get the score of examples without a marking term.  Without labels of both
     kinds the score is 0.
     """
     kept = docs.drop("score", "evidence")
@@ -197,9 +230,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         votes, evidence = [], []
         for _, data, offsets in text_slices(batch.column(column)):
-            at, weight, begins = _vectors(data, offsets, index.terms, index.idf)
-            for a, b in zip(begins[:-1], begins[1:]):
-                near, similarity = index.nearest(at[a:b], weight[a:b], NEIGHBOURS) if b > a else (at[:0], weight[:0])
+            vectors = _vectors(data, offsets, index.terms, index.idf, index.marking)
+            for near, similarity in index.search(*vectors, NEIGHBOURS):
                 votes.append(index.vote(near, similarity))
                 evidence.append([str(x) for x in index.names[near[:3]]])
         scores = sigmoid(index.calibration[0] + index.calibration[1] * np.array(votes))
