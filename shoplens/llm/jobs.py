@@ -69,8 +69,12 @@ def tokenizer_path() -> str:
 
 
 def pack_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The sequence and place of every token piece of every document."""
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path(), with_ids=False)
+    """The sequence and place of every token piece of every document.
+
+    Length and checksum are those of the token ids that reached the sequence."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path())
+    return packed.withColumns({"length": (F.octet_length("ids") / 4).cast("long"),
+                               "ids_crc32": F.crc32("ids")}).drop("ids")
 
 
 def source_weights(sources: list[str | None]) -> dict[str | None, int]:
