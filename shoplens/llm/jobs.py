@@ -8,10 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import (embedding_dedup, jaccard_join, line_dedup, mixing, packing, quality_crf,
-                          quality_rules, secret_scan, toxicity, url_filter)
+from shoplens.llm import (embedding_dedup, filter_audit, jaccard_join, line_dedup, mixing, packing, quality_crf,
+                          quality_rules, secret_scan, source_divergence, token_files, toxicity, url_filter)
 from shoplens.llm.words import WORD_PATTERN
 from shoplens.session import stage
+from shoplens.sources.store import work_folder
 
 # Site rules of the crawl, longest first in effect: (host, path, verdict).
 URL_RULES = (
@@ -68,6 +69,11 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer_path() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def pack_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The sequence and place of every token piece of every document.
 
@@ -129,3 +135,24 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate class of every embedding."""
     found = embedding_dedup.similar_vectors(_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def write_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to binary files and read them back:
+    place, length and checksum of each document's ids."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    target = work_folder(spark, "token-files")
+    files = token_files.write_token_files(docs, target, byte_tokenizer_path())
+    return (token_files.read_token_files(spark, files, target, dict(docs.dtypes)["doc_id"])
+            .withColumnRenamed("id", "doc_id"))
+
+
+def audit_text_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each language, in every order."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents").select("doc_id", "lang", "text"),
+                                      _table(spark, folder, "labels"))
+
+
+def audit_source_words(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words diverge from other sources and from its language."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents").select("lang", "source", "text"))
