@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ from shoplens.session import stage
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-_CACHED_WORDS = 1_200_000
+# Words whose ids a Python process keeps, about 60 MB.
+_CACHED_WORDS = 300_000
 _LONGEST_CACHED = 48
-_TEXTS_AT_ONCE = 100
+_TEXTS_AT_ONCE = 200
 # A control character that is a token of its own and appears in no word cut at it.
 _SEPARATOR = "\x01"
 # White space for str.split() that the tokenizer takes for ordinary characters.
@@ -102,19 +104,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
     def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokenizer, end = _tokenizer(tokenizer_path), np.array([END_OF_DOCUMENT], "<u4").tobytes()
         rows, piece, start, length, crc, ids = [], [], [], [], [], []
-        texts = batch.column(1)
-        for first in range(0, len(texts), _TEXTS_AT_ONCE):
-            encoded = tokenizer.encode([t or "" for t in texts.slice(first, _TEXTS_AT_ONCE).to_pylist()])
-            for row, data in enumerate(encoded, first):
-                data += end
-                for k, at in enumerate(range(0, len(data), 4 * capacity)):
-                    part = data[at:at + 4 * capacity]
-                    rows.append(row)
-                    piece.append(k)
-                    start.append(at // 4)
-                    length.append(len(part) // 4)
-                    crc.append(zlib.crc32(part))
-                    ids.append(part if with_ids else None)
+        for row, data in enumerate(tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])):
+            data += end
+            for k, at in enumerate(range(0, len(data), 4 * capacity)):
+                part = data[at:at + 4 * capacity]
+                rows.append(row)
+                piece.append(k)
+                start.append(at // 4)
+                length.append(len(part) // 4)
+                crc.append(zlib.crc32(part))
+                ids.append(part if with_ids else None)
         columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(piece, pa.int32()),
                    pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())]
         names = [id_col, "piece", "start", "length", "ids_crc32"]
@@ -123,8 +122,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
             names.append("ids")
         return pa.RecordBatch.from_arrays(columns, names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Few texts at a time, so that ids never pile up beside their texts.
+        for batch in batches:
+            for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                yield pieces(batch.slice(first, _TEXTS_AT_ONCE))
+
     schema = f"`{id_col}` {id_type}, piece int, start long, length long, ids_crc32 long"
-    return map_batches(docs.select(id_col, text_col), pieces, schema + (", ids binary" if with_ids else ""))
+    return docs.select(id_col, text_col).mapInArrow(run, schema + (", ids binary" if with_ids else ""))
 
 
 class _Supply:
