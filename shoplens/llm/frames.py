@@ -46,6 +46,26 @@ def running_totals(df: DataFrame, group: str, size: str, order: list[str], total
             .drop("_bucket", "_offset", "_before"))
 
 
+def sample_labels(labels: DataFrame, label: str, sizes: dict[int, int], id_col: str = "doc_id") -> DataFrame:
+    """About ``sizes[v]`` of the rows whose ``label`` is v, for each v, with
+    ``weight``, the number of rows that each stands for.
+
+    Rows are taken where a hash of their id lies under a bound that follows
+    from the counts, a little below the size asked for so that more are
+    practically never taken.  No row is shuffled and reruns take the same
+    ones, so the result can be broadcast to the table that holds the texts.
+    """
+    counts = {r[label]: r["count"] for r in labels.filter(F.col(label).isin(list(sizes))).groupBy(label).count().collect()}
+    taken = F.lit(False)
+    weight = F.lit(1.0)
+    for value, count in counts.items():
+        share = min(1.0, max(1.0, sizes[value] - 4 * math.sqrt(sizes[value])) / count)
+        is_value = F.col(label) == value
+        taken |= is_value & (F.xxhash64(F.lit("sample"), id_col) <= F.lit(min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1)))
+        weight = F.when(is_value, 1 / share).otherwise(weight)
+    return labels.filter(taken).withColumn("weight", weight)
+
+
 def _star(edges: DataFrame, keep_larger: bool) -> DataFrame:
     """Point the neighbours of each node (all of them, or the smaller ones and
     the node itself) at the least of its neighbourhood."""

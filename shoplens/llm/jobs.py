@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm import (embedding_dedup, filter_audit, jaccard_join, line_dedup, mixing, packing, quality_crf,
                           quality_rules, secret_scan, source_divergence, token_files, toxicity, url_filter)
+from shoplens.llm.frames import sample_labels
 from shoplens.llm.words import WORD_PATTERN
 from shoplens.session import stage
 from shoplens.sources.store import work_folder
@@ -102,10 +103,11 @@ def mix_texts(spark: SparkSession, folder: str) -> DataFrame:
                     "source"))
 
 
-def _labelled(spark: SparkSession, folder: str, label: str, held_out) -> DataFrame:
-    """Texts of the labelled documents that are not held out."""
-    labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", label)
-    return _table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, sizes: dict[int, int]) -> DataFrame:
+    """A sample of the labelled documents with their texts, about ``sizes[v]``
+    of each label v; only the texts of the sample leave the scan."""
+    chosen = sample_labels(labels.select("doc_id", label), label, sizes)
+    return stage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def _fold(folds: int):
@@ -116,7 +118,8 @@ def score_toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a quarter of the labels is held out."""
     held_out = _fold(4) == 2
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return (toxicity.score_toxicity(docs, _labelled(spark, folder, "toxic", held_out))
+    examples = labelled_texts(docs, _table(spark, folder, "labels").filter(~held_out), "toxic", toxicity.EXAMPLES)
+    return (toxicity.score_toxicity(docs, examples)
             .select("doc_id", held_out.alias("held_out"), "score",
                     (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence"))
 
@@ -125,8 +128,8 @@ def score_text_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document; a fifth of the labels is held out."""
     held_out = _fold(5) == 0
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labelled = _labelled(spark, folder, "quality", held_out).withColumnRenamed("quality", "good")
-    return (quality_crf.score_quality(docs, labelled)
+    labels = _table(spark, folder, "labels").filter(~held_out).withColumnRenamed("quality", "good")
+    return (quality_crf.score_quality(docs, labelled_texts(docs, labels, "good", quality_crf.TRAINING_TEXTS))
             .select("doc_id", held_out.alias("held_out"), "score",
                     (F.col("score") >= 0.3).cast("int").alias("predicted")))
 

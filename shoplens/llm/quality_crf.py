@@ -13,7 +13,8 @@ from shoplens.llm.frames import map_batches
 from shoplens.llm.logistic import fit_logistic, sigmoid
 from shoplens.llm.words import span_hashes, spans, text_slices, word_spans
 
-MAX_TRAINING_TEXTS = 8000
+# Labelled texts to learn from, by label (1: good).
+TRAINING_TEXTS = {0: 4000, 1: 4000}
 STEPS = 250
 
 
@@ -142,20 +143,16 @@ def fit_field(texts: list[str], good: np.ndarray, steps: int = STEPS) -> LineFie
     return LineField(c[:-2], c[-2:], fit_logistic(share, good.astype(float), ridge=0.01))
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  max_training_texts: int = MAX_TRAINING_TEXTS) -> DataFrame:
+def score_quality(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with ``score``, the probability of good quality;
     an input column of that name is replaced.
 
-    ``labelled`` has a text and good (1 or 0).  The field is fitted on at most
-    ``max_training_texts`` of its rows, half of each kind if there are enough,
-    taken in the order of a hash of the text.  Texts without words score 0.
+    ``labelled`` has a text and good (1 or 0).  All its rows are brought to the driver to fit the field, so
+    it should be a sample of bounded size, see ``TRAINING_TEXTS``.  Texts without words score 0.
     Without labels of both kinds the score is the share of good ones, or 0.5.
     """
-    rows = labelled.filter(F.col("good").isNotNull()).select(F.coalesce(text_col, F.lit("")).alias("t"), "good")
-    half = max_training_texts // 2
-    sample = [r for good in (0, 1) for r in rows.filter(F.col("good") == good)
-              .orderBy(F.xxhash64("t")).limit(half).collect()]
+    sample = sorted(labelled.filter(F.col("good").isNotNull())
+                    .select("good", F.coalesce(text_col, F.lit("")).alias("t")).collect())
     good = np.array([r["good"] for r in sample])
     kept = docs.drop("score")
     if len(set(good.tolist())) < 2:

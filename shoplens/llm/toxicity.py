@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from shoplens.llm.frames import map_batches
 from shoplens.llm.logistic import fit_logistic, sigmoid
 from shoplens.llm.words import mix, span_hashes, spans, text_slices
+from shoplens.session import stage
 
-MAX_EXAMPLES = 12_000
+# Labelled examples to search, by label (1: toxic).
+EXAMPLES = {0: 9000, 1: 3000}
 NEIGHBOURS = 15
 MIN_TEXTS = 3
 MIN_LIFT = 10.0
@@ -149,24 +151,22 @@ def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(found), return_counts=True)
 
 
-def build_index(labelled: DataFrame, text_col: str = "text", name_col: str = "doc_id",
-                max_examples: int = MAX_EXAMPLES) -> ExampleIndex | None:
-    """Index at most ``max_examples`` of the rows labelled ``toxic`` (1 or 0), a
-    quarter of them toxic if there are enough, in order of a hash of the text.
-    None without examples of both kinds."""
-    rows = labelled.filter(F.col("toxic").isNotNull()).select(
-        F.coalesce(text_col, F.lit("")).alias("t"), F.col("toxic").cast("int").alias("y"), F.col(name_col).alias("name"))
-    totals = {r["y"]: r["count"] for r in rows.groupBy("y").count().collect()}
-    if not (totals.get(0) and totals.get(1)):
+def build_index(labelled: DataFrame, text_col: str = "text", name_col: str = "doc_id") -> ExampleIndex | None:
+    """Index the rows labelled ``toxic`` (1 or 0); None without examples of both kinds.
+
+    All examples reach the driver and every task, so ``labelled`` should be a
+    sample of bounded size, see ``EXAMPLES``.  Its optional column ``weight`` says
+    how many labelled texts a row stands for."""
+    rows = stage(labelled.filter(F.col("toxic").isNotNull()).select(
+        F.coalesce(text_col, F.lit("")).alias("t"), F.col("toxic").cast("int").alias("y"), F.col(name_col).alias("name"),
+        (F.col("weight") if "weight" in labelled.columns else F.lit(1.0)).alias("weight")))
+    sample = sorted(rows.collect(), key=lambda r: (-r["y"], r["t"], str(r["name"])))
+    totals = {y: sum(r["weight"] for r in sample if r["y"] == y) for y in (0, 1)}
+    if not (totals[0] and totals[1]):
         return None
-    kinds = {y: rows.filter(F.col("y") == y).orderBy(F.xxhash64("t"), "name").limit(size)
-             for y, size in ((1, max_examples // 4), (0, max_examples - max_examples // 4))}
-    sample = [r for y in (1, 0) for r in kinds[y].collect()]
-    spark = labelled.sparkSession
     toxic = np.array([r["y"] for r in sample]) == 1
     n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
-    texts = {y: spark.createDataFrame([(r["t"],) for r in sample if r["y"] == y], "t string").repartition(
-        spark.sparkContext.defaultParallelism) for y in (0, 1)}
+    texts = {y: rows.filter(F.col("y") == y).select("t") for y in (0, 1)}
     frequent = _term_counts(texts[1], None).filter(F.col("n") >= MIN_TEXTS).collect()
     frequent = sorted((int(np.int64(r["term"]).view(np.uint64)), r["n"]) for r in frequent)
     known = np.array([t for t, _ in frequent], np.uint64)
@@ -210,8 +210,7 @@ def build_index(labelled: DataFrame, text_col: str = "text", name_col: str = "do
     return ExampleIndex(**{**index.__dict__, "calibration": calibration})
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text", name_col: str = "doc_id",
-                   max_examples: int = MAX_EXAMPLES) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text", name_col: str = "doc_id") -> DataFrame:
     """Every row of ``docs`` with ``score`` (probability that it is toxic) and
     ``evidence`` (names of up to three nearest examples); input columns of
     these names are replaced.
@@ -222,7 +221,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
     kinds the score is 0.
     """
     kept = docs.drop("score", "evidence")
-    index = build_index(labelled, text_col, name_col, max_examples)
+    index = build_index(labelled, text_col, name_col)
     if index is None:
         return kept.withColumns({"score": F.lit(0.0), "evidence": F.array().cast("array<string>")})
     column = kept.columns.index(text_col)
