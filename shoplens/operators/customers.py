@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import exact_quotient, month_offset, month_start, pct, utc_date
+from shoplens.operators.links import components
 from shoplens.operators.ranking import add_global_ranks, ntile_of_rank
 from shoplens.operators.revenue import order_cash_rollup
 from shoplens.schema import COMPLETED
@@ -227,3 +228,26 @@ def repeat_purchase_interval(t: ShopTables) -> DataFrame:
         exact_quotient("total_days", "repeat_customers", 1).alias("avg_days_to_second"),
         pct("within_30", "customers").alias("repeat_within_30d_pct"),
         pct("within_90", "customers").alias("repeat_within_90d_pct"))
+
+
+def merge_customer_accounts(t: ShopTables) -> DataFrame:
+    """Accounts merged into persons: those that ever had the same email
+    address (see :func:`normalized_email`), directly or through others.
+
+    One row per customer id with the person's smallest id, number of accounts
+    and number of distinct orders.  Each address links its accounts to the
+    smallest of them, so one shared by thousands adds thousands of links, not
+    all their pairs."""
+    emails = (t.customers.select("customer_id", normalized_email(F.col("email")).alias("email"))
+              .filter(F.col("email") != "").distinct())
+    least = emails.groupBy("email").agg(F.min("customer_id").alias("b"))
+    persons = components(emails.join(least, "email").select(F.col("customer_id").alias("a"), "b"))
+    orders = (t.shop_orders.select("order_id", "customer_id").distinct()
+              .groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders")))
+    accounts = (t.customers.select("customer_id").distinct()
+                .join(persons.withColumnRenamed("id", "customer_id"), "customer_id", "left")
+                .join(orders, "customer_id", "left")
+                .select("customer_id", F.coalesce("component", "customer_id").alias("person_id"), "orders"))
+    totals = accounts.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("person_orders"))
+    return accounts.join(totals, "person_id").select("customer_id", "person_id", "accounts", "person_orders")

@@ -60,20 +60,26 @@ def order_totals(t: ShopTables) -> DataFrame:
 
 
 def price_lines(requests: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Price requested lines.
-
-    ``requests`` holds order_item_id, order_id, product_id, quantity,
-    price_factor and discount_rate.  The unit price is list price x factor
-    rounded to the cent; the discount is gross x rate rounded and capped at
-    the gross amount; the line takes its order's ``created_at``.
+    """Price requested lines of listed products and known orders.
+
+    ``requests`` holds order_item_id, order_id, product_id, quantity and two
+    ratios, each as two amounts of money: the price factor
+    ``price_part / price_whole`` and the discount rate ``discount_part /
+    discount_whole``.  A ratio with a whole of 0 counts as 0.  The unit price
+    is list price x factor; the discount is gross x rate, at most the gross
+    amount and never below 0.  Both are rounded once, from exact products.
+    The line takes its order's ``created_at``.
     """
     catalogue = products.select("product_id", "list_price")
     order_times = orders.dropDuplicates(["order_id"]).select("order_id", "created_at")
     priced = requests.join(catalogue, "product_id", "inner").join(order_times, "order_id", "inner")
-    unit_price = F.round(F.col("list_price") * F.col("price_factor").cast("decimal(10,6)"), 2)
-    priced = priced.withColumn("unit_price", unit_price.cast(MONEY))
+
+    def share(amount: Column, part: str, whole: str) -> Column:
+        return F.coalesce(exact_quotient(amount * F.col(part), F.col(whole), 2, num_scale=4, den_scale=2), zero_money())
+
+    priced = priced.withColumn("unit_price", share(F.col("list_price"), "price_part", "price_whole").cast(MONEY))
     gross = F.col("quantity") * F.col("unit_price")
-    discount = F.least(gross, F.round(gross * F.col("discount_rate").cast("decimal(10,6)"), 2))
+    discount = F.greatest(zero_money(), F.least(gross, share(gross, "discount_part", "discount_whole")))
     return priced.select(
         "order_item_id", "order_id", "product_id", F.col("quantity").cast("int").alias("quantity"),
         "unit_price", discount.cast(MONEY).alias("discount_amount"), "created_at")
@@ -259,53 +265,38 @@ def allocate_refund_pro_rata(t: ShopTables) -> DataFrame:
                       .cast("decimal(38,2)").alias("allocated_floor"))
 
 
-def build_returns(requests: DataFrame, t: ShopTables, seed: int = 42,
-                  max_lines: int = 3) -> tuple[DataFrame, DataFrame]:
+def build_returns(requests: DataFrame, requested_lines: DataFrame, order_items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return headers and returned lines from return requests.
 
-    ``requests`` holds order_id, days_after, reason and refund_fraction.  The
-    refund asked is paid x fraction, capped at the chosen lines' net value
-    (when above 0) and held between 0 and paid; up to ``max_lines`` distinct
-    lines are chosen per order; each returns a seeded quantity from 1 to the
-    quantity sold, and the header's refund is split over the lines pro rata
-    and floored at 0.  Ids continue after the largest existing ids.
+    ``requests`` holds return_id, order_id, return_date, reason, the refund
+    ``asked`` and the amount ``paid``; ``requested_lines`` holds
+    return_item_id, return_id, order_item_id and quantity.  A request's lines
+    are those of its own order; of several rows naming one line the smallest
+    return_item_id stands.  A request without such a line builds nothing.
+
+    The refund is at most the lines' net value (when that is above 0) and
+    held between 0 and paid.  It is split over the lines by net value and
+    floored at 0.  A line returns at most the quantity sold, and at least 1.
     """
-    orders = t.orders_once().select("order_id", "order_date")
-    paid = last_payment_per_order(t.payments).select("order_id", "paid_amount")
-    reqs = requests.join(orders, "order_id", "inner").join(paid, "order_id", "inner")
-    lines = (t.order_items.select("order_id", "order_item_id", "quantity", "unit_price",
-                                  "discount_amount")
-             .join(reqs.select("order_id"), "order_id", "left_semi")
-             .dropDuplicates(["order_id", "order_item_id"]))
-    chosen = sample_per_group(lines, "order_id", "order_item_id", max_lines, seed) \
-        .withColumn("line_value", F.greatest(zero_money(), _line_net()).cast("decimal(38,2)"))
-    value = chosen.groupBy("order_id").agg(F.sum("line_value").alias("lines_net"))
-    asked = F.round(F.col("paid_amount") * F.col("refund_fraction").cast("decimal(10,6)"), 2)
-    capped = F.when(F.col("lines_net") > 0, F.least(asked, F.col("lines_net"))).otherwise(asked)
-    held = clamp(capped, F.lit(Decimal("0.00")), F.col("paid_amount")).cast(MONEY)
-    base_return_id = t.order_returns.agg(F.max("return_id")).first()[0] or 0
-    base_item_id = t.return_items.agg(F.max("return_item_id")).first()[0] or 0
-    headed, _ = add_global_ranks(
-        reqs.join(value, "order_id", "left").withColumn("refund_amount", held),
-        {"__rank": [("order_id", True)]})
-    headers = headed.select(
-        (F.col("__rank") + F.lit(base_return_id)).alias("return_id"), "order_id",
-        F.lit("refunded").alias("status"),
-        F.timestamp_add("DAY", F.col("days_after"), F.col("order_date")).alias("return_date"),
-        "reason", "refund_amount",
-        F.timestamp_add("DAY", F.col("days_after"), F.col("order_date")).alias("created_at"))
-    spread = allocate_pro_rata(
-        chosen.join(headers.select("order_id", "return_id", F.col("refund_amount").alias("amount")),
-                    "order_id", "inner"),
-        "return_id", "amount", "line_value", "order_item_id")
-    returned_qty = (F.floor(uniform_hash(seed + 1, "order_item_id") * F.col("quantity")) + 1)
-    numbered, _ = add_global_ranks(spread, {"__rank": [("return_id", True), ("order_item_id", True)]})
-    items = numbered.select(
-        (F.col("__rank") + F.lit(base_item_id)).alias("return_item_id"), "return_id",
-        "order_item_id",
-        F.greatest(F.lit(1), returned_qty).cast("int").alias("quantity"),
-        F.greatest(F.lit(Decimal("0.00")), F.col("allocated")).cast(MONEY).alias("refund_amount"))
-    return headers, items
+    asked_for = requested_lines.groupBy("return_id", "order_item_id").agg(
+        F.min(F.struct("return_item_id", "quantity")).alias("first"))
+    sold = (distinct_by_key(order_items, "order_item_id", cluster_by="order_id")
+            .select("order_id", "order_item_id", F.col("quantity").alias("sold"),
+                    F.greatest(zero_money(), _line_net()).cast("decimal(38,2)").alias("line_value")))
+    lines = (asked_for.join(requests.select("return_id", "order_id"), "return_id")
+             .join(sold, ["order_id", "order_item_id"])
+             .select("return_id", "order_item_id", "first.return_item_id", "line_value",
+                     F.greatest(F.lit(1), F.least("first.quantity", "sold")).cast("int").alias("quantity")))
+    value = lines.groupBy("return_id").agg(F.sum("line_value").alias("lines_net"))
+    capped = F.when(F.col("lines_net") > 0, F.least("asked", "lines_net")).otherwise(F.col("asked"))
+    headers = requests.join(value, "return_id").select(
+        "return_id", "order_id", F.lit("refunded").alias("status"), "return_date", "reason",
+        clamp(capped, F.lit(Decimal("0.00")), F.col("paid")).cast("decimal(38,2)").alias("header_refund"))
+    spread = allocate_pro_rata(lines.join(headers.select("return_id", F.col("header_refund").alias("amount")), "return_id"),
+                               "return_id", "amount", "line_value", "return_item_id")
+    return headers, spread.select(
+        "return_item_id", "return_id", "order_item_id", "quantity",
+        F.greatest(F.lit(Decimal("0.00")), F.col("allocated")).cast("decimal(38,2)").alias("line_refund"))
 
 
 # Seasonal adjustment of the cancel rate: demand peaks lower it.

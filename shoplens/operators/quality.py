@@ -325,7 +325,7 @@ def with_shared_flag(df: DataFrame, col: str, flag: str) -> DataFrame:
     return df.join(shared, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _row_rules(table: str) -> list[tuple[str, Column]]:
+def row_rules(table: str) -> list[tuple[str, Column]]:
     """The rules of a table that one row breaks by itself."""
     rules = [(f"not_null:{c}", F.col(c).isNull()) for c in required_columns(table)]
     rules += [(f"range:{col}", _breaks_range(col, kind)) for name, col, kind in _range_rules() if name == table]
@@ -349,7 +349,7 @@ def validate_constraints(t: ShopTables) -> DataFrame:
     removed; rules on keys add up the listings above."""
     parts = []
     for name, df in _tables(t).items():
-        rules = _row_rules(name)
+        rules = row_rules(name)
         counts = distinct_rows(df.filter(_any([flag for _, flag in rules]))).agg(
             *[F.count_if(flag).alias(f"r{i}") for i, (_, flag) in enumerate(rules)])
         pairs = [f"'{rule}', r{i}" for i, (rule, _) in enumerate(rules)]

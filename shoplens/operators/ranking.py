@@ -77,6 +77,29 @@ def global_rank(df: DataFrame, order: OrderSpec, rank_col: str = "rank", **kwarg
     return out
 
 
+def add_running_sum(df: DataFrame, group: str, value: str, order: OrderSpec, name: str,
+                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Add the sum of ``value`` over each group's rows up to and including
+    this one in ``order``, which must be total within a group.
+
+    Rows are range-partitioned by group and order, so a group that holds much
+    of the table is summed range by range; only one subtotal per group and
+    range is carried forward."""
+    rows = stage(df)
+    ranges = max(1, math.ceil(rows.count() / rows_per_range))
+    sort = _sort_exprs(order)
+    placed = stage(rows.repartitionByRange(ranges, F.col(group), *sort).withColumn("__range", F.spark_partition_id()))
+    within = Window.partitionBy("__range", group).orderBy(*sort).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (placed.groupBy("__range", group).agg(F.sum(value).alias("__subtotal"))
+               .select(F.col("__range").alias("__r"), F.col(group).alias("__g"), F.sum("__subtotal").over(earlier).alias("__carried"))
+               .filter(F.col("__carried").isNotNull()))
+    return (placed.withColumn("__inside", F.sum(value).over(within))
+            .join(carried, (F.col("__range") == F.col("__r")) & F.col(group).eqNullSafe(F.col("__g")), "left")
+            .withColumn(name, F.col("__inside") + F.coalesce(F.col("__carried"), F.lit(0)))
+            .drop("__range", "__r", "__g", "__inside", "__carried"))
+
+
 def ntile_of_rank(rank: Column, n: int, k: int) -> Column:
     """Bucket 1..k of a 1-based rank among n rows, sizes differing by at most
     one with the larger buckets first (SQL ``NTILE`` semantics)."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import exact_quotient, month_start, pct
 from shoplens.schema import COMPLETED, MONEY
+from shoplens.session import stage
 from shoplens.sources.tables import ShopTables, distinct_by_key
 
 
@@ -323,3 +324,47 @@ def margin_after_refunds_monthly(t: ShopTables, target: int = 20) -> DataFrame:
         "gross_margin_pct").withColumn("net_margin_pct", _margin("net_profit", "revenue"))
     return out.withColumn("below_target",
                           F.col("net_margin_pct") < F.lit(Decimal(target)).cast("decimal(38,2)"))
+
+
+def category_cross_sell(t: ShopTables) -> DataFrame:
+    """Per pair of categories bought together in a completed order: orders
+    holding both, orders holding each, and the lift over chance.
+
+    Orders are first counted by the set of categories they hold, and pairs
+    are then formed once per set, so a busy pair costs no more than a rare one."""
+    named = with_category(t, completed_lines(t).select("order_id", "product_id"))
+    sets = stage(named.groupBy("order_id").agg(F.sort_array(F.collect_set("category_name")).alias("categories"))
+                 .groupBy("categories").agg(F.count(F.lit(1)).alias("orders")))
+    total = sets.agg(F.sum("orders")).first()[0] or 0
+    alone = (sets.select(F.explode("categories").alias("category"), "orders")
+             .groupBy("category").agg(F.sum("orders").alias("orders")))
+    first = sets.select("categories", "orders", F.posexplode("categories").alias("place", "category_a"))
+    pairs = (first.select("category_a", "orders", F.explode(F.expr("slice(categories, place + 2, size(categories))")).alias("category_b"))
+             .groupBy("category_a", "category_b").agg(F.sum("orders").alias("orders_both")))
+    lift = (F.col("orders_both").cast("double") * F.lit(float(total))
+            / (F.col("orders_a").cast("double") * F.col("orders_b").cast("double")))
+    return (pairs.join(alone.select(F.col("category").alias("category_a"), F.col("orders").alias("orders_a")), "category_a")
+            .join(alone.select(F.col("category").alias("category_b"), F.col("orders").alias("orders_b")), "category_b")
+            .select("category_a", "category_b", "orders_both", "orders_a", "orders_b", lift.alias("lift")))
+
+
+def margin_sensitivity(t: ShopTables, rise: int = 2) -> DataFrame:
+    """Per category: the margin after refunds if the return rate rose by
+    ``rise`` percentage points, each further returned order costing the
+    present mean refund; null where no order was returned."""
+    lines = with_category(t, completed_lines(t).select("order_id", "order_item_id", "product_id"))
+    refunded = t.order_returns.filter(F.col("status") == "refunded").select("return_id")
+    returned = (t.return_items.join(refunded, "return_id", "left_semi").select("order_item_id").distinct()
+                .withColumn("returned", F.lit(True)))
+    orders = (lines.join(returned, "order_item_id", "left").groupBy("category_name", "order_id")
+              .agg(F.max("returned").alias("returned"))
+              .groupBy("category_name").agg(F.count(F.lit(1)).alias("completed_orders"),
+                                            F.count("returned").alias("returned_orders")))
+    wide = "decimal(38,2)"
+    further = F.lit(rise) * F.col("completed_orders") * F.col("refunds")
+    left = 100 * F.col("returned_orders") * (F.col("gross_profit") - F.col("refunds")) - further
+    return margin_after_refunds(t).join(orders, "category_name").select(
+        "category_name", "revenue", "gross_profit", "refunds", "completed_orders", "returned_orders", "net_margin_pct",
+        exact_quotient(further.cast(wide), 100 * F.col("returned_orders"), 2, num_scale=2).alias("extra_refunds"),
+        exact_quotient(left.cast(wide), (F.col("returned_orders") * F.col("revenue")).cast(wide), 2,
+                       num_scale=2, den_scale=2).alias("stressed_margin_pct"))

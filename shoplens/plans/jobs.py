@@ -17,6 +17,8 @@ from shoplens.operators import ranking as _ranking
 from shoplens.operators import revenue as _revenue
 from shoplens.operators import sales as _sales
 from shoplens.operators import summary as _summary
+from shoplens.operators import timeline as _timeline
+from shoplens.sources.store import work_folder
 from shoplens.sources.tables import read_shop
 
 
@@ -357,3 +359,26 @@ def repeat_purchase_interval(spark: SparkSession, root: str) -> DataFrame:
     completed order, the exact mean whole UTC days between first and second order (one
     place), and the shares returning within 30 and 90 days."""
     return _customers.repeat_purchase_interval(_shop(spark, root))
+
+
+# Customers as persons, and what they bought together and paid
+def merge_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Per account, the person it belongs to: accounts that share an email address are one person."""
+    return _customers.merge_customer_accounts(_shop(spark, root))
+
+
+def customer_cash_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every payment and refund of each customer with the running net revenue, stored by customer."""
+    path = work_folder(spark, "timeline")
+    _timeline.store_timeline(_timeline.customer_cash_timeline(_shop(spark, root)), path)
+    return _timeline.read_timeline(spark, path)
+
+
+def category_cross_sell(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of categories, completed orders holding both and the lift over chance."""
+    return _sales.category_cross_sell(_shop(spark, root))
+
+
+def margin_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, the margin after refunds if two points more of its orders were returned."""
+    return _sales.margin_sensitivity(_shop(spark, root))
