@@ -64,42 +64,3 @@ def sample_labels(labels: DataFrame, label: str, sizes: dict[int, int], id_col:
         taken |= is_value & (F.xxhash64(F.lit("sample"), id_col) <= F.lit(min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1)))
         weight = F.when(is_value, 1 / share).otherwise(weight)
     return labels.filter(taken).withColumn("weight", weight)
-
-
-def _star(edges: DataFrame, keep_larger: bool) -> DataFrame:
-    """Point the neighbours of each node (all of them, or the smaller ones and
-    the node itself) at the least of its neighbourhood."""
-    if keep_larger:
-        near = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    else:
-        near = edges
-    least = near.groupBy("a").agg(F.min("b").alias("_least"))
-    joined = near.join(least, "a")
-    if keep_larger:
-        out = (joined.filter(F.col("b") > F.col("a"))
-               .select(F.col("b").alias("a"), F.least("a", "_least").alias("b")))
-    else:
-        out = (joined.select(F.col("b").alias("a"), F.col("_least").alias("b"))
-               .union(least.select("a", F.col("_least").alias("b"))))
-    return out.filter(F.col("a") > F.col("b")).distinct()
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of ``links`` (a, b): one row (id, component) for
-    each linked id, where component is the least id it reaches.
-
-    Alternates the large-star and small-star steps, which need a number of
-    rounds that grows with the logarithm of the longest path; each round is
-    staged, and no link ever reaches the driver.
-    """
-    edges = stage(links.filter(F.col("a") != F.col("b"))
-                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if row == state or not row[0]:
-            break
-        state = row
-        edges = stage(_star(_star(edges, True), False))
-    roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
