@@ -12,9 +12,11 @@ from shoplens.operators.links import components
 from shoplens.operators.ranking import add_global_ranks, ntile_of_rank
 from shoplens.operators.revenue import order_cash_rollup
 from shoplens.schema import COMPLETED
+from shoplens.session import stage
 from shoplens.sources.tables import ShopTables
 
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
+DEFAULT_PROPENSITY_DATE = dt.datetime(2025, 12, 2, tzinfo=dt.timezone.utc)
 
 RFM_COLUMNS = ["customer_id", "last_order_date", "frequency", "monetary", "recency_days",
                "r_score", "f_score", "m_score", "segment"]
@@ -251,3 +253,35 @@ def merge_customer_accounts(t: ShopTables) -> DataFrame:
     totals = accounts.groupBy("person_id").agg(
         F.count(F.lit(1)).alias("accounts"), F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("person_orders"))
     return accounts.join(totals, "person_id").select("customer_id", "person_id", "accounts", "person_orders")
+
+
+# Further buyers each level of the propensity model is credited with, at the mean share.
+PRIOR_CUSTOMERS = 5
+
+
+def repeat_purchase_propensity(t: ShopTables, as_of: dt.datetime = DEFAULT_PROPENSITY_DATE,
+                               days: int = 30) -> DataFrame:
+    """How likely each customer is to order again within ``days`` of ``as_of``.
+
+    The model looks one window back: of the customers who then had 1, 2 to 3,
+    4 to 7 and so on orders, which share bought in the window that ended at
+    ``as_of``?  Customers get the share of the level they have reached since;
+    small levels lean towards the mean.  Orders from ``as_of`` on decide only
+    ``bought``, whether the customer really came back.  One row per customer
+    with a completed order before ``as_of``."""
+    now = F.lit(as_of).cast("timestamp")
+    start, end = (F.timestamp_add("DAY", F.lit(n), now) for n in (-days, days))
+    placed = F.col("order_date")
+    history = stage(t.completed_orders("customer_id", "order_date").groupBy("customer_id").agg(
+        F.count_if(placed < start).alias("then_before"), F.max((placed >= start) & (placed < now)).alias("then_bought"),
+        F.count_if(placed < now).alias("orders_before"), F.max((placed >= now) & (placed < end)).alias("bought")))
+
+    def level(orders: str) -> Column:
+        return F.floor(F.log2(F.greatest(F.col(orders), F.lit(1)))).alias("level")
+
+    seen = history.filter("then_before > 0")
+    mean = seen.agg(F.avg(F.col("then_bought").cast("int"))).first()[0] or 0.0
+    shares = seen.groupBy(level("then_before")).agg(
+        ((F.count_if("then_bought") + PRIOR_CUSTOMERS * mean) / (F.count(F.lit(1)) + PRIOR_CUSTOMERS)).alias("share"))
+    return (history.filter("orders_before > 0").withColumn("level", level("orders_before")).join(shares, "level", "left")
+            .select("customer_id", "orders_before", "bought", F.coalesce("share", F.lit(mean)).alias("score")))

@@ -382,3 +382,8 @@ def category_cross_sell(spark: SparkSession, root: str) -> DataFrame:
 def margin_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     """Per category, the margin after refunds if two points more of its orders were returned."""
     return _sales.margin_sensitivity(_shop(spark, root))
+
+
+def repeat_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, the estimated probability of a completed order within 30 days, and whether one came."""
+    return _customers.repeat_purchase_propensity(_shop(spark, root))

@@ -1,7 +1,7 @@
 """Building blocks of the streaming jobs.
 
 Sources are folders of Parquet files that land over time; a stream reads
-them in arrival order with the declared schema.  Two kinds of
+them in arrival order with the declared schema.  Three kinds of
 stored tables on the shared file system hold results:
 
 * a *log* holds each arriving row once.  Copies of a row share its key and
@@ -10,7 +10,9 @@ stored tables on the shared file system hold results:
 * a *versioned table* (a small result such as daily totals or per-month
   sums) is written as a new version folder per micro-batch, named by batch
   id, and a marker row written last publishes it; readers take the newest
-  published version, so a half-written one is never seen.
+  published version, so a half-written one is never seen;
+* an *updated table* gets new values of the rows that a micro-batch touches,
+  and readers take the newest of each key.
 
 Every micro-batch is idempotent: replaying it after a failure re-derives the
 same rows, finds them already stored and writes nothing twice, which with
@@ -93,3 +95,18 @@ def write_version(df: DataFrame, root: str) -> None:
     df.write.mode("errorifexists").parquet(os.path.join(root, folder))
     marker = df.sparkSession.createDataFrame([(folder, time.time_ns())], "folder string, written_at long")
     marker.coalesce(1).write.mode("append").parquet(os.path.join(root, "published"))
+
+
+def update_rows(rows: DataFrame, path: str) -> None:
+    """Store new values of some rows of a table; see :func:`newest_rows`."""
+    rows.withColumn("written_at", F.lit(time.time_ns())).write.mode("append").parquet(path)
+
+
+def newest_rows(spark: SparkSession, path: str, key: str) -> DataFrame | None:
+    """A table that :func:`update_rows` keeps, with the newest row of each ``key``; None if nothing is stored."""
+    stored = try_read(spark, path)
+    if stored is None:
+        return None
+    values = [c for c in stored.columns if c not in (key, "written_at")]
+    return (stored.groupBy(key).agg(F.max_by(F.struct(*values), "written_at").alias("newest"))
+            .select(key, "newest.*"))

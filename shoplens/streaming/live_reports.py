@@ -21,7 +21,7 @@ from shoplens.operators.sales import category_margins, price_sales, product_sale
 from shoplens.plans.maintenance import upsert_monthly_kpis
 from shoplens.schema import GOOD_PAYMENT_STATUSES, SCHEMAS, TABLE_ORDER
 from shoplens.sources.tables import ShopTables, shop_from_frames
-from shoplens.streaming.common import latest_version, read_log, try_read, write_version
+from shoplens.streaming.common import latest_version, newest_rows, read_log, try_read, update_rows, write_version
 from shoplens.streaming.ingest import ingest_stream
 
 KPI_SCHEMA = ("month date, completed_orders bigint, cancelled_orders bigint, cancel_rate_pct decimal(38,2), "
@@ -57,8 +57,10 @@ def _orders_of(shop: ShopTables, table: str, batch: DataFrame) -> DataFrame:
 def daily_payments(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Totals of good payments per UTC day of ``paid_at``, late payments
-    included, with the number of failed ones.  Returns the stored table."""
+    included, with the number of failed ones.  A micro-batch writes only the
+    days it touches.  Returns the stored table."""
     good = F.col("status").isin(*GOOD_PAYMENT_STATUSES)
+    table = os.path.join(target, "days")
 
     def refresh(_: str, batch: DataFrame) -> None:
         days = batch.select(F.to_date("paid_at").alias("paid_day")).distinct()
@@ -68,12 +70,10 @@ def daily_payments(spark: SparkSession, source_dir: str, target: str, checkpoint
                       F.coalesce(F.sum(F.when(good, F.col("paid_amount"))), F.lit(Decimal("0.00")))
                       .cast("decimal(38,2)").alias("paid_total"),
                       F.count_if(F.col("status") == "failed").alias("failed_payments")))
-        stored = latest_version(spark, target)
-        write_version(fresh if stored is None else
-                      stored.join(days, "paid_day", "left_anti").unionByName(fresh), target)
+        update_rows(fresh, table)
 
     _follow(spark, {"payments": source_dir}, target, checkpoint, refresh, max_files_per_trigger)
-    stored = latest_version(spark, target)
+    stored = newest_rows(spark, table, "paid_day")
     if stored is None:
         return spark.createDataFrame([], "paid_day date, good_payments bigint, "
                                          "paid_total decimal(38,2), failed_payments bigint")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.operators import customers, sales, timeline
 from shoplens.operators.revenue import order_net_revenue_collapsed
+from shoplens.sources.tables import read_shop
 
 from shop_builder import T0, d, frames, golden, golden_rows
 
@@ -89,3 +92,26 @@ def test_margin_under_more_returns(spark):
     assert got["Audio"][3:5] == (3, 0) and got["Audio"][6:] == (None, None)
     level = sales.margin_sensitivity(golden(spark), rise=0).filter("stressed_margin_pct is not null")
     assert level.filter("stressed_margin_pct <> net_margin_pct or extra_refunds <> 0").count() == 0
+
+
+def _brier(rows, score):
+    return sum((score(r) - r["bought"]) ** 2 for r in rows) / len(rows)
+
+
+def test_propensity_beats_one_score_for_all(spark, data_dir):
+    t = read_shop(spark, f"{data_dir}/sf0.01")
+    rows = customers.repeat_purchase_propensity(t).collect()
+    assert all(0 <= r["score"] <= 1 and r["orders_before"] > 0 for r in rows)
+    assert len({r["customer_id"] for r in rows}) == len(rows)
+    earlier = customers.repeat_purchase_propensity(t, customers.DEFAULT_PROPENSITY_DATE - dt.timedelta(days=30)).collect()
+    constant = sum(r["bought"] for r in earlier) / len(earlier)
+    assert _brier(rows, lambda r: r["score"]) <= 0.97 * _brier(rows, lambda r: constant)
+
+
+def test_later_orders_never_change_a_propensity(spark, data_dir):
+    t = read_shop(spark, f"{data_dir}/sf0.001")
+    known = t.with_tables(shop_orders=t.shop_orders.filter(F.col("order_date") < F.lit(customers.DEFAULT_PROPENSITY_DATE)))
+    with_later, without = ({r["customer_id"]: r["score"] for r in customers.repeat_purchase_propensity(x).collect()}
+                           for x in (t, known))
+    assert with_later == without
+    assert customers.repeat_purchase_propensity(frames(spark)).count() == 0
