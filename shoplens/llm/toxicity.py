@@ -8,7 +8,9 @@ otherwise drown in ordinary words.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import functools
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -71,7 +73,7 @@ class ExampleIndex:
 
     ``terms`` (sorted), ``idf`` and ``marking`` describe the dimensions.
     Posting lists are ordered by term, then example.  Long lists are also
-    kept as rows of ``common``, and ``common_row`` has a term's row or -1."""
+    rows of ``common``, and ``common_row`` has a term's row or -1."""
 
     terms: np.ndarray
     idf: np.ndarray
@@ -79,7 +81,6 @@ class ExampleIndex:
     begins: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
-    common: np.ndarray
     common_row: np.ndarray
     toxic: np.ndarray
     names: np.ndarray
@@ -87,6 +88,15 @@ class ExampleIndex:
     clean_weight: float
     calibration: np.ndarray
 
+    @functools.cached_property
+    def common(self) -> np.ndarray:
+        """Weights of the longest lists by example; built where it is used, so that it never travels."""
+        out = np.zeros((int(self.common_row.max(initial=-1)) + 1, len(self.toxic)), np.float32)
+        for term in np.flatnonzero(self.common_row >= 0):
+            own = slice(self.begins[term], self.begins[term + 1])
+            out[self.common_row[term], self.examples[own]] = self.weights[own]
+        return out
+
     def search(self, at: np.ndarray, weight: np.ndarray, begins: np.ndarray, k: int, but: np.ndarray | None = None):
         """For each text its exact ``k`` most similar examples and their
         similarities, without example ``but``; ties go to the earlier example."""
@@ -139,10 +149,17 @@ def _vectors(data: np.ndarray, offsets: np.ndarray, terms: np.ndarray, idf: np.n
     return at, weight * np.sqrt(share / np.where(marks, of_marks, of_others)), np.searchsorted(text, np.arange(n + 1))
 
 
-def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _few_at_once(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and offsets of a few texts at a time, so that their terms take little memory."""
+    for first in range(0, len(texts), TEXTS_PER_BLOCK):
+        for _, data, offsets in text_slices(texts.slice(first, TEXTS_PER_BLOCK)):
+            yield data, offsets
+
+
+def _word_counts(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All words of the texts (sorted hashes) and in how many texts each occurs."""
     found = []
-    for _, data, offsets in text_slices(texts):
+    for data, offsets in _few_at_once(texts):
         start, end = spans(_LETTER[data], offsets)
         text, word = np.searchsorted(offsets, start, "right") - 1, span_hashes(data, start, end)
         order = np.lexsort((text, word))
@@ -160,32 +177,38 @@ def build_index(labelled: DataFrame, text_col: str = "text", name_col: str = "do
     rows = stage(labelled.filter(F.col("toxic").isNotNull()).select(
         F.coalesce(text_col, F.lit("")).alias("t"), F.col("toxic").cast("int").alias("y"), F.col(name_col).alias("name"),
         (F.col("weight") if "weight" in labelled.columns else F.lit(1.0)).alias("weight")))
-    sample = sorted(rows.collect(), key=lambda r: (-r["y"], r["t"], str(r["name"])))
-    totals = {y: sum(r["weight"] for r in sample if r["y"] == y) for y in (0, 1)}
-    if not (totals[0] and totals[1]):
-        return None
-    toxic = np.array([r["y"] for r in sample]) == 1
+    # Columns rather than rows reach the driver: texts and term counts take little more than their own size.
+    sample = rows.toArrow().combine_chunks()
+    order = sorted(range(sample.num_rows), key=lambda i: (-sample["y"][i].as_py(), str(sample["name"][i])))
+    sample = sample.take(pa.array(order, pa.int64()))
+    toxic, weights, texts = sample["y"].to_numpy() == 1, sample["weight"].to_numpy(), sample["t"]
     n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
-    texts = {y: rows.filter(F.col("y") == y).select("t") for y in (0, 1)}
-    frequent = _term_counts(texts[1], None).filter(F.col("n") >= MIN_TEXTS).collect()
-    frequent = sorted((int(np.int64(r["term"]).view(np.uint64)), r["n"]) for r in frequent)
-    known = np.array([t for t, _ in frequent], np.uint64)
-    in_toxic = np.array([n for _, n in frequent], float)
+    if not (n_toxic and n_clean):
+        return None
+    in_kind = {y: rows.filter(F.col("y") == y).select("t") for y in (0, 1)}
+
+    def counted(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        table = found.toArrow()
+        terms = table["term"].to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        return terms[order], table["n"].to_numpy()[order].astype(float)
+
+    known, in_toxic = counted(_term_counts(in_kind[1], None).filter(F.col("n") >= MIN_TEXTS))
     in_clean = np.zeros(len(known))
-    for r in _term_counts(texts[0], known).collect() if len(known) else []:
-        in_clean[np.searchsorted(known, np.int64(r["term"]).view(np.uint64))] = r["n"]
+    if len(known):
+        found, counts = counted(_term_counts(in_kind[0], known))
+        in_clean[np.searchsorted(known, found)] = counts
     # Counts less and plus a margin of chance, so that rare terms need a clear lead.
     chosen = (in_toxic - np.sqrt(in_toxic)) / n_toxic >= MIN_LIFT * (in_clean + 0.5) / n_clean
-    texts = pa.array([r["t"] for r in sample], pa.string())
     words, in_texts = _word_counts(texts)
     terms = np.union1d(words, known[chosen])
     counts = np.zeros(len(terms))
     counts[np.searchsorted(terms, words)] = in_texts
     counts[np.searchsorted(terms, known[chosen])] = (in_toxic + in_clean)[chosen]
-    marking, idf = np.isin(terms, known[chosen]), np.log((len(sample) + 1) / np.maximum(counts, 1))
+    marking, idf = np.isin(terms, known[chosen]), np.log((len(toxic) + 1) / np.maximum(counts, 1))
 
     parts, begin = [], 0
-    for _, data, offsets in text_slices(texts):
+    for data, offsets in _few_at_once(texts):
         at, weight, begins = _vectors(data, offsets, terms, idf, marking)
         parts.append((at.astype(np.int32), weight.astype(np.float32),
                       np.repeat(np.arange(len(begins) - 1, dtype=np.int32), np.diff(begins)) + np.int32(begin)))
@@ -196,18 +219,16 @@ def build_index(labelled: DataFrame, text_col: str = "text", name_col: str = "do
     frequent = np.argsort(-np.diff(begins), kind="stable")[:COMMON_TERMS]
     common_row = np.full(len(terms), -1, np.int32)
     common_row[frequent] = np.arange(len(frequent))
-    common, row = np.zeros((len(frequent), len(sample)), np.float32), common_row[at]
-    common[row[row >= 0], example[row >= 0]] = weight[row >= 0]
-    clean_weight = (totals[0] / n_clean) / (totals[1] / n_toxic)
-    own = np.searchsorted(example, np.arange(len(sample) + 1))
-    bare = np.bincount(example, marking[at], len(sample)) == 0
+    clean_weight = weights[~toxic].mean() / weights[toxic].mean()
+    own = np.searchsorted(example, np.arange(len(toxic) + 1))
+    bare = np.bincount(example, marking[at], len(toxic)) == 0
     rate = (bare & toxic).sum() / max(1e-9, (bare & toxic).sum() + clean_weight * (bare & ~toxic).sum())
-    index = ExampleIndex(terms, idf, marking, begins, example[order], weight[order], common, common_row, toxic,
-                         np.array([r["name"] for r in sample]), float(rate), clean_weight, np.zeros(2))
+    index = ExampleIndex(terms, idf, marking, begins, example[order], weight[order], common_row, toxic,
+                         np.array(sample["name"].to_pylist()), float(rate), clean_weight, np.zeros(2))
     # Each example, judged by the others, shows what a share of votes is worth.
-    raw = np.array([index.vote(*near) for near in index.search(at, weight, own, NEIGHBOURS, np.arange(len(sample)))])
+    raw = np.array([index.vote(*near) for near in index.search(at, weight, own, NEIGHBOURS, np.arange(len(toxic)))])
     calibration = fit_logistic(raw, toxic.astype(float), np.where(toxic, 1.0, clean_weight), ridge=0.01)
-    return ExampleIndex(**{**index.__dict__, "calibration": calibration})
+    return replace(index, calibration=calibration)
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text", name_col: str = "doc_id") -> DataFrame:
