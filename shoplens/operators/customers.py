@@ -285,3 +285,44 @@ def repeat_purchase_propensity(t: ShopTables, as_of: dt.datetime = DEFAULT_PROPE
         ((F.count_if("then_bought") + PRIOR_CUSTOMERS * mean) / (F.count(F.lit(1)) + PRIOR_CUSTOMERS)).alias("share"))
     return (history.filter("orders_before > 0").withColumn("level", level("orders_before")).join(shares, "level", "left")
             .select("customer_id", "orders_before", "bought", F.coalesce("share", F.lit(mean)).alias("score")))
+
+
+def customer_growth_monthly(t: ShopTables) -> DataFrame:
+    """Per calendar month: active customers, split into new, retained and won
+    back ones, those lost since the month before, and the cash net revenue of
+    new and returning customers.  Months without completed orders are listed.
+
+    Orders collapse to one row per customer and month before customers'
+    months are put in order, so the busiest customer holds one row a month.
+    The last steps see one row per month.
+    """
+    completed = order_cash_rollup(t, collapse_payments=True).filter(F.col("status") == COMPLETED)
+    active = (completed.groupBy("customer_id", month_start("order_date").alias("month"))
+              .agg(F.sum("view_net").alias("net")))
+    by_customer = Window.partitionBy("customer_id").orderBy("month")
+    seen = active.withColumns({"earlier": F.lag("month").over(by_customer),
+                               "later": F.lead("month").over(by_customer)})
+    is_new = F.col("earlier").isNull()
+    is_retained = F.col("earlier") == F.add_months("month", -1)
+    monthly = seen.groupBy("month").agg(
+        F.count("*").alias("active_customers"),
+        F.count_if(is_new).alias("new_customers"),
+        F.count_if(is_retained).alias("retained_customers"),
+        F.count_if(~is_new & ~is_retained).alias("reactivated_customers"),
+        F.count_if(~F.col("later").eqNullSafe(F.add_months("month", 1))).alias("leaving"),
+        F.sum(F.when(is_new, F.col("net"))).alias("new_revenue"),
+        F.sum(F.when(~is_new, F.col("net"))).alias("returning_revenue"))
+
+    in_order = Window.orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), F.col("month"))
+    figures = [c for c in monthly.columns if c != "month"]
+    own_month = F.col("calendar_month") == F.col("month")
+    calendar = (monthly.withColumn("until", until)
+                .withColumn("calendar_month", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+                .select(F.col("calendar_month").alias("month"),
+                        *[F.coalesce(F.when(own_month, F.col(c)), F.lit(0)).alias(c) for c in figures]))
+    counts = ["active_customers", "new_customers", "retained_customers", "reactivated_customers"]
+    return calendar.select(
+        "month", *[F.col(c).cast("bigint").alias(c) for c in counts],
+        F.coalesce(F.lag("leaving").over(in_order), F.lit(0)).cast("bigint").alias("lost_customers"),
+        *[F.col(c).cast("decimal(38,2)").alias(c) for c in ("new_revenue", "returning_revenue")])

@@ -368,3 +368,48 @@ def margin_sensitivity(t: ShopTables, rise: int = 2) -> DataFrame:
         exact_quotient(further.cast(wide), 100 * F.col("returned_orders"), 2, num_scale=2).alias("extra_refunds"),
         exact_quotient(left.cast(wide), (F.col("returned_orders") * F.col("revenue")).cast(wide), 2,
                        num_scale=2, den_scale=2).alias("stressed_margin_pct"))
+
+
+def profit_change_drivers(t: ShopTables) -> DataFrame:
+    """Per month and category sold in it and in the month before: the change
+    in gross profit, explained by volume, prices, discounts and assortment.
+
+    A product sold in both months splits its own change: volume is last
+    month's profit scaled by the change in units, price what the new prices
+    add to the gross of the units sold now, discount the rest.  The whole
+    change of any other product is assortment.  Each month's sales are dealt
+    to that month and the next one, so lines are aggregated once.
+    """
+    lines = completed_lines(t, with_order_date=True).withColumn("month", month_start("order_date"))
+    sales = lines.groupBy("product_id", "month").agg(
+        F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"),
+        F.sum(F.col("quantity") * F.col("unit_price")).alias("gross"))
+    cost = F.coalesce(F.col("units") * F.col("unit_cost"), F.lit(Decimal("0.00")))
+    figures = F.struct("units", F.col("gross").cast("decimal(38,2)").alias("gross"),
+                       (F.col("revenue") - cost).cast("decimal(38,2)").alias("profit"))
+    dealt = sales.join(product_catalogue(t), "product_id").withColumn("figures", figures).select(
+        "product_id", "category_name", "figures", F.posexplode(F.array("month", F.add_months("month", 1))).alias("age", "month"))
+    products = dealt.groupBy("month", "category_name", "product_id").agg(
+        F.max(F.when(F.col("age") == 0, F.col("figures"))).alias("now"),
+        F.max(F.when(F.col("age") == 1, F.col("figures"))).alias("before"))
+
+    nothing = F.lit(Decimal("0.00")).cast("decimal(38,2)")
+    units, units_before = F.col("now.units"), F.col("before.units")
+    change = F.coalesce("now.profit", nothing) - F.coalesce("before.profit", nothing)
+    in_both = F.coalesce((units > 0) & (units_before > 0), F.lit(False))
+    volume = exact_quotient(F.col("before.profit") * (units - units_before), units_before, 2, num_scale=2)
+    price = exact_quotient(F.col("now.gross") * units_before - F.col("before.gross") * units, units_before, 2,
+                           num_scale=2)
+    split = products.select(
+        "month", "category_name", "now", "before", change.alias("change"),
+        F.when(in_both, volume).alias("volume"), F.when(in_both, price).alias("price"),
+        F.when(~in_both, change).alias("assortment"))
+    effects = {"gross_profit": F.col("now.profit"), "profit_change": F.col("change"),
+               "volume_effect": F.col("volume"), "price_effect": F.col("price"),
+               "discount_effect": F.col("change") - F.col("volume") - F.col("price"),
+               "assortment_effect": F.col("assortment")}
+    return (split.groupBy("month", "category_name")
+            .agg(F.count("now").alias("sold_now"), F.count("before").alias("sold_before"),
+                 *[F.coalesce(F.sum(c), nothing).cast("decimal(38,2)").alias(name) for name, c in effects.items()])
+            .filter((F.col("sold_now") > 0) & (F.col("sold_before") > 0))
+            .select("month", "category_name", *effects))

@@ -7,17 +7,21 @@ caller acts on it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import approximate as _approximate
 from shoplens.operators import customers as _customers
 from shoplens.operators import ledger as _ledger
+from shoplens.operators import mart as _mart
 from shoplens.operators import quality as _quality
 from shoplens.operators import ranking as _ranking
 from shoplens.operators import revenue as _revenue
 from shoplens.operators import sales as _sales
 from shoplens.operators import summary as _summary
 from shoplens.operators import timeline as _timeline
+from shoplens.sources import buckets as _buckets
 from shoplens.sources.store import work_folder
 from shoplens.sources.tables import read_shop
 
@@ -387,3 +391,27 @@ def margin_sensitivity(spark: SparkSession, root: str) -> DataFrame:
 def repeat_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Per customer, the estimated probability of a completed order within 30 days, and whether one came."""
     return _customers.repeat_purchase_propensity(_shop(spark, root))
+
+
+def customer_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar month, customers gained, kept, won back and lost, and the revenue of new and returning ones."""
+    return _customers.customer_growth_monthly(_shop(spark, root))
+
+
+def profit_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and category, the change in gross profit by volume, prices, discounts and assortment."""
+    return _sales.profit_change_drivers(_shop(spark, root))
+
+
+def build_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines with their share of payments and refunds, stored by order month for the reports to read."""
+    path = work_folder(spark, "sales-mart")
+    _mart.store_mart(_mart.sales_mart(_shop(spark, root)), path)
+    return _mart.read_mart(spark, path).select(*_mart.MART_COLUMNS)
+
+
+def store_orders_for_joins(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and what hangs off them stored in buckets by order, and the rows each order has in every table."""
+    database = f"orders_{uuid.uuid4().hex[:12]}"
+    _buckets.store_by_order(_shop(spark, root), database, work_folder(spark, "order-buckets"))
+    return _buckets.rows_per_order(_buckets.read_by_order(spark, database))
