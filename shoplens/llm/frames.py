@@ -21,6 +21,8 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
         for batch in batches:
             if batch.num_rows:
                 yield function(batch)
+        # The process may serve other stages next: hand memory of past batches back.
+        pa.default_memory_pool().release_unused()
     return df.mapInArrow(run, schema)
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import functools
 import os
+import threading
 import zlib
 from collections.abc import Iterator
 
@@ -21,6 +21,7 @@ END_OF_DOCUMENT = 1
 _CACHED_WORDS = 300_000
 _LONGEST_CACHED = 48
 _TEXTS_AT_ONCE = 200
+_IDLE_SECONDS = 5
 # A control character that is a token of its own and appears in no word cut at it.
 _SEPARATOR = "\x01"
 # White space for str.split() that the tokenizer takes for ordinary characters.
@@ -87,9 +88,24 @@ class WordTokenizer:
         return out
 
 
-@functools.cache
+_kept: dict[str, WordTokenizer] = {}
+_release: threading.Timer | None = None
+
+
 def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
+    """This process's tokenizer for a file, with the words it knows.
+
+    Spark reuses Python processes for later stages, so it is let go once no
+    batch has asked for it for a while."""
+    global _release
+    if _release:
+        _release.cancel()
+    _release = threading.Timer(_IDLE_SECONDS, _kept.clear)
+    _release.daemon = True
+    _release.start()
+    found = _kept.get(path) or WordTokenizer(path)
+    _kept[path] = found
+    return found
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, text_col: str = "text", id_col: str = "doc_id",
