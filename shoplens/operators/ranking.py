@@ -45,9 +45,9 @@ def _with_rank(df: DataFrame, name: str, order: OrderSpec, ranges: int) -> DataF
     starts = (placed.groupBy("__range").agg(F.count("*").alias("__rows"))
               .select("__range", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__start")))
     # One row per range, so the broadcast holds a few numbers per million rows.
+    # The rank may bear a helper column's name, so the result is selected, not dropped down to.
     return (placed.join(F.broadcast(starts), "__range")
-            .withColumn(name, F.col("__start") + F.col("__place") + 1)
-            .drop("__range", "__place", "__start"))
+            .select(*df.columns, (F.col("__start") + F.col("__place") + 1).alias(name)))
 
 
 def add_global_ranks(df: DataFrame, orders: dict[str, OrderSpec], *,

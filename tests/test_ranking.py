@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import add_global_ranks, ntile_of_rank
+from shoplens.operators.ranking import add_global_ranks, global_rank, ntile_of_rank
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +44,10 @@ def test_keep_ranks_up_to(spark, values):
     ranked, _ = add_global_ranks(values, {"r": [("id", True)]}, rows_per_range=100,
                                  keep_ranks_up_to=lambda n: n // 10)
     assert sorted(r["id"] for r in ranked.collect()) == list(range(1, 201))
+
+
+@pytest.mark.parametrize("name", ["__place", "__range", "__start"])
+def test_rank_of_many_ranges_under_any_name(spark, values, name):
+    ranked = global_rank(values, [("id", True)], name, rows_per_range=150)
+    assert ranked.columns == [*values.columns, name]
+    assert ranked.filter(F.col(name) != F.col("id")).count() == 0
