@@ -21,10 +21,11 @@ from shoplens.operators.links import components
 from shoplens.session import stage
 
 SHINGLE_WORDS = 5
-# Shingles found in more than this share of a sample are left out of the
+# Shingles found in more than this share of the texts are left out of the
 # sketches: leaving the same shingles out of both sets never adds differences.
 COMMON_SHARE = 0.002
-SAMPLE_DOCUMENTS = 10_000
+# Texts whose shingles are counted at once.
+COUNTED_TEXTS = 5_000
 # 64-bit words of a set's sketch.
 SKETCH_WORDS = 16
 
@@ -80,20 +81,36 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_batches(docs.select(id_col, F.xxhash64(text_col).alias("_text_hash"), text_col), sign, schema)
 
 
-def _common_shingles(docs: DataFrame, text_col: str, documents: int) -> np.ndarray:
-    """Shingles frequent in a sample of about SAMPLE_DOCUMENTS of the
-    ``documents`` texts, at most (shingles per text / share) of them.
+def _common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
+    """All shingles found in more than COMMON_SHARE of the texts, and none
+    found in less than half of that share.
 
+    Texts are counted in blocks.  A block names the shingles above half the
+    share of its own texts, so a common one misses less than half of its count.
     They only make the search faster; any choice gives the same result."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents))
-    sample = docs.select(text_col).sample(False, share, 11)
-
-    def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(list(shingle_sets(batch.column(0)))).view(np.int64))], ["h"])
-
-    least = max(5, int(COMMON_SHARE * share * documents))
-    found = map_batches(sample, shingles, "h long").groupBy("h").count().filter(F.col("count") > least)
+    def count(batches):
+        def block() -> pa.RecordBatch:
+            values, counts = np.unique(np.concatenate(sets), return_counts=True)
+            often = counts > max(1, COMMON_SHARE / 2 * len(sets))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.append(values[often].view(np.int64), 0)), pa.array(np.append(counts[often], 0)),
+                 pa.array(np.append(np.zeros(often.sum(), np.int64), len(sets)))], ["h", "found", "texts"])
+
+        sets: list[np.ndarray] = []
+        for batch in batches:
+            for values in shingle_sets(batch.column(0)):
+                sets.append(values)
+                if len(sets) == COUNTED_TEXTS:
+                    yield block()
+                    sets = []
+        if sets:
+            yield block()
+
+    # A row with texts above 0 tells the size of a block and names no shingle.
+    counted = stage(docs.select(text_col).mapInArrow(count, "h long, found long, texts long"))
+    texts = counted.agg(F.sum("texts")).first()[0] or 0
+    found = (counted.filter("texts = 0").groupBy("h").agg(F.sum("found").alias("found"))
+             .filter(F.col("found") > max(5, COMMON_SHARE / 2 * texts)))
     return np.sort(np.array([r["h"] for r in found.select("h").collect()], np.int64).view(np.uint64))
 
 
@@ -187,7 +204,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min(id_col).alias("_first"), F.min(F.struct(id_col, "_text_hash"))["_text_hash"].alias("_text_hash"),
         F.min("n_shingles").alias("n_shingles"),
         *[F.min(f"s{k}").alias(f"s{k}") for k in range(SKETCH_WORDS)])
-    keys = _key_rows(docs, text_col, _common_shingles(docs, text_col, signed.count()))
+    keys = _key_rows(docs, text_col, _common_shingles(docs, text_col))
     per_key = Window.partitionBy("key")
     buckets = stage(keys.withColumns({"least": F.min("set").over(per_key), "greatest": F.max("set").over(per_key)})
                     .filter("least < greatest").select("key", "set", "least").distinct())

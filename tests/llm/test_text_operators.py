@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,16 @@ def test_one_of_near_duplicates_stays_whatever_the_ids(spark):
     assert Counter(map(tuple, got)) == Counter([(1, a), (1, b), (None, c), (3, d + " more"), (None, None)])
 
 
+def test_common_shingles_are_counted_over_all_texts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COUNTED_TEXTS", 700)
+    often, seldom = "one two three four five", "six seven eight nine ten"
+    rows = [(often if i % 250 == 0 else seldom if i % 2400 == 1 else f"word number {i} stands alone",) for i in range(12_000)]
+    texts = spark.createDataFrame(rows, "text string")
+    found = jaccard_join._common_shingles(texts, "text")
+    expected = [v[0] for v in jaccard_join.shingle_sets(pa.array([often]))]
+    assert found.tolist() == expected
+
+
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(3)
     for size in (1, 2, 5, 9, 30, 255, 256, 700):
