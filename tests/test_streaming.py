@@ -7,6 +7,8 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
+
 from shoplens.operators import quality, revenue, sales
 from shoplens.streaming import ingest, live_reports
 from shoplens.streaming.common import latest_version, write_version
@@ -167,3 +169,29 @@ def test_margin_alerts_follow_the_current_cost(spark, scratch):
     got = run(dearer)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.drop("below_target").collect()))
     assert got.count() > 0
+
+
+def test_one_refresh_serves_all_micro_batches_and_survives_a_crash(spark, scratch, monkeypatch):
+    tables = ("shop_orders", "payments", "order_returns")
+    shop = golden(spark)
+    for name in tables:
+        for part in range(2):
+            getattr(shop, name).write.parquet(os.path.join(scratch, name, f"wave-{part}"))
+    args = (spark, {n: os.path.join(scratch, n, "*") for n in tables}, os.path.join(scratch, "kpis"),
+            os.path.join(scratch, "checkpoint"), 1)
+    upsert, calls = live_reports.upsert_monthly_kpis, []
+
+    def fails_first(*given):
+        calls.append(given)
+        if len(calls) == 1:
+            raise RuntimeError("stopped by the test")
+        return upsert(*given)
+
+    monkeypatch.setattr(live_reports, "upsert_monthly_kpis", fails_first)
+    with pytest.raises(RuntimeError):
+        live_reports.monthly_kpis_stream(*args)
+    got = live_reports.monthly_kpis_stream(*args)
+    assert len(calls) == 2
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, revenue.monthly_kpis(shop).collect()))
+    live_reports.monthly_kpis_stream(*args)
+    assert len(calls) == 2
