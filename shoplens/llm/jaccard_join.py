@@ -24,8 +24,9 @@ SHINGLE_WORDS = 5
 # Shingles found in more than this share of the texts are left out of the
 # sketches: leaving the same shingles out of both sets never adds differences.
 COMMON_SHARE = 0.002
-# Texts whose shingles are counted at once.
+# Texts whose shingles are counted at once, and the most texts looked up by a broadcast.
 COUNTED_TEXTS = 5_000
+BROADCAST_TEXTS = 1_000_000
 # 64-bit words of a set's sketch.
 SKETCH_WORDS = 16
 
@@ -60,7 +61,7 @@ def _set_id(values: np.ndarray) -> int:
 
 
 def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per document: a hash of its text, set size, set name and a 1,024-bit parity sketch of the set."""
+    """Per document: a hash of its id and text, set size, set name and a 1,024-bit parity sketch of the set."""
     id_type = dict(docs.dtypes)[id_col]
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -74,11 +75,11 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(size, pa.int64()), pa.array(name, pa.int64()),
              *(pa.array(np.ascontiguousarray(sketches[:, k])) for k in range(SKETCH_WORDS))],
-            [id_col, "_text_hash", "n_shingles", "set", *(f"s{k}" for k in range(SKETCH_WORDS))])
+            [id_col, "_row", "n_shingles", "set", *(f"s{k}" for k in range(SKETCH_WORDS))])
 
-    schema = f"`{id_col}` {id_type}, _text_hash long, n_shingles long, `set` long, " + ", ".join(
+    schema = f"`{id_col}` {id_type}, _row long, n_shingles long, `set` long, " + ", ".join(
         f"s{k} long" for k in range(SKETCH_WORDS))
-    return map_batches(docs.select(id_col, F.xxhash64(text_col).alias("_text_hash"), text_col), sign, schema)
+    return map_batches(docs.select(id_col, F.xxhash64(id_col, text_col).alias("_row"), text_col), sign, schema)
 
 
 def _common_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
@@ -165,16 +166,21 @@ def _key_rows(docs: DataFrame, text_col: str, common: np.ndarray) -> DataFrame:
     return docs.select(text_col).mapInArrow(rows, "key long, `set` long")
 
 
-def _may_link(a: str, b: str, sketch_words: int):
+def _differing(a: str, b: str):
+    """Differing bits of two sketches, at most the number of shingles in one of the sets only."""
+    return sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(SKETCH_WORDS)), F.lit(0))
+
+
+def _may_link(a: str, b: str):
     """Whether sizes and sketches leave room for a similarity of 0.8."""
-    differing = sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in range(sketch_words)),
-                    F.lit(0))
     x, y = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (5 * x >= 4 * y) & (5 * y >= 4 * x) & (9 * differing <= x + y)
+    return (5 * x >= 4 * y) & (5 * y >= 4 * x) & (9 * _differing(a, b) <= x + y)
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets whose similarity is at least 0.8, from their texts."""
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The pairs (a, b) of sets whose similarity is at least 0.8, from their texts.
+
+    Only texts of these pairs leave their place in ``docs``."""
     def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
         keep = []
         for x, y in zip(shingle_sets(batch.column(2)), shingle_sets(batch.column(3))):
@@ -182,6 +188,12 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             keep.append(100 * both >= 80 * (len(x) + len(y) - both))
         return batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    needed = stage(sets.select("set", "_row").join(named, "set"))
+    few = needed.count() <= BROADCAST_TEXTS
+    texts = stage(docs.select(F.xxhash64(id_col, text_col).alias("_row"), F.col(text_col).alias("text"))
+                  .join(F.broadcast(needed) if few else needed, "_row")
+                  .select("set", "text").dropDuplicates(["set"]))
     full = (pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b")
             .select("a", "b", "text_a", "text_b"))
@@ -195,36 +207,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with nothing.
 
     Ids must not be null.  Rows that repeat an id keep one class when their
-    texts link.  Equal sets are compared once.  Every set is compared
-    first with one other, the least set of most of its keys; where that leaves
-    several classes under one key, all pairs across the classes that the sketches allow follow.
+    texts link.  Equal sets are compared once.  Every set is compared first
+    with one other, the most similar by sketch of the least sets of its keys;
+    where that leaves several classes under one key, all pairs across the
+    classes that the sketches allow follow.
     """
     signed = stage(_signatures(docs, id_col, text_col))
-    sets = signed.filter("n_shingles > 0").groupBy("set").agg(
-        F.min(id_col).alias("_first"), F.min(F.struct(id_col, "_text_hash"))["_text_hash"].alias("_text_hash"),
-        F.min("n_shingles").alias("n_shingles"),
+    sets = stage(signed.filter("n_shingles > 0").groupBy("set").agg(
+        F.min(F.struct(id_col, "_row")).alias("_least"), F.min("n_shingles").alias("n_shingles"),
         *[F.min(f"s{k}").alias(f"s{k}") for k in range(SKETCH_WORDS)])
+        .withColumns({"_first": F.col("_least")[id_col], "_row": F.col("_least._row")}).drop("_least"))
     keys = _key_rows(docs, text_col, _common_shingles(docs, text_col))
     per_key = Window.partitionBy("key")
     buckets = stage(keys.withColumns({"least": F.min("set").over(per_key), "greatest": F.max("set").over(per_key)})
                     .filter("least < greatest").select("key", "set", "least").distinct())
-    sets = stage(sets)
-
-    def possible(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.set"))
-                .join(sets.alias("y"), F.col("b") == F.col("y.set"))
-                .filter(_may_link("x", "y", SKETCH_WORDS)).select("a", "b"))
-
-    # One text per set travels: that of the partner it shares the most keys with.
-    closest = (buckets.filter("set <> least").groupBy("set", "least").agg(F.count(F.lit(1)).alias("keys"))
-               .groupBy("set").agg(F.max_by("least", F.struct("keys", "least")).alias("least")))
-    first = stage(possible(closest.select(F.col("least").alias("a"), F.col("set").alias("b"))))
-    members = buckets.select("set").distinct().join(sets.select("set", "_first", "_text_hash"), "set")
-    texts = stage(docs.select(F.col(id_col).alias("_first"), F.xxhash64(text_col).alias("_text_hash"),
-                              F.col(text_col).alias("text"))
-                  .join(members, ["_first", "_text_hash"]).dropDuplicates(["_first", "_text_hash", "set"])
-                  .select("set", "text"))
-    links = stage(_verified(first, texts))
+
+    sketches = sets.drop("_first", "_row")
+    first = stage(buckets.filter("set <> least").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct()
+                  .join(sketches.alias("x"), F.col("a") == F.col("x.set"))
+                  .join(sketches.alias("y"), F.col("b") == F.col("y.set"))
+                  .filter(_may_link("x", "y")).select("a", "b", _differing("x", "y").alias("differing"))
+                  .groupBy("b").agg(F.min_by("a", F.struct("differing", "a")).alias("a")).select("a", "b"))
+    links = stage(_verified(first, sets, docs, id_col, text_col))
 
     classes = stage(components(links))
     labelled = (buckets.join(classes, F.col("set") == F.col("id"), "left")
@@ -235,14 +239,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = still_open.groupBy("key").agg(F.bit_xor(F.xxhash64("set")).alias("_a"),
                                             F.bit_xor(F.xxhash64(F.lit(1), "set")).alias("_b"), F.count(F.lit(1)).alias("_n"))
     telling = members.groupBy("_a", "_b", "_n").agg(F.min("key").alias("key")).select("key")
-    left = stage(still_open.join(telling, "key", "left_semi").join(sets, "set")
-                 .select("key", "set", "class", "n_shingles", *[f"s{k}" for k in range(SKETCH_WORDS)]))
+    left = stage(still_open.join(telling, "key", "left_semi").join(sketches, "set"))
     x, y = left.alias("x"), left.alias("y")
-    more = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class") < F.col("y.class"))
-                   & _may_link("x", "y", SKETCH_WORDS))
-            .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
-    classes = stage(components(links.union(_verified(more, texts))))
+    more = stage(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class") < F.col("y.class")) & _may_link("x", "y"))
+                 .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
+                 .join(first, ["a", "b"], "left_anti"))
+    classes = stage(components(links.union(_verified(more, sets, docs, id_col, text_col))))
 
     placed = (sets.select("set", "_first").join(classes, F.col("set") == F.col("id"), "left")
               .select("set", "_first", F.coalesce("component", "set").alias("class")))

@@ -105,6 +105,38 @@ def test_common_shingles_are_counted_over_all_texts(spark, monkeypatch):
     assert found.tolist() == expected
 
 
+def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
+    rng = random.Random(3)
+    base = [f"b{i}" for i in range(120)]
+    rows = []
+    for i in range(150):
+        copy = list(base)
+        copy[rng.randrange(120)] = f"changed{i}"
+        rows.append((i, " ".join(copy)))
+        # Four texts each share a passage.
+        rows.append((1000 + i, " ".join([f"w{i}x{k}" for k in range(120)] + [f"p{i // 4}x{k}" for k in range(80)])))
+    compared, moved = [], []
+    verified, stage = jaccard_join._verified, jaccard_join.stage
+
+    def counting(pairs, *args):
+        compared.append(pairs.count())
+        return verified(pairs, *args)
+
+    def watching(df):
+        staged = stage(df)
+        if "text" in staged.columns:
+            moved.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "stage", watching)
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["component_id"] for r in got.collect()} == {i: 0 if i < 150 else i for i, _ in rows}
+    assert sum(compared) <= 2 * len(rows)
+    # Texts that only share a passage aren't fetched.
+    assert sum(moved) <= 150
+
+
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(3)
     for size in (1, 2, 5, 9, 30, 255, 256, 700):
