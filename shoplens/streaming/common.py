@@ -8,10 +8,9 @@ stored tables on the shared file system hold results:
   its arrival time, so the log is partitioned by arrival month and a batch is
   checked only against the months it touches before it is appended;
 * a *versioned table* (a small result such as daily totals or per-month
-  sums) is written as a new version folder per micro-batch, named by batch
-  id, and a marker row written last publishes it; readers take the newest
+  sums) is written as a new version folder per refresh, and a marker row written last publishes it; readers take the newest
   published version, so a half-written one is never seen;
-* an *updated table* gets new values of the rows that a micro-batch touches,
+* an *updated table* gets new values of the rows that a refresh touches,
   and readers take the newest of each key.
 
 Every micro-batch is idempotent: replaying it after a failure re-derives the
