@@ -33,15 +33,22 @@ from shoplens.schema import SCHEMAS
 from shoplens.session import use_shop_calendar
 
 ARRIVAL_MONTH = "arrival_month"
+# A micro-batch takes about this much of what has landed, in however many files.
+BATCH_BYTES = 256 << 20
 
 
 def read_stream(spark: SparkSession, source_dir: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files landing in ``source_dir`` with ``table``'s schema."""
+    """Stream the files landing in ``source_dir`` with ``table``'s schema.
+
+    Micro-batches are limited by size, so that many small files don't make
+    many small batches; ``max_files_per_trigger`` limits them by files instead."""
     use_shop_calendar(spark)
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(source_dir)
 
 

@@ -10,7 +10,7 @@ from decimal import Decimal as D
 import pytest
 
 from shoplens.operators import quality, revenue, sales
-from shoplens.streaming import ingest, live_reports
+from shoplens.streaming import common, ingest, live_reports
 from shoplens.streaming.common import latest_version, write_version
 
 from shop_builder import d, golden, golden_rows, ts
@@ -43,6 +43,24 @@ def test_ingest_drops_copies_and_resumes(spark, scratch):
     assert sorted(r["order_id"] for r in out2.collect()) == [1, 2, 3, 4, 5]
 
 
+def test_micro_batches_are_limited_by_size_not_by_files(spark, scratch, monkeypatch):
+    landing, batches = os.path.join(scratch, "landing"), []
+    for i, row in enumerate(golden_rows()["payments"]):
+        _land(spark, [row], "payments", landing, f"w{i}")
+
+    def run(name):
+        batches.clear()
+        out = ingest.ingest_stream(spark, os.path.join(landing, "*"), "payments", "payment_id", os.path.join(scratch, name),
+                                   os.path.join(scratch, f"{name}-ckpt"), after_batch=lambda batch: batches.append(batch.count()))
+        return out.count()
+
+    stored = run("small-files")
+    assert len(batches) == 1 and stored == batches[0]
+    monkeypatch.setattr(common, "BATCH_BYTES", 1)
+    assert run("large-files") == stored
+    assert len(batches) > 1 and sum(batches) == stored
+
+
 def test_daily_payments_counts_late_rows_once(spark, scratch):
     rows = golden_rows()["payments"]
     late_at = ts("2025-03-01 00:00:00")
