@@ -176,15 +176,8 @@ def category_return_rate(t: ShopTables) -> DataFrame:
     """Per category: completed orders holding it, how many of them have any
     return (any status), and the rate.  A return is charged to every
     category of its order."""
-    lines = completed_lines(t)
-    # Flag returned orders while the lines are still partitioned by order,
-    # then map products to categories.
     returned = _returned_order_ids(t).withColumn("has_return", F.lit(True))
-    order_products = (lines.select("order_id", "product_id").distinct()
-                      .join(returned, "order_id", "left"))
-    flagged = (with_category(t, order_products)
-               .select("category_name", "order_id", "has_return").distinct())
-    return (flagged.groupBy("category_name")
+    return (order_categories(t).join(returned, "order_id", "left").groupBy("category_name")
             .agg(F.count_if(F.col("has_return").isNotNull()).alias("returned_orders"),
                  F.count("*").alias("completed_orders"))
             .select("category_name",
@@ -233,6 +226,20 @@ def with_category(t: ShopTables, df: DataFrame) -> DataFrame:
     return df.join(category_lookup(t), "product_id", "inner")
 
 
+def order_categories(t: ShopTables) -> DataFrame:
+    """Each completed order with each category it holds.
+
+    Copies of a line name the same order and product, so they need no removal
+    of their own, and all steps after the category share one shuffle by order."""
+    return (with_category(t, t.order_items.select("order_id", "product_id"))
+            .join(completed_order_ids(t), "order_id", "left_semi").select("order_id", "category_name").distinct())
+
+
+def with_returned_lines(t: ShopTables, returned: DataFrame) -> ShopTables:
+    """The tables with only those order lines that ``returned`` names by ``order_item_id``."""
+    return t.with_tables(order_items=t.order_items.join(returned.select("order_item_id"), "order_item_id", "left_semi"))
+
+
 def sales_line_categories(t: ShopTables) -> DataFrame:
     """order_item_id -> category_name for every sales line."""
     return with_category(t, completed_lines(t).select("order_item_id", "product_id")) \
