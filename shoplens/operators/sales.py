@@ -254,7 +254,7 @@ def margin_after_refunds(t: ShopTables) -> DataFrame:
     ret_lines = (t.return_items.dropDuplicates(["return_item_id"])
                  .join(refunded, "return_id", "left_semi")
                  .select("order_item_id", "refund_amount"))
-    refunds = (ret_lines.join(sales_line_categories(t), "order_item_id", "inner")
+    refunds = (ret_lines.join(sales_line_categories(with_returned_lines(t, ret_lines)), "order_item_id", "inner")
                .groupBy("category_name").agg(F.sum("refund_amount").alias("refunds")))
     joined = base.join(refunds, "category_name", "left").withColumn(
         "refunds", F.coalesce(F.col("refunds"), F.lit(Decimal("0.00"))).cast("decimal(38,2)"))
@@ -318,7 +318,7 @@ def margin_after_refunds_monthly(t: ShopTables, target: int = 20) -> DataFrame:
     ret_lines = (t.return_items.dropDuplicates(["return_item_id"])
                  .join(refunded, "return_id", "left_semi")
                  .select("order_item_id", "refund_amount"))
-    lines = (completed_lines(t, with_order_date=True)
+    lines = (completed_lines(with_returned_lines(t, ret_lines), with_order_date=True)
              .select("order_item_id", "product_id", month_start("order_date").alias("month")))
     line_keys = with_category(t, lines).select("order_item_id", "month", "category_name")
     refunds = (ret_lines.join(line_keys, "order_item_id", "inner")
@@ -359,14 +359,12 @@ def margin_sensitivity(t: ShopTables, rise: int = 2) -> DataFrame:
     """Per category: the margin after refunds if the return rate rose by
     ``rise`` percentage points, each further returned order costing the
     present mean refund; null where no order was returned."""
-    lines = with_category(t, completed_lines(t).select("order_id", "order_item_id", "product_id"))
     refunded = t.order_returns.filter(F.col("status") == "refunded").select("return_id")
-    returned = (t.return_items.join(refunded, "return_id", "left_semi").select("order_item_id").distinct()
-                .withColumn("returned", F.lit(True)))
-    orders = (lines.join(returned, "order_item_id", "left").groupBy("category_name", "order_id")
-              .agg(F.max("returned").alias("returned"))
-              .groupBy("category_name").agg(F.count(F.lit(1)).alias("completed_orders"),
-                                            F.count("returned").alias("returned_orders")))
+    returned = with_returned_lines(t, t.return_items.join(refunded, "return_id", "left_semi"))
+    some = order_categories(returned).groupBy("category_name").agg(F.count(F.lit(1)).alias("returned_orders"))
+    orders = (order_categories(t).groupBy("category_name").agg(F.count(F.lit(1)).alias("completed_orders"))
+              .join(some, "category_name", "left")
+              .withColumn("returned_orders", F.coalesce("returned_orders", F.lit(0).cast("bigint"))))
     wide = "decimal(38,2)"
     further = F.lit(rise) * F.col("completed_orders") * F.col("refunds")
     left = 100 * F.col("returned_orders") * (F.col("gross_profit") - F.col("refunds")) - further
