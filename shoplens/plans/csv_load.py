@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.quality import row_rules, with_shared_flag
+from shoplens.operators.quality import row_rules
 from shoplens.schema import COMPLETED, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLE_ORDER, UNIQUE_COLUMNS
-from shoplens.session import stage, use_shop_calendar
+from shoplens.session import bound_task_sizes, stage, use_shop_calendar
 from shoplens.sources.csv import read_csv
 from shoplens.sources.store import publish_snapshot
 from shoplens.sources.tables import shop_from_frames
@@ -26,19 +26,29 @@ def _any(flags: list[Column]) -> Column:
 
 def _first_rule(name: str, rows: DataFrame, published: dict[str, DataFrame]) -> DataFrame:
     """``rows`` with ``rule``, the first rule that each breaks by itself, by
-    its key or by its parents; only published parents count."""
+    its key or by its parents; only published parents count.
+
+    Keys are judged by themselves.  The keys found broken are few and staged,
+    so the rows meet them by a broadcast and stay where they are."""
     kinds: dict[str, list[Column]] = {}
     for rule, broken in row_rules(name):
         kinds.setdefault(rule.split(":")[0], []).append(F.coalesce(broken, F.lit(False)))
-    flagged, orphaned, unfit = with_shared_flag(rows, PRIMARY_KEYS[name], "__shared"), [], F.lit(False)
-    for child, col, parent, key in FOREIGN_KEYS:
+    key = PRIMARY_KEYS[name]
+    shared = stage(rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                   .filter("__n > 1").select(key, F.lit(True).alias("__shared")))
+    flagged, orphaned, unfit = rows.join(shared, key, "left"), [], F.lit(False)
+    for child, col, parent, parent_key in FOREIGN_KEYS:
         if child == name:
-            completed = F.col("status") == COMPLETED if parent == "shop_orders" else F.lit(True)
-            parents = published[parent].select(F.col(key).alias(col), completed.alias(f"__{col}"))
-            flagged = flagged.join(parents, col, "left")
-            orphaned.append(F.col(f"__{col}").isNull())
+            fit = F.col("status") == COMPLETED if name == "order_returns" else F.lit(True)
+            parents = published[parent].select(F.col(parent_key).alias(col), fit.alias("__fit"))
+            # True: the parent is published but unfit; false: it is not published.
+            broken = stage(rows.filter(F.col(col).isNotNull()).select(col).distinct().join(parents, col, "left")
+                           .filter(~F.coalesce("__fit", F.lit(False)))
+                           .select(col, F.col("__fit").isNotNull().alias(f"__{col}")))
+            flagged = flagged.join(broken, col, "left")
+            orphaned.append(~F.col(f"__{col}"))
             if name == "order_returns":
-                unfit = ~F.col(f"__{col}")
+                unfit = F.col(f"__{col}")
     rule = (F.when(_any(kinds["not_null"]), "not_null")
             .when(F.col("__shared"), "primary_key")
             .when(_any(kinds.get("range", [])), "range")
@@ -70,11 +80,12 @@ def classify_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
     Parents are judged first, and a row counts as a parent only if it is
     published itself: a bad order takes its lines, payments and returns
-    along.  Each table is staged once judged, since its children read it."""
+    along.  The distinct rows of each table are staged, since its keys are
+    judged apart, and again once judged, since its children read them."""
     judged: dict[str, DataFrame] = {}
     published: dict[str, DataFrame] = {}
     for name in TABLE_ORDER:
-        rows = tables[name].distinct()
+        rows = stage(tables[name].distinct())
         replaced = None
         if name == "customers":
             newest = rows.groupBy("customer_id").agg(F.max("updated_at").alias("__newest"))
@@ -103,8 +114,9 @@ def load_csv_exports(spark: SparkSession, source: str, target: str, multi_line:
     Returns the number of distinct rows per table and outcome: ``published``,
     ``old_version`` or the rule broken."""
     use_shop_calendar(spark)
+    bound_task_sizes(spark)
     exports = {name: read_csv(spark, name, os.path.join(source, name), multi_line) for name in TABLE_ORDER}
-    judged = classify_tables({name: stage(df) for name, df in exports.items()})
+    judged = classify_tables(exports)
     publish_snapshot(spark, os.path.join(target, "quarantined"),
                      {name: df.filter(F.col("rule").isNotNull()) for name, df in judged.items()})
     publish_snapshot(spark, target, shop_from_frames(
