@@ -29,6 +29,8 @@ COUNTED_TEXTS = 5_000
 BROADCAST_TEXTS = 1_000_000
 # 64-bit words of a set's sketch.
 SKETCH_WORDS = 16
+# Keys of a set, before each of its keys, that tell whether a pair was met already.
+KEYS_BEFORE = 32
 
 _FACTORS = np.array([pow(0xD6E8FEB86659FD93, k, 1 << 64) for k in range(SHINGLE_WORDS)], np.uint64)
 
@@ -200,6 +202,42 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, t
     return map_batches(full, verify, "a long, b long")
 
 
+def _most_similar(candidates: DataFrame, sketches: DataFrame) -> DataFrame:
+    """For each ``b`` of the candidates (a, b) the ``a`` whose sketch is nearest, if any may link."""
+    return (candidates.distinct()
+            .join(sketches.alias("x"), F.col("a") == F.col("x.set"))
+            .join(sketches.alias("y"), F.col("b") == F.col("y.set"))
+            .filter(_may_link("x", "y")).select("a", "b", _differing("x", "y").alias("differing"))
+            .groupBy("b").agg(F.min_by("a", F.struct("differing", "a")).alias("a"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _several_classes(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of keys whose sets lie in several classes: key, set, class and
+    ``other``, a set of another class under the same key."""
+    per_key = Window.partitionBy("key")
+    member = F.struct("class", "set")
+    return (buckets.join(classes, F.col("set") == F.col("id"), "left")
+            .select("key", "set", F.coalesce("component", "set").alias("class"))
+            .withColumns({"lo": F.min(member).over(per_key), "hi": F.max(member).over(per_key)})
+            .filter("lo.class < hi.class")
+            .select("key", "set", "class", F.expr("if(class = lo.class, hi.set, lo.set)").alias("other")))
+
+
+def _pairs_across(rows: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets of different classes that share a key and may link.
+
+    Near copies share most of their keys.  A pair is left out under a key
+    where both sets have a common one among those shortly before it, so it
+    comes about once, and always under its first common key."""
+    before = Window.partitionBy("set").orderBy("key").rowsBetween(-KEYS_BEFORE, -1)
+    left = stage(rows.select("key", "set", "class", F.collect_list("key").over(before).alias("before")).join(sketches, "set"))
+    x, y = left.alias("x"), left.alias("y")
+    return (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class") < F.col("y.class")) & _may_link("x", "y")
+                   & ~F.arrays_overlap("x.before", "y.before"))
+            .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: id_col, n_shingles (size of the set) and
     component_id, the least id reachable over links; texts link when their
@@ -208,9 +246,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Ids must not be null.  Rows that repeat an id keep one class when their
     texts link.  Equal sets are compared once.  Every set is compared first
-    with one other, the most similar by sketch of the least sets of its keys;
-    where that leaves several classes under one key, all pairs across the
-    classes that the sketches allow follow.
+    with one other, the most similar by sketch of the least sets of its keys.
+    Where that leaves several classes under one key, each set is compared with
+    one of another class, again and again while most comparisons join classes.
+    All pairs across the classes left that the sketches allow follow.
     """
     signed = stage(_signatures(docs, id_col, text_col))
     sets = stage(signed.filter("n_shingles > 0").groupBy("set").agg(
@@ -223,27 +262,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     .filter("least < greatest").select("key", "set", "least").distinct())
 
     sketches = sets.drop("_first", "_row")
-    first = stage(buckets.filter("set <> least").select(F.col("least").alias("a"), F.col("set").alias("b")).distinct()
-                  .join(sketches.alias("x"), F.col("a") == F.col("x.set"))
-                  .join(sketches.alias("y"), F.col("b") == F.col("y.set"))
-                  .filter(_may_link("x", "y")).select("a", "b", _differing("x", "y").alias("differing"))
-                  .groupBy("b").agg(F.min_by("a", F.struct("differing", "a")).alias("a")).select("a", "b"))
-    links = stage(_verified(first, sets, docs, id_col, text_col))
+    tried = stage(_most_similar(buckets.filter("set <> least").select(F.col("least").alias("a"), F.col("set").alias("b")),
+                                sketches))
+    links = stage(_verified(tried, sets, docs, id_col, text_col))
+    while True:
+        classes = stage(components(links))
+        still_open = stage(_several_classes(buckets, classes))
+        pairs = stage(_most_similar(still_open.select(F.col("other").alias("a"), F.col("set").alias("b")), sketches))
+        found = stage(_verified(pairs, sets, docs, id_col, text_col))
+        tried, links = tried.union(pairs), links.union(found)
+        if 2 * found.count() <= pairs.count():
+            break
 
     classes = stage(components(links))
-    labelled = (buckets.join(classes, F.col("set") == F.col("id"), "left")
-                .select("key", "set", F.coalesce("component", "set").alias("class")))
-    still_open = (labelled.withColumns({"lo": F.min("class").over(per_key), "hi": F.max("class").over(per_key)})
-                  .filter("lo < hi").select("key", "set", "class"))
+    still_open = _several_classes(buckets, classes)
     # Keys from one shared passage often have the same members; one of them serves for all.
     members = still_open.groupBy("key").agg(F.bit_xor(F.xxhash64("set")).alias("_a"),
                                             F.bit_xor(F.xxhash64(F.lit(1), "set")).alias("_b"), F.count(F.lit(1)).alias("_n"))
     telling = members.groupBy("_a", "_b", "_n").agg(F.min("key").alias("key")).select("key")
-    left = stage(still_open.join(telling, "key", "left_semi").join(sketches, "set"))
-    x, y = left.alias("x"), left.alias("y")
-    more = stage(x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class") < F.col("y.class")) & _may_link("x", "y"))
-                 .select(F.least("x.set", "y.set").alias("a"), F.greatest("x.set", "y.set").alias("b")).distinct()
-                 .join(first, ["a", "b"], "left_anti"))
+    more = stage(_pairs_across(still_open.join(telling, "key", "left_semi"), sketches).distinct()
+                 .join(tried, ["a", "b"], "left_anti"))
     classes = stage(components(links.union(_verified(more, sets, docs, id_col, text_col))))
 
     placed = (sets.select("set", "_first").join(classes, F.col("set") == F.col("id"), "left")

@@ -137,6 +137,21 @@ def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     assert sum(moved) <= 150
 
 
+def test_near_copies_meet_once_whatever_number_of_keys_they_share(spark, monkeypatch):
+    rng = random.Random(4)
+    made = []
+    for i in range(40):
+        copy = [f"b{k}" for k in range(300)]
+        copy[rng.randrange(300)] = f"changed{i}"
+        made.append(" ".join(copy))
+    texts = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    keys = jaccard_join._key_rows(texts, "text", np.empty(0, np.uint64)).withColumn("class", F.col("set"))
+    sketches = jaccard_join._signatures(texts, "doc_id", "text").drop("doc_id", "_row")
+    met = jaccard_join._pairs_across(keys, sketches)
+    assert met.distinct().count() == 40 * 39 // 2
+    assert met.count() < 1.1 * 40 * 39 // 2
+
+
 def test_linked_sets_share_a_key():
     rng = np.random.default_rng(3)
     for size in (1, 2, 5, 9, 30, 255, 256, 700):
