@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import threading
 import zlib
 from collections.abc import Iterator
@@ -12,80 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.frames import map_batches, running_totals
+from shoplens.llm.frames import running_totals
+from shoplens.llm.text_tokens import WordTokenizer
 from shoplens.session import stage
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-# Words whose ids a Python process keeps, about 60 MB.
-_CACHED_WORDS = 300_000
-_LONGEST_CACHED = 48
-_TEXTS_AT_ONCE = 200
+_TEXTS_AT_ONCE = 500
 _IDLE_SECONDS = 5
-# A control character that is a token of its own and appears in no word cut at it.
-_SEPARATOR = "\x01"
-# White space for str.split() that the tokenizer takes for ordinary characters.
-_CONTROL_SPACES = "\x1c\x1d\x1e\x1f" + _SEPARATOR
-
-
-class WordTokenizer:
-    """Token ids of whole texts, one distinct word at a time.
-
-    The tokenizer lower-cases, drops white space and never merges across it,
-    so a text's ids are its words' ids in a row, and ids of frequent words are
-    kept.  Texts where words could depend on their surroundings (markup that
-    may be a special token, final sigma, control separators) are encoded whole.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
-        self._separator = separator[0] if len(separator) == 1 else None
-        self._known: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of distinct words, many to a call."""
-        if self._separator is None:
-            return {w: self._whole(w) for w in words}
-        found = {}
-        for i in range(0, len(words), 2000):
-            part = words[i:i + 2000]
-            raw = self._whole(f" {_SEPARATOR} ".join(part))
-            cuts = np.flatnonzero(np.frombuffer(raw, "<u4") == self._separator)
-            starts, ends = np.append(0, cuts + 1) * 4, np.append(cuts * 4, len(raw))
-            found.update((w, raw[a:b]) for w, a, b in zip(part, starts.tolist(), ends.tolist()))
-        return found
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split: list[list[str] | bytes] = []
-        unknown: set[str] = set()
-        for text in texts:
-            if "<|" in text or "|>" in text or "Σ" in text or any(c in text for c in _CONTROL_SPACES):
-                split.append(self._whole(text))
-            else:
-                split.append(text.lower().split())
-                unknown.update(split[-1])
-        known = self._known
-        unknown = {w for w in unknown if w not in known}
-        # A full stop or comma after a letter is always a token of its own.
-        ended = {w for w in unknown if w[-1] in ".," and w[-2:-1].isalpha()}
-        plain = (unknown - ended) | {w[:-1] for w in ended} | {".", ","}
-        learnt = self._learn([w for w in plain if w not in known])
-        for w in ended:
-            learnt[w] = (learnt.get(w[:-1]) or known[w[:-1]]) + (learnt.get(w[-1]) or known[w[-1]])
-        known.update(learnt)
-        out = [x if isinstance(x, bytes) else b"".join(map(known.__getitem__, x)) for x in split]
-        # Once the cache is full, only words met early, the frequent ones, stay.
-        for w in learnt if len(known) > _CACHED_WORDS else [w for w in learnt if len(w) > _LONGEST_CACHED]:
-            del known[w]
-        return out
 
 
 _kept: dict[str, WordTokenizer] = {}
@@ -120,7 +53,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, text_col: str = "text", i
     def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokenizer, end = _tokenizer(tokenizer_path), np.array([END_OF_DOCUMENT], "<u4").tobytes()
         rows, piece, start, length, crc, ids = [], [], [], [], [], []
-        for row, data in enumerate(tokenizer.encode([t or "" for t in batch.column(1).to_pylist()])):
+        for row, data in enumerate(tokenizer.encode(batch.column(1))):
             data += end
             for k, at in enumerate(range(0, len(data), 4 * capacity)):
                 part = data[at:at + 4 * capacity]
@@ -240,22 +173,20 @@ def pack_pieces(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -
     table = np.array(sorted(slots), np.int64).reshape(-1, 4)
     first_of_length = np.searchsorted(table[:, 0], np.arange(capacity + 2))
 
-    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
-        length, rank = (batch.column(c).to_numpy() for c in ("length", "_rank"))
+    # Only lengths and ranks go to Python; the ids stay where they are.
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        length, rank = lengths.to_numpy(), ranks.to_numpy()
         slot = np.empty(len(length), np.int64)
         for n in np.unique(length):
             rows, a, b = length == n, first_of_length[n], first_of_length[n + 1]
             slot[rows] = a + np.searchsorted(table[a:b, 1], rank[rows], "right") - 1
-        kept = [i for i, name in enumerate(batch.schema.names) if name != "_rank"]
-        return pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i in kept), pa.array(table[slot, 2] + rank - table[slot, 1]),
-             pa.array(table[slot, 3])],
-            [*(batch.schema.names[i] for i in kept), "sequence_id", "offset"])
-
-    ranked = running_totals(pieces.withColumn("_one", F.lit(1)), "length", "_one", order, "_rank").drop("_one")
-    ranked = ranked.select(*pieces.columns, "_rank")
-    schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
-    return map_batches(ranked, place, schema)
+        return pa.StructArray.from_arrays([pa.array(table[slot, 2] + rank - table[slot, 1]), pa.array(table[slot, 3])],
+                                          ["sequence_id", "offset"])
+
+    ranked = running_totals(pieces.withColumn("_one", F.lit(1)), "length", "_one", order, "_rank")
+    return (ranked.withColumn("_place", place("length", "_rank"))
+            .select(*pieces.columns, "_place.sequence_id", "_place.offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, text_col: str = "text", id_col: str = "doc_id",

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 import struct
 import uuid
 import zlib
@@ -31,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.text_tokens import ByteTokenizer
 from shoplens.session import stage
 
 MAGIC = b"TOKDAC01"
@@ -39,14 +39,6 @@ TOKENS_PER_FILE = 1 << 24
 # Ids that share one entry of the directory, and ids coded or decoded at once.
 RANK_BITS = 512
 RUN = 1 << 20
-_CHARS_AT_ONCE = 1 << 20
-_PARTS_AT_ONCE = 5000
-# Memory for the ids of known text parts in each Python process, and what one entry takes beside its contents.
-CACHED_BYTES = 120_000_000
-_ENTRY_BYTES = 200
-_LONGEST_CACHED = 48
-_PARTS = re.compile(r" ?\S+|\s+(?!\S)|\s+").findall
-_WHOLE = re.compile(r"<\||[\x1c-\x1f]").search
 
 
 def _padded(data: bytes) -> bytes:
@@ -167,75 +159,16 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path)
 
 
-class ByteTokenizer:
-    """Token ids of whole texts under a byte-level vocabulary.
-
-    Such a tokenizer splits a text at white space before any other step, and
-    a single space goes with the word behind it.  So a text's ids are those
-    of its words and gaps in a row, and the ids of short ones are kept, up to
-    ``CACHED_BYTES`` in a process.  Texts that may hold a special token, or
-    characters that only Python takes for white space, are coded whole."""
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-        self._room = CACHED_BYTES
-        self._break, self._stops = self._code("\n"), {c: self._code(c) for c in ".,"}
-
-    def _code(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, parts: list[str]) -> None:
-        """Ids of words, many to a call: a line break between two is a token of its own."""
-        words = [w for w in parts if not w.isspace()]
-        for i in range(0, len(words), _PARTS_AT_ONCE):
-            some = words[i:i + _PARTS_AT_ONCE]
-            raw = self._code("\n".join(some))
-            cuts = np.flatnonzero(np.frombuffer(raw, "<u4") == np.frombuffer(self._break, "<u4")[0]) * 4
-            self._known.update((w, raw[a:b]) for w, a, b in zip(
-                some, [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(raw)], strict=True))
-        self._known.update((w, self._code(w)) for w in parts if w.isspace())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        known, parts = self._known, [None if _WHOLE(t) else _PARTS(t) for t in texts]
-        unknown = set().union(*filter(None, parts)).difference(known)
-        # A full stop or comma at the end, after a letter, is a token of its own.
-        ended = {w for w in unknown if w[-1] in ".," and w[-2:-1].isalpha()}
-        unknown = (unknown - ended) | {w[:-1] for w in ended}.difference(known)
-        self._learn(list(unknown))
-        known.update([(w, known[w[:-1]] + self._stops[w[-1]]) for w in ended])
-        out = [self._code(text) if words is None else b"".join(map(known.__getitem__, words))
-               for text, words in zip(texts, parts)]
-        for w in (*unknown, *ended):
-            size = _ENTRY_BYTES + 4 * len(w) + len(known[w])
-            # Once the cache is full only words met early, the frequent ones, stay.
-            if len(w) <= _LONGEST_CACHED and size <= self._room:
-                self._room -= size
-            else:
-                del known[w]
-        return out
-
-
 @functools.cache
 def _tokenizer(path: str) -> ByteTokenizer:
     return ByteTokenizer(path)
 
 
-def encode_texts(texts: list[str | None], tokenizer_path: str) -> Iterator[np.ndarray]:
+def encode_texts(texts: list[str | None] | pa.Array, tokenizer_path: str) -> Iterator[np.ndarray]:
     """Ids of each text and the end-of-document id; null is an empty text."""
-    tokenizer, end, i = _tokenizer(tokenizer_path), np.array([END_OF_DOCUMENT], "<u4").tobytes(), 0
-    while i < len(texts):
-        j, size = i, 0
-        while j < len(texts) and size <= _CHARS_AT_ONCE:
-            size += len(texts[j] or "")
-            j += 1
-        for ids in tokenizer.encode([t or "" for t in texts[i:j]]):
-            yield np.frombuffer(ids + end, "<u4")
-        i = j
+    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+    for ids in _tokenizer(tokenizer_path).encode(texts):
+        yield np.frombuffer(ids + end, "<u4")
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_col: str = "doc_id",
@@ -277,7 +210,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_col:
 
         for batch in batches:
             done = 0
-            for i, coded in enumerate(encode_texts(batch.column(1).to_pylist(), tokenizer_path)):
+            for i, coded in enumerate(encode_texts(batch.column(1), tokenizer_path)):
                 tokens.append(coded)
                 size += len(coded)
                 if size >= tokens_per_file or i + 1 == batch.num_rows:

@@ -77,9 +77,14 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
+def spaces(data: np.ndarray) -> np.ndarray:
+    """Which bytes are white space."""
+    return _SPACE[data]
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end byte of every word of the texts."""
-    return spans(~_SPACE[data], offsets)
+    return spans(~spaces(data), offsets)
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,

@@ -218,7 +218,15 @@ def test_tokens_of_odd_words():
     encode = packing.WordTokenizer(jobs.tokenizer_path())
     texts = ["don't we'll. it's, a.b,c 12,345. x , .", "<|endoftext|> A<|startoftext|>b", "Σίσυφος ΟΔΟΣ. x\x1cy\x01z",
              "e\u0301 é. \u0301a , .", "..., .,. ,", "İ. ß, ŒÀ"]
-    assert encode.encode(texts) == [encode._whole(t) for t in texts]
+    assert list(encode.encode(texts)) == [encode._whole(t) for t in texts]
+
+
+def test_token_ids_stay_out_of_python_while_pieces_are_placed(spark, docs):
+    packed = packing.pack_documents(docs, jobs.tokenizer_path())
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    (sent,) = re.findall(r"ArrowEvalPython \[place\((.*?)\)", plan)
+    assert "length" in sent and "ids" not in sent
+    assert "MapInArrow" not in plan
 
 
 def test_plan_uses_every_piece_once():

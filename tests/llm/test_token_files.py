@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm import jobs, token_files
+from shoplens.llm.text_tokens import ByteTokenizer, WordTokenizer
 
 TEXTS = [None, "", " ", "one", "Two  words\n\n  and\tmore", "<|endoftext|> inside", "naïve café 日本語 🙂 don't",
          "ab  cd " * 60_000, "x" * 5000, "same", "same"]
@@ -48,6 +49,21 @@ def test_long_texts_are_coded_in_parts_like_the_whole():
     assert coded.tolist() == _ids(text)
 
 
+def test_words_are_coded_once_and_give_the_ids_of_whole_texts(monkeypatch):
+    rng = np.random.default_rng(7)
+    parts = ["a", "Word.", "x,", " ", "  ", "\n", "\t", "\u3000", "\xa0", "\x1c", "\x01", "<|endoftext|>", "<|", "'s", "12",
+             "e\u0301", "\u0301", "\u03a3", "\u0130", "\u0131x", "ÄÖ&&&", "\r\n", "\x85", "日本", "..."]
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 12, 4000)]
+    for kind, path in ((ByteTokenizer, jobs.byte_tokenizer_path()), (WordTokenizer, jobs.tokenizer_path())):
+        tokenizer = kind(path)
+        assert list(tokenizer.encode(texts)) == [tokenizer._whole(t) for t in texts]
+        coded: list[bytes] = []
+        code = tokenizer._code
+        monkeypatch.setattr(tokenizer, "_code", lambda words, code=code, coded=coded: coded.extend(words) or code(words))
+        list(tokenizer.encode(["seldom words return " * 5000, "seldom words return"]))
+        assert len(coded) == len(set(coded)) <= 5
+
+
 @pytest.mark.parametrize("tokens_per_file", [5, 1 << 24])
 def test_files_give_back_every_document_in_order(spark, scratch, tokens_per_file):
     ids = [9, 3, 7, -1, 12, 0, 5, 100, 101, 6, 6]
