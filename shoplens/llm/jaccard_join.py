@@ -24,9 +24,9 @@ SHINGLE_WORDS = 5
 # Shingles found in more than this share of the texts are left out of the
 # sketches: leaving the same shingles out of both sets never adds differences.
 COMMON_SHARE = 0.002
-# Texts whose shingles are counted at once, and the most texts looked up by a broadcast.
+# Texts whose shingles are counted at once, and the most pairs whose texts are looked up by a broadcast.
 COUNTED_TEXTS = 5_000
-BROADCAST_TEXTS = 1_000_000
+BROADCAST_PAIRS = 500_000
 # 64-bit words of a set's sketch.
 SKETCH_WORDS = 16
 # Keys of a set, before each of its keys, that tell whether a pair was met already.
@@ -190,26 +190,34 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, t
             keep.append(100 * both >= 80 * (len(x) + len(y) - both))
         return batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    few = pairs.count() <= BROADCAST_PAIRS
+    small = F.broadcast if few else lambda frame: frame
     named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    needed = stage(sets.select("set", "_row").join(named, "set"))
-    few = needed.count() <= BROADCAST_TEXTS
-    texts = stage(docs.select(F.xxhash64(id_col, text_col).alias("_row"), F.col(text_col).alias("text"))
-                  .join(F.broadcast(needed) if few else needed, "_row")
+    needed = stage(sets.select("set", "_row").join(small(named), "set"))
+    texts = (docs.select(F.xxhash64(id_col, text_col).alias("_row"), F.col(text_col).alias("text"))
+             .join(small(needed), "_row").select("set", "text"))
+    if not few:
+        texts = stage(texts)
+    # Each first set's text is kept once, though rows may repeat; a pair repeated by rows of its second set is still one link.
+    first = stage(texts.join(small(pairs.select(F.col("a").alias("set")).distinct()), "set")
                   .select("set", "text").dropDuplicates(["set"]))
-    full = (pairs.join(texts.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b"))
+    second = (texts.join(small(pairs.select("a", F.col("b").alias("set"))), "set")
+              .select("a", F.col("set").alias("b"), F.col("text").alias("text_b")))
+    full = second.join(first.toDF("a", "text_a"), "a").select("a", "b", "text_a", "text_b")
     return map_batches(full, verify, "a long, b long")
 
 
 def _most_similar(candidates: DataFrame, sketches: DataFrame) -> DataFrame:
-    """For each ``b`` of the candidates (a, b) the ``a`` whose sketch is nearest, if any may link."""
-    return (candidates.distinct()
-            .join(sketches.alias("x"), F.col("a") == F.col("x.set"))
-            .join(sketches.alias("y"), F.col("b") == F.col("y.set"))
-            .filter(_may_link("x", "y")).select("a", "b", _differing("x", "y").alias("differing"))
-            .groupBy("b").agg(F.min_by("a", F.struct("differing", "a")).alias("a"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    """For each ``b`` of the candidates (a, b) the ``a`` whose sketch is nearest, if any may link.
+
+    Of a pair found both ways one row stays."""
+    nearest = (candidates.distinct()
+               .join(sketches.alias("x"), F.col("a") == F.col("x.set"))
+               .join(sketches.alias("y"), F.col("b") == F.col("y.set"))
+               .filter(_may_link("x", "y")).select("a", "b", _differing("x", "y").alias("differing"))
+               .groupBy("b").agg(F.min_by("a", F.struct("differing", "a")).alias("a")))
+    return (nearest.groupBy(F.least("a", "b").alias("_lo"), F.greatest("a", "b").alias("_hi")).agg(F.min("a").alias("a"))
+            .select("a", F.when(F.col("a") == F.col("_lo"), F.col("_hi")).otherwise(F.col("_lo")).alias("b")))
 
 
 def _several_classes(buckets: DataFrame, classes: DataFrame) -> DataFrame:
@@ -248,7 +256,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts link.  Equal sets are compared once.  Every set is compared first
     with one other, the most similar by sketch of the least sets of its keys.
     Where that leaves several classes under one key, each set is compared with
-    one of another class, again and again while most comparisons join classes.
+    one of another class, again and again while most comparisons join many classes.
     All pairs across the classes left that the sketches allow follow.
     """
     signed = stage(_signatures(docs, id_col, text_col))
@@ -264,25 +272,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = sets.drop("_first", "_row")
     tried = stage(_most_similar(buckets.filter("set <> least").select(F.col("least").alias("a"), F.col("set").alias("b")),
                                 sketches))
-    links = stage(_verified(tried, sets, docs, id_col, text_col))
+    classes = stage(components(_verified(tried, sets, docs, id_col, text_col)))
     while True:
-        classes = stage(components(links))
         still_open = stage(_several_classes(buckets, classes))
         pairs = stage(_most_similar(still_open.select(F.col("other").alias("a"), F.col("set").alias("b")), sketches))
         found = stage(_verified(pairs, sets, docs, id_col, text_col))
-        tried, links = tried.union(pairs), links.union(found)
-        if 2 * found.count() <= pairs.count():
+        tried = tried.union(pairs)
+        classes = stage(components(classes.toDF("a", "b").union(found)))
+        joined = found.distinct().count()
+        # All pairs among so few sets are a few for each text at most.
+        if 2 * joined <= pairs.count() or joined ** 2 <= 4 * signed.count():
             break
 
-    classes = stage(components(links))
     still_open = _several_classes(buckets, classes)
     # Keys from one shared passage often have the same members; one of them serves for all.
     members = still_open.groupBy("key").agg(F.bit_xor(F.xxhash64("set")).alias("_a"),
                                             F.bit_xor(F.xxhash64(F.lit(1), "set")).alias("_b"), F.count(F.lit(1)).alias("_n"))
     telling = members.groupBy("_a", "_b", "_n").agg(F.min("key").alias("key")).select("key")
     more = stage(_pairs_across(still_open.join(telling, "key", "left_semi"), sketches).distinct()
-                 .join(tried, ["a", "b"], "left_anti"))
-    classes = stage(components(links.union(_verified(more, sets, docs, id_col, text_col))))
+                 .join(tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    classes = stage(components(classes.toDF("a", "b").union(_verified(more, sets, docs, id_col, text_col))))
 
     placed = (sets.select("set", "_first").join(classes, F.col("set") == F.col("id"), "left")
               .select("set", "_first", F.coalesce("component", "set").alias("class")))

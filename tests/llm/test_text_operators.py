@@ -164,6 +164,39 @@ def test_linked_sets_share_a_key():
                 assert set(jaccard_join.sketch_keys(a, common)) & set(jaccard_join.sketch_keys(b, common))
 
 
+def test_few_links_take_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = components(spark.range(1, 400).selectExpr("id AS a", "id - id % 4 AS b"))
+        assert found.rdd.getNumPartitions() <= 2
+        assert {r["id"]: r["component"] for r in found.collect()} == {n: n - n % 4 for n in range(400) if n != 0} | {0: 0}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_each_pair_moves_one_text_more(spark, monkeypatch):
+    """The text that many others are compared with is stored once, the others not at all."""
+    words = [f"w{k}" for k in range(200)]
+    rows = [(n, " ".join(words[:-1] + [f"x{n}"])) for n in range(30)]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string")
+    signed = jaccard_join._signatures(docs, "doc_id", "text").dropDuplicates(["set"])
+    names = {r["doc_id"]: r["set"] for r in signed.collect()}
+    pairs = spark.createDataFrame([(names[0], names[n]) for n in range(1, 30)], "a long, b long")
+    stored, stage = [], jaccard_join.stage
+
+    def watching(df):
+        out = stage(df)
+        stored.extend(out.count() for kind in df.dtypes if kind[0].startswith("text"))
+        return out
+    monkeypatch.setattr(jaccard_join, "stage", watching)
+    found = jaccard_join._verified(pairs, signed, docs, "doc_id", "text")
+    assert {(r["a"], r["b"]) for r in found.collect()} == {(names[0], names[n]) for n in range(1, 30)}
+    assert stored == [1]
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r["id"]: r["component"] for r in components(links).collect()}
