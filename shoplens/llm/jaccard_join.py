@@ -29,6 +29,9 @@ COUNTED_TEXTS = 5_000
 BROADCAST_PAIRS = 500_000
 # 64-bit words of a set's sketch.
 SKETCH_WORDS = 16
+# Bits of a key.  Most of the data moved are keys, and short ones compress; a
+# key that unlike sets share by chance only adds a comparison of their sketches.
+KEY_BITS = 40
 # Keys of a set, before each of its keys, that tell whether a pair was met already.
 KEYS_BEFORE = 32
 
@@ -143,7 +146,7 @@ def sketch_keys(values: np.ndarray, common: np.ndarray) -> np.ndarray:
             keys.append(mix(sums + part[begins[:needed]] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b)))
         if len(begins) < needed:
             keys.append(mix(ordered[:size // 5 + 1] + np.uint64(1)))
-    return np.unique(np.concatenate(keys))
+    return np.unique(np.concatenate(keys) >> np.uint64(64 - KEY_BITS))
 
 
 def _key_rows(docs: DataFrame, text_col: str, common: np.ndarray) -> DataFrame:

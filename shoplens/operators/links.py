@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoplens.session import stage
 
-
 # Links that one task takes; few of them need no exchange between many tasks.
 LINKS_PER_TASK = 100_000
 

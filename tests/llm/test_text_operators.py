@@ -164,6 +164,12 @@ def test_linked_sets_share_a_key():
                 assert set(jaccard_join.sketch_keys(a, common)) & set(jaccard_join.sketch_keys(b, common))
 
 
+def test_keys_are_short():
+    values = np.unique(np.random.default_rng(5).integers(0, 2 ** 63, 600).astype(np.uint64))
+    keys = jaccard_join.sketch_keys(values, values[:0])
+    assert len(keys) > 600 // 4 and keys.max() < 2 ** 40
+
+
 def test_few_links_take_few_tasks(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "60")
